@@ -156,3 +156,42 @@ def output_round_trip(written: DataFrame, expected_rows: int, keys: Sequence[str
         "written_rows",
         repeated.alias("repeated_keys"),
     )
+
+
+def column_summary(tables: dict[str, DataFrame], columns: dict[str, Sequence[str]]) -> DataFrame:
+    """count, mean, sample std, min, exact p25 / p50 / p75 and max of each listed column.
+
+    Moments come from one aggregate per table; percentiles from the distributed exact-quantile
+    helper, so no column is ever gathered into one task.
+    """
+    from gridpulse.functions.stats import exact_quantiles
+
+    rows = []
+    for table_name, frame in tables.items():
+        names = list(columns[table_name])
+        moments = frame.agg(
+            *[
+                c
+                for n in names
+                for c in (
+                    F.count(F.col(n)).alias(f"{n}__count"),
+                    F.avg(F.col(n).cast("double")).alias(f"{n}__mean"),
+                    F.stddev_samp(F.col(n).cast("double")).alias(f"{n}__std"),
+                    F.min(F.col(n).cast("double")).alias(f"{n}__min"),
+                    F.max(F.col(n).cast("double")).alias(f"{n}__max"),
+                )
+            ]
+        ).first()
+        for n in names:
+            p25, p50, p75 = exact_quantiles(frame, n, [0.25, 0.5, 0.75])
+            count = moments[f"{n}__count"]
+            rows.append(
+                (table_name, n, count, moments[f"{n}__mean"], moments[f"{n}__std"] if count >= 2 else None,
+                 moments[f"{n}__min"], p25, p50, p75, moments[f"{n}__max"])
+            )
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(
+        rows,
+        "table_name string, column_name string, count bigint, mean double, std double, min double, "
+        "p25 double, p50 double, p75 double, max double",
+    )

@@ -57,3 +57,22 @@ def feature_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = inputs.summary(spark, tables_dir)
     return features.leakage_check(summary, features.activity_features(summary))
+
+
+SUMMARISED_COLUMNS = {
+    "activity_features": ["avg_activity", "activity_growth", "active_hours", "peak_ratio", "variability", "internet_share"],
+    "anomaly_scores": ["current_activity", "baseline_activity", "absolute_deviation", "pct_deviation", "anomaly_score",
+                       "baseline_confidence"],
+}
+
+
+def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptive statistics of the feature and anomaly-score columns."""
+    from gridpulse.operators import anomaly, quality
+
+    summary = inputs.summary(spark, tables_dir)
+    tables = {
+        "activity_features": features.activity_features(summary),
+        "anomaly_scores": anomaly.anomaly_scores(anomaly.baseline_hour_of_day(summary)),
+    }
+    return quality.column_summary(tables, SUMMARISED_COLUMNS)

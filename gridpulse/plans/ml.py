@@ -225,3 +225,20 @@ def ml_batch_scoring_run(spark: SparkSession, tables_dir: str, model_dir: str |
 
 def validate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.validate_scores(ml_batch_scoring_run(spark, tables_dir))
+
+
+def signal_comparison(spark: SparkSession, tables_dir: str, model_type: str = "logistic") -> DataFrame:
+    """Anomaly flag, HIGH_ACTIVITY rule flag and classifier flag per scored cell-hour."""
+    from gridpulse.plans.alerting import rule_alerts
+
+    scores = anomaly.anomaly_scores(anomaly.baseline_hour_of_day(inputs.summary(spark, tables_dir)))
+    return anomaly.signal_comparison(scores, rule_alerts(spark, tables_dir), risk_scores(spark, tables_dir, model_type))
+
+
+def signal_agreement(spark: SparkSession, tables_dir: str, model_type: str = "logistic") -> DataFrame:
+    """Agreement of the three signals; ``signal_disagreements`` gives the rows behind it."""
+    return anomaly.signal_agreement(signal_comparison(spark, tables_dir, model_type))
+
+
+def signal_disagreements(spark: SparkSession, tables_dir: str, model_type: str = "logistic") -> DataFrame:
+    return anomaly.signal_disagreements(signal_comparison(spark, tables_dir, model_type))
