@@ -1,6 +1,7 @@
 """Every query that has a ``<NAME>_SQL`` statement must agree with DuckDB on the same tables."""
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -22,6 +23,8 @@ def _pairs():
     return found
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query, sql", _pairs())
-def test_query_matches_duckdb(spark, sf001, query, sql):
-    assert_same(query(spark, sf001), duck(sf001, sql))
+def test_query_matches_duckdb(spark, folder, query, sql):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(query(spark, tables_dir), duck(tables_dir, sql))
