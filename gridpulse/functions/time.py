@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact text form of an hour in the daily files: yyyy-MM-dd HH:mm:ss, two-digit fields.
-_DATETIME_RX = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-
-
 def parse_datetime(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` into timestamp_ntz; null for anything else.
 
-    Invalid calendar values (hour 24 or 25, 30 February, second 60) and any deviation from the
-    exact form give null instead of an error, independent of the session time zone.
+    The exact shape (19 characters, digits everywhere but the five separators in their places)
+    is checked with cheap character functions, then the zone-less cast validates the calendar
+    (hour 24 or 25, 30 February and second 60 give null). No regular expression runs per row,
+    and the result does not depend on the session time zone.
     """
-    parts = [F.regexp_extract(text, _DATETIME_RX, i).cast("int") for i in range(1, 7)]
-    well_formed = text.rlike(_DATETIME_RX) & (parts[5] < 60)
-    return F.when(well_formed, F.try_make_timestamp_ntz(*parts))
+    shape = (
+        (F.length(text) == 19)
+        & (F.translate(text, "0123456789", "") == "-- ::")
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & (F.substring(text, 11, 1) == " ")
+        & (F.substring(text, 14, 1) == ":")
+    )
+    return F.when(shape, text.try_cast("timestamp_ntz"))
 
 
 def is_valid_datetime(text: Column) -> Column:

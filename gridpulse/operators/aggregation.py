@@ -101,23 +101,26 @@ def as_of_column(summary: DataFrame, as_of: dt.datetime | str | None, ts_col: st
 def network_summary(summary: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Total activity, active cells, busiest hour of day and busiest cell over history up to as_of.
 
-    One pass with grouping sets (by hour, by cell); each figure is 0 when no row qualifies.
+    One pass with grouping sets (by hour, by cell); each figure is 0 when no row qualifies. With
+    the default as_of (the newest timestamp) every row qualifies, so no filter and no separate
+    pass for the newest timestamp are needed: it is taken in the same aggregate.
     """
-    cutoff = as_of_column(summary, as_of)
-    rows = summary.where(F.col("timestamp") <= cutoff)
+    rows = summary if as_of is None else summary.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp_ntz"))
     sets = rows.groupingSets([["hour"], ["grid_id"]], "hour", "grid_id").agg(
-        F.sum("total_activity").alias("s"), F.grouping_id().alias("gid")
+        F.sum("total_activity").alias("s"), F.max("timestamp").alias("newest"), F.grouping_id().alias("gid")
     )
     by_hour = F.col("gid") == 1  # grid_id aggregated away: a per-hour row
     by_grid = F.col("gid") == 2  # hour aggregated away: a per-cell row
     final = sets.agg(
+        F.max("newest").alias("newest"),
         F.sum(F.when(by_grid, F.col("s"))).alias("total_activity"),
         F.count_if(by_grid).alias("active_grids"),
         F.max_by(F.when(by_hour, F.col("hour")), F.when(by_hour, F.struct(F.col("s"), -F.col("hour")))).alias("peak_hour"),
         F.max_by(F.when(by_grid, F.col("grid_id")), F.when(by_grid, F.struct(F.col("s"), -F.col("grid_id")))).alias("top_grid"),
     )
+    as_of_col = F.col("newest") if as_of is None else F.lit(as_of).cast("timestamp_ntz")
     return final.select(
-        cutoff.alias("as_of"),
+        as_of_col.alias("as_of"),
         F.coalesce(F.col("total_activity"), F.lit(0.0)).alias("total_activity"),
         F.col("active_grids").cast("bigint").alias("active_grids"),
         F.coalesce(F.col("peak_hour"), F.lit(0)).cast("int").alias("peak_hour"),

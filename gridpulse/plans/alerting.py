@@ -52,18 +52,18 @@ SELECT (SELECT count(*) FROM alerts) AS alert_rows, (SELECT count(*) FROM kept)
 
 
 def _kept(spark: SparkSession, tables_dir: str, approximate: bool = False) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     return alerts.kept_rows(summary, alerts.floor_value(summary, approximate=approximate))
 
 
 def activity_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     return alerts.activity_floor(summary, alerts.floor_value(summary))
 
 
 def activity_floor_approx(spark: SparkSession, tables_dir: str, relative_error: float = 0.001) -> DataFrame:
     """As activity_floor with a sketch percentile whose rank error is at most relative_error * n."""
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     return alerts.activity_floor(summary, alerts.floor_value(summary, approximate=True, relative_error=relative_error))
 
 

@@ -55,7 +55,7 @@ def feature_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     return features.leakage_check(summary, features.activity_features(summary))
 
 
@@ -70,7 +70,7 @@ def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive statistics of the feature and anomaly-score columns."""
     from gridpulse.operators import anomaly, quality
 
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     tables = {
         "activity_features": features.activity_features(summary),
         "anomaly_scores": anomaly.anomaly_scores(anomaly.baseline_hour_of_day(summary)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import aggregation, cleaning
+from gridpulse.session import checkpointed
 from gridpulse.sources import grid
 from gridpulse.sources.activity import read_activity_table
 from gridpulse.sources.tables import read_table, table_path
@@ -26,6 +27,16 @@ def summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregation.hourly_grid_summary(clean(spark, tables_dir))
 
 
+def summary_materialized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly summary computed once and checkpointed to the shared folder.
+
+    Jobs that read the summary several times (counts, size checks, joins, percentiles) use this
+    so the raw scan and aggregation run once; the checkpoint is reliable storage, so a lost
+    executor does not force a recomputation from raw.
+    """
+    return checkpointed(summary(spark, tables_dir))
+
+
 def grid_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "grid_polygons")
 

@@ -63,7 +63,7 @@ _MODELS: dict[tuple[str, str], PipelineModel] = {}
 
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     labels = modeling.activity_labels(summary, modeling.label_threshold(summary))
     return modeling.chronological_split(modeling.training_set(features.activity_features(summary), labels))
 
@@ -78,17 +78,17 @@ def fitted_model(spark: SparkSession, tables_dir: str, model_type: str = "logist
 
 
 def activity_labels(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     return modeling.activity_labels(summary, modeling.label_threshold(summary, cutoff=cutoff))
 
 
 def activity_labels_approx(spark: SparkSession, tables_dir: str, relative_error: float = 0.001) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     return modeling.activity_labels(summary, modeling.label_threshold(summary, approximate=True, relative_error=relative_error))
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     labels = modeling.activity_labels(summary, modeling.label_threshold(summary))
     return modeling.training_set(features.activity_features(summary), labels)
 
@@ -114,7 +114,7 @@ def train_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics of a stand-in rule (avg_activity at or above the label threshold) on the test period."""
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     threshold = modeling.label_threshold(summary)
     labels = modeling.activity_labels(summary, threshold)
     split = modeling.chronological_split(modeling.training_set(features.activity_features(summary), labels))
@@ -175,7 +175,7 @@ def ml_training_run(spark: SparkSession, tables_dir: str, model_type: str = "log
     iterative fit.
     """
     out = output_dir or new_run_dir(spark, "training")
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     write_parquet(features.activity_features_with_base(summary), f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
     labels = modeling.activity_labels(summary, modeling.label_threshold(summary))
@@ -209,7 +209,7 @@ def ml_batch_scoring_run(spark: SparkSession, tables_dir: str, model_dir: str |
         ml_training_run(spark, tables_dir, output_dir=model_dir)
         model_dir = f"{model_dir}/model"
     model, meta = modeling.load_model(spark, model_dir)
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     scores = modeling.risk_scores(model, features.activity_features(summary), meta["model_version"])
     anomalies = anomaly.anomaly_scores(anomaly.baseline_hour_of_day(summary))
     joined = scores.join(anomalies.select("grid_id", "timestamp", "anomaly_score", "direction"), ["grid_id", "timestamp"], "left")

@@ -93,7 +93,7 @@ def grid_activity(spark: SparkSession, tables_dir: str, grid_id: int | None = No
 
 def grid_features_lookup(spark: SparkSession, tables_dir: str, grid_id: int | None = None, now=None) -> DataFrame:
     """Latest features of one cell; ``now`` defaults to the newest summary hour."""
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     feats = features.activity_features(summary)
     now = now if now is not None else summary.agg(F.max("timestamp")).first()[0]
     return serving.grid_features_lookup(feats, grid_id if grid_id is not None else _default_grid(summary), now)
@@ -105,7 +105,7 @@ def grid_location(spark: SparkSession, tables_dir: str, grid_id: int | None = No
 
 
 def grid_status_layer(spark: SparkSession, tables_dir: str, as_of=None, limit: int = 10) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     hot = serving.hotspots_as_of(summary, as_of, limit)
     at = serving.as_of_column(summary, as_of)
     alerts_now = rule_alerts(spark, tables_dir).where(F.col("timestamp") == at)
@@ -117,7 +117,7 @@ def grid_evidence(spark: SparkSession, tables_dir: str, as_of=None, with_risk: b
     earlier alerts, risk and the health of the latest ingestion."""
     from gridpulse.plans import ingestion, ml
 
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     feats = features.activity_features(summary)
     scores = anomaly.anomaly_scores(anomaly.baseline_hour_of_day(summary))
     history = anomaly.anomaly_history(scores)

@@ -85,7 +85,7 @@ def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_schema(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(dim_grid, dim_time, fact, summary) built in memory from the delivered tables."""
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     grid = warehouse.dim_grid(inputs.grid_features(spark, tables_dir))
     time = warehouse.dim_time(summary)
     fact = warehouse.fact_network_activity(summary, time)
