@@ -35,8 +35,8 @@ def leave_one_out_median(df: DataFrame, partition_cols: Sequence[str], value_col
         return F.max(F.when(F.col(rn) == rank, x)).over(whole)
 
     names = {"a": (k1, False), "b": (k1, True), "c": (k2, False), "d": (k2, True)}
-    for key, (k, plus_one) in names.items():
-        out = out.withColumn(f"__{prefix}_{key}", at(k + 1 if plus_one else k))
+    # one select, so the four maxima share a single Window operator
+    out = out.select("*", *[at(k + 1 if plus_one else k).alias(f"__{prefix}_{key}") for key, (k, plus_one) in names.items()])
     m1 = F.when(F.col(rn) > k1, F.col(f"__{prefix}_a")).otherwise(F.col(f"__{prefix}_b"))
     m2 = F.when(F.col(rn) > k2, F.col(f"__{prefix}_c")).otherwise(F.col(f"__{prefix}_d"))
     out = out.withColumn(f"{prefix}_median", F.when(F.col(n) > 1, (m1 + m2) / 2)).withColumn(
