@@ -108,7 +108,7 @@ def fit_classifier(train: DataFrame, model_type: str = "logistic", label_col: st
     if model_type == "logistic":
         estimator = LogisticRegression(
             featuresCol="features", labelCol="label", weightCol="weight", maxIter=1000, regParam=1.0 / n,
-            elasticNetParam=0.0, standardization=False, fitIntercept=True, tol=1e-9,
+            elasticNetParam=0.0, standardization=False, fitIntercept=True, tol=1e-6,
         )
     elif model_type == "tree":
         estimator = DecisionTreeClassifier(

@@ -31,6 +31,26 @@ def null_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def profile_metrics(canonical: DataFrame) -> list:
+    """Aggregates of the null profile and cleaning summary over canonical rows.
+
+    Canonical measures are null exactly where the raw ones were null or NaN, ``grid_id`` and
+    ``country_code`` are the raw keys, and ``timestamp`` is null exactly for bad datetimes, so one
+    pass over canonical rows gives both reports. Usable with ``DataFrame.observe``.
+    """
+    bad = rejection_predicate()
+    measures = [F.count_if(F.col(m).isNull()).alias(f"{r}_nulls") for m, r in zip(MEASURES, RAW_MEASURES)]
+    return [
+        *measures,
+        F.count_if(F.col("grid_id").isNull()).alias("null_cell_ids"),
+        F.count_if(F.col("country_code").isNull()).alias("null_country_codes"),
+        F.count_if(F.col("timestamp").isNull()).alias("bad_timestamps"),
+        F.count(F.lit(1)).alias("original_rows"),
+        F.count_if(bad).alias("rejected_rows"),
+        F.count_if(~bad).alias("clean_rows"),
+    ]
+
+
 def cleaning_summary(canonical: DataFrame) -> DataFrame:
     """Rows in, rejected and kept by the default policy, and distinct cells kept; one pass."""
     bad = rejection_predicate()

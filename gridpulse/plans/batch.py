@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.config import RAW_MEASURES
+
 from gridpulse.operators import aggregation, cleaning, geo, quality
 from gridpulse.plans import inputs
 from gridpulse.session import new_run_dir
@@ -21,20 +23,23 @@ class OutputCheckError(RuntimeError):
 def process_activity(spark: SparkSession, raw: DataFrame, grid_features: DataFrame, output_dir: str) -> DataFrame:
     """Clean, summarise, enrich and write; returns the summary as read back after the checks.
 
-    The summary is written once and every later output reads the written copy, so the clean and
-    aggregate stages run once and the re-read table carries no lineage back to the raw scan.
+    The null profile and row counts are observed while the rejected rows are written (a single
+    pass over every canonical row, unlike the range-partitioned clean write, which samples its
+    input first), so they cost no extra scan. The summary is written once and every later output reads the written copy,
+    so cleaning and aggregation run once and the re-read table carries no lineage to the raw scan.
     """
     canonical = cleaning.canonicalize(raw)
-    clean = cleaning.clean_activity(canonical)
-    write_partitioned(clean, f"{output_dir}/clean_activity", "date")
-    write_parquet(cleaning.rejected_rows(canonical), f"{output_dir}/rejected_rows")
-    summary = aggregation.hourly_grid_summary(spark.read.parquet(f"{output_dir}/clean_activity"))
+    profile = Observation("raw_profile")
+    observed = canonical.observe(profile, *quality.profile_metrics(canonical))
+    write_parquet(cleaning.rejected_rows(observed), f"{output_dir}/rejected_rows")
+    write_partitioned(cleaning.clean_activity(canonical), f"{output_dir}/clean_activity", "date")
+    clean = spark.read.parquet(f"{output_dir}/clean_activity")
+    summary = aggregation.hourly_grid_summary(clean)
     write_parquet(summary.sortWithinPartitions("grid_id", "timestamp"), f"{output_dir}/hourly_grid_summary")
     written = spark.read.parquet(f"{output_dir}/hourly_grid_summary")
     write_csv(aggregation.daily_traffic_summary(written), f"{output_dir}/daily_traffic_summary", single_file=True)
     write_parquet(geo.geo_enrich(written, grid_lookup(grid_features)), f"{output_dir}/geo_enrich")
-    write_parquet(quality.null_profile(raw), f"{output_dir}/null_profile")
-    write_parquet(quality.cleaning_summary(canonical), f"{output_dir}/cleaning_summary")
+    _write_profiles(spark, profile.get, clean, output_dir)
     expected = summary.count()
     check = quality.output_round_trip(written, expected).first()
     if check["written_rows"] != expected or check["repeated_keys"]:
@@ -42,6 +47,19 @@ def process_activity(spark: SparkSession, raw: DataFrame, grid_features: DataFra
     return written
 
 
+def _write_profiles(spark: SparkSession, metrics: dict, clean: DataFrame, output_dir: str) -> None:
+    nulls = [f"{m}_nulls" for m in RAW_MEASURES]
+    null_row = [*(metrics[c] for c in nulls), sum(metrics[c] for c in nulls), metrics["null_cell_ids"],
+                metrics["null_country_codes"], metrics["bad_timestamps"]]
+    null_schema = ", ".join(f"{c} bigint" for c in [*nulls, "nulls_handled", "null_cell_ids", "null_country_codes", "bad_timestamps"])
+    spark.createDataFrame([null_row], null_schema).write.mode("overwrite").parquet(f"{output_dir}/null_profile")
+    grids = clean.agg(F.count_distinct("grid_id")).first()[0]
+    spark.createDataFrame(
+        [(metrics["original_rows"], metrics["rejected_rows"], metrics["clean_rows"], grids)],
+        "original_rows bigint, rejected_rows bigint, clean_rows bigint, distinct_clean_grids bigint",
+    ).write.mode("overwrite").parquet(f"{output_dir}/cleaning_summary")
+
+
 def activity_batch_processing(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The batch job over the delivered raw activity and grid polygons."""
     out = output_dir or new_run_dir(spark, "batch")

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "date", sort_within: str | None = "grid_id") -> None:
     """Parquet partitioned by ``partition_col``; only the partitions present in ``df`` are replaced.
 
-    Rows are clustered by the partition column before writing so each task writes few files,
-    and sorted within partitions by ``sort_within`` so Parquet row-group statistics can skip data.
+    Rows are range-partitioned on (partition column, ``sort_within``) before writing: a date
+    spreads over many tasks (a date column has few distinct values, so hashing on it alone
+    would send a whole day to one task), while each task still writes files for few dates.
+    Rows are sorted within tasks so Parquet row-group statistics can skip data by cell.
     """
-    out = df.repartition(partition_col)
-    if sort_within:
-        out = out.sortWithinPartitions(partition_col, sort_within)
+    keys = [partition_col] + ([sort_within] if sort_within else [])
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (
         out.write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")

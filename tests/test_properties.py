@@ -61,3 +61,16 @@ def test_no_python_evaluation_in_core_plans(spark):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_batch_job_profiles_match_the_queries(spark):
+    import tempfile
+
+    from gridpulse.plans import batch, quality as quality_plans
+
+    d = odd(os.environ["TEST_DATA_DIR"])
+    out = tempfile.mkdtemp(prefix="batch-")
+    summary = batch.activity_batch_processing(spark, d, out)
+    assert summary.count() == inputs.summary(spark, d).count()
+    assert spark.read.parquet(f"{out}/null_profile").collect() == quality_plans.null_profile(spark, d).collect()
+    assert spark.read.parquet(f"{out}/cleaning_summary").collect() == quality_plans.cleaning_summary(spark, d).collect()
