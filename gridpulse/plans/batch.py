@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.config import RAW_MEASURES
@@ -23,15 +23,12 @@ class OutputCheckError(RuntimeError):
 def process_activity(spark: SparkSession, raw: DataFrame, grid_features: DataFrame, output_dir: str) -> DataFrame:
     """Clean, summarise, enrich and write; returns the summary as read back after the checks.
 
-    The null profile and row counts are observed while the rejected rows are written (a single
-    pass over every canonical row, unlike the range-partitioned clean write, which samples its
-    input first), so they cost no extra scan. The summary is written once and every later output reads the written copy,
+    The null profile and the row counts come from one aggregate over the canonical rows (one
+    pass for both reports). The summary is written once and every later output reads the written copy,
     so cleaning and aggregation run once and the re-read table carries no lineage to the raw scan.
     """
     canonical = cleaning.canonicalize(raw)
-    profile = Observation("raw_profile")
-    observed = canonical.observe(profile, *quality.profile_metrics(canonical))
-    write_parquet(cleaning.rejected_rows(observed), f"{output_dir}/rejected_rows")
+    write_parquet(cleaning.rejected_rows(canonical), f"{output_dir}/rejected_rows")
     write_partitioned(cleaning.clean_activity(canonical), f"{output_dir}/clean_activity", "date")
     clean = spark.read.parquet(f"{output_dir}/clean_activity")
     summary = aggregation.hourly_grid_summary(clean)
@@ -39,7 +36,7 @@ def process_activity(spark: SparkSession, raw: DataFrame, grid_features: DataFra
     written = spark.read.parquet(f"{output_dir}/hourly_grid_summary")
     write_csv(aggregation.daily_traffic_summary(written), f"{output_dir}/daily_traffic_summary", single_file=True)
     write_parquet(geo.geo_enrich(written, grid_lookup(grid_features)), f"{output_dir}/geo_enrich")
-    _write_profiles(spark, profile.get, clean, output_dir)
+    _write_profiles(spark, canonical.agg(*quality.profile_metrics(canonical)).first().asDict(), clean, output_dir)
     expected = summary.count()
     check = quality.output_round_trip(written, expected).first()
     if check["written_rows"] != expected or check["repeated_keys"]:
