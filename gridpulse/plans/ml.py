@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.config import FEATURE_COLUMNS, MODEL_VERSION
+from gridpulse.config import FEATURE_COLUMNS
 from gridpulse.operators import anomaly, features, modeling
 from gridpulse.plans import inputs
 from gridpulse.plans.features import FEATURES_CTE

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.config import DEFAULTS
+from gridpulse.functions.time import add_hours
 from gridpulse.operators import anomaly, features, geo, serving, warehouse
 from gridpulse.plans import inputs
 from gridpulse.plans.activity import SUMMARY_CTE
@@ -61,6 +63,16 @@ SELECT w.grid_id, CASE WHEN w.r = 2 THEN 'HIGH' ELSE 'ATTENTION' END AS level, l
 FROM worst w JOIN lookup l ON w.grid_id = l.grid_id"""
 
 
+def _feature_history(summary: DataFrame, as_of) -> DataFrame:
+    """Summary rows that features at the as-of hour can see: the trailing week up to as_of.
+
+    Features at t depend only on rows in [t - 168h, t], so cutting the input there gives the
+    same as-of features while the windows run over a week instead of the whole history.
+    """
+    at = serving.as_of_column(summary, as_of)
+    return summary.where((F.col("timestamp") <= at) & (F.col("timestamp") >= add_hours(at, -DEFAULTS.base_from_hours)))
+
+
 def _default_grid(df: DataFrame) -> int:
     return df.agg(F.min("grid_id")).first()[0]
 
@@ -76,12 +88,14 @@ def severity_alerts(spark: SparkSession, tables_dir: str, as_of=None, limit: int
 
 
 def top_movers(spark: SparkSession, tables_dir: str, as_of=None, limit: int = 10) -> DataFrame:
-    return serving.top_movers(features.activity_features(inputs.summary(spark, tables_dir)), as_of, limit)
+    history = _feature_history(inputs.summary(spark, tables_dir), as_of)
+    return serving.top_movers(features.activity_features(history), as_of, limit)
 
 
 def top_movers_ratio(spark: SparkSession, tables_dir: str, as_of=None, limit: int = 10) -> DataFrame:
     summary = inputs.summary(spark, tables_dir)
-    return serving.top_movers_ratio(summary, features.activity_features_with_base(summary), as_of, limit)
+    history = _feature_history(summary, as_of)
+    return serving.top_movers_ratio(summary, features.activity_features_with_base(history), as_of, limit)
 
 
 def grid_activity(spark: SparkSession, tables_dir: str, grid_id: int | None = None, as_of=None, date=None,
@@ -94,9 +108,11 @@ def grid_activity(spark: SparkSession, tables_dir: str, grid_id: int | None = No
 def grid_features_lookup(spark: SparkSession, tables_dir: str, grid_id: int | None = None, now=None) -> DataFrame:
     """Latest features of one cell; ``now`` defaults to the newest summary hour."""
     summary = inputs.summary_materialized(spark, tables_dir)
-    feats = features.activity_features(summary)
+    grid_id = grid_id if grid_id is not None else _default_grid(summary)
+    # features are per cell, so computing them for the one cell alone is exact
+    feats = features.activity_features(summary.where(F.col("grid_id") == grid_id))
     now = now if now is not None else summary.agg(F.max("timestamp")).first()[0]
-    return serving.grid_features_lookup(feats, grid_id if grid_id is not None else _default_grid(summary), now)
+    return serving.grid_features_lookup(feats, grid_id, now)
 
 
 def grid_location(spark: SparkSession, tables_dir: str, grid_id: int | None = None) -> DataFrame:
@@ -118,7 +134,7 @@ def grid_evidence(spark: SparkSession, tables_dir: str, as_of=None, with_risk: b
     from gridpulse.plans import ingestion, ml
 
     summary = inputs.summary_materialized(spark, tables_dir)
-    feats = features.activity_features(summary)
+    feats = features.activity_features(_feature_history(summary, as_of))
     scores = anomaly.anomaly_scores(anomaly.baseline_hour_of_day(summary))
     history = anomaly.anomaly_history(scores)
     risk = ml.risk_scores(spark, tables_dir) if with_risk else None

@@ -47,6 +47,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df):
-    """Cut a long lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut a long lineage: write ``df`` once as Parquet under the shared folder and read it back.
+
+    Unlike an eager RDD checkpoint of an unpersisted DataFrame, which computes it once to count
+    and again to save, the write computes it once; later reads prune columns and push filters.
+    The files sit in shared storage, so a lost executor never forces recomputation from the input.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
