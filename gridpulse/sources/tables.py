@@ -21,3 +21,29 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One delivered table as a DataFrame (Parquet, schema from the file footer)."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+class EmptyTableError(RuntimeError):
+    """Raised when a derived table that must hold rows is empty."""
+
+
+def read_derived(spark: SparkSession, path: str, fmt: str = "parquet", schema=None, require_rows: bool = False,
+                 timestamp_col: str | None = None) -> DataFrame:
+    """Load a derived table (summary, features, scores) in an explicit format.
+
+    CSV is read with a header and, when ``schema`` is given, typed by it; ``timestamp_col`` is
+    cast to timestamp_ntz. With ``require_rows`` an empty table is an error.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(path)
+    if timestamp_col is not None:
+        df = df.withColumn(timestamp_col, F.col(timestamp_col).cast("timestamp_ntz"))
+    if require_rows and df.isEmpty():
+        raise EmptyTableError(f"{path} holds no rows")
+    return df

@@ -174,3 +174,15 @@ def test_request_validation(spark):
     assert not got[2]["valid"] and got[2]["has_warning"] and len(got[2]["errors"]) == 1
     assert not got[3]["valid"] and len(got[3]["errors"]) == 5
     assert not got[4]["valid"]
+
+
+def test_as_of_features_from_one_cell_and_one_week_are_exact(spark):
+    rows = [(g, h, (h * 7 + g) % 13) for g in (1, 2) for h in range(0, 400) if (h + g) % 17]
+    s = summary_rows(spark, rows)
+    full = {(r["grid_id"], r["feature_timestamp"]): r for r in features.activity_features(s).collect()}
+    last = max(ts for _, ts in full)
+    week = s.where(F.col("timestamp") >= last - dt.timedelta(hours=168))
+    for r in features.activity_features(week).where(F.col("feature_timestamp") == last).collect():
+        assert r == full[(r["grid_id"], last)]
+    for r in features.activity_features(s.where(F.col("grid_id") == 2)).collect():
+        assert r == full[(2, r["feature_timestamp"])]

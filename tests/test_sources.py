@@ -75,3 +75,17 @@ def test_sinks_round_trip(spark):
     assert spark.read.json(f"{folder}/json").count() == 2
     assert publish_table(df, f"{folder}/table").count() == 2
     assert publish_table(df, f"{folder}/table", mode="append").count() == 4
+
+
+def test_read_derived_csv_and_empty(spark):
+    from gridpulse.sources.tables import EmptyTableError, read_derived
+
+    folder = tempfile.mkdtemp(prefix="derived-")
+    df = spark.createDataFrame([(1, "2026-03-02 01:00:00", 2.5)], "grid_id int, timestamp string, total_activity double")
+    df.write.option("header", True).csv(f"{folder}/summary")
+    back = read_derived(spark, f"{folder}/summary", "csv", "grid_id int, timestamp string, total_activity double",
+                        timestamp_col="timestamp").first()
+    assert back["total_activity"] == 2.5 and back["timestamp"].hour == 1
+    df.limit(0).write.parquet(f"{folder}/empty")
+    with pytest.raises(EmptyTableError):
+        read_derived(spark, f"{folder}/empty", require_rows=True)
