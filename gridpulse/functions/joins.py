@@ -33,7 +33,7 @@ def sequential_key(df: DataFrame, order_col: str, bucket: Column, key_name: str)
     )
     numbered = with_bucket.withColumn("__rn", F.row_number().over(Window.partitionBy("__bucket").orderBy(order_col)))
     return (
-        numbered.join(F.broadcast(offsets), "__bucket")
+        numbered.join(F.broadcast(offsets), "__bucket")  # one row per bucket
         .withColumn(key_name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__rn")).cast("bigint"))
         .drop("__bucket", "__rn", "__offset")
     )

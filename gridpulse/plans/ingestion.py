@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from gridpulse.functions.joins import broadcast_if_small
 from gridpulse.operators import ingest
 from gridpulse.session import checkpointed, new_run_dir
 from gridpulse.sources.tables import read_table
@@ -90,7 +91,7 @@ def run_ingestion(spark: SparkSession, listing: DataFrame, lines: DataFrame, bas
         {"run_id": F.lit(run_id), "file_name": F.regexp_replace("source_file", f"^{ingest.RAW_ZONE_PREFIX}", "")}
     )
     _overwrite_partitions(rows, zones.raw, ["run_id", "file_name"])
-    quarantined = lines.join(F.broadcast(held), "file_path").select("file_path", "line_no", "line", "file_name").withColumn(
+    quarantined = lines.join(broadcast_if_small(held), "file_path").select("file_path", "line_no", "line", "file_name").withColumn(
         "run_id", F.lit(run_id)
     )
     _overwrite_partitions(quarantined, zones.quarantine, ["run_id", "file_name"])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridpulse.functions.joins import broadcast_if_small
 from gridpulse.operators import ingest, serving
 from gridpulse.operators import warehouse as wh
 from gridpulse.plans import inputs
@@ -73,7 +74,7 @@ def run_nightly(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_
         dims_time = wh.dim_time(summary)
         fact = wh.fact_network_activity(summary, dims_time)
         _, published_time, published_fact = publish_star(dims_grid, dims_time, fact, summary, f"{root}/warehouse")
-        stats = published_fact.join(F.broadcast(published_time.select("time_key", "timestamp")), "time_key").agg(
+        stats = published_fact.join(broadcast_if_small(published_time.select("time_key", "timestamp")), "time_key").agg(
             F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("as_of")
         ).first()
         metrics.update({"rows_published": int(stats["n"]), "as_of": stats["as_of"]})
