@@ -106,6 +106,13 @@ def features_from_cut_history(summary: DataFrame, targets: DataFrame, recent_hou
         F.explode(F.sequence(F.to_date("timestamp"), F.date_add(F.to_date("timestamp"), days_back))).alias("serve_day"),
     )
     goals = targets.select("grid_id", "feature_timestamp", F.to_date("feature_timestamp").alias("serve_day"))
+    # The join emits about 24 * days_back pairs per target, far more than either input, so both
+    # sides are hash-partitioned on the join keys into a fixed number of tasks; a size-based
+    # coalescing of the small inputs would otherwise put all pairs into very few tasks.
+    spark = summary.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    goals = goals.repartition(n, "grid_id", "serve_day")
+    history = history.repartition(n, "grid_id", "serve_day")
     t = F.col("feature_timestamp")
     age = F.timestamp_diff("SECOND", F.col("h_ts"), t)
     pairs = goals.join(history, ["grid_id", "serve_day"]).where((F.col("h_ts") <= t) & (age <= base_from_hours * HOUR))
