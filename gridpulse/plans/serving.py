@@ -88,12 +88,12 @@ def severity_alerts(spark: SparkSession, tables_dir: str, as_of=None, limit: int
 
 
 def top_movers(spark: SparkSession, tables_dir: str, as_of=None, limit: int = 10) -> DataFrame:
-    history = _feature_history(inputs.summary(spark, tables_dir), as_of)
+    history = _feature_history(inputs.summary_materialized(spark, tables_dir), as_of)
     return serving.top_movers(features.activity_features(history), as_of, limit)
 
 
 def top_movers_ratio(spark: SparkSession, tables_dir: str, as_of=None, limit: int = 10) -> DataFrame:
-    summary = inputs.summary(spark, tables_dir)
+    summary = inputs.summary_materialized(spark, tables_dir)
     history = _feature_history(summary, as_of)
     return serving.top_movers_ratio(summary, features.activity_features_with_base(history), as_of, limit)
 
