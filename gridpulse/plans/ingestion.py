@@ -171,3 +171,102 @@ def ingestion_rerun(spark: SparkSession, tables_dir: str, zones_root: str | None
     if before != after:
         raise RerunError(f"raw zone changed from {before} to {after} rows on the second run")
     return second
+
+
+def _is_number(x: str) -> str:
+    return rf"regexp_full_match(trim({x}), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+
+
+def _valid_time(x: str) -> str:
+    return (rf"(coalesce(regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}'), false)"
+            rf" AND try_strptime({x}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+
+_MEASURE_POSITIONS = [("smsin", 4), ("smsout", 5), ("callin", 6), ("callout", 7), ("internet", 8)]
+
+# DuckDB statement of the gates: manifest, header check, quality counts and verdicts.
+GATES_CTE = r"""
+files AS (SELECT file_path, file_name FROM landing_files
+          WHERE NOT is_dir AND regexp_full_match(file_name, 'sms-call-internet-mi-\d{4}-\d{2}-\d{2}\.csv')),
+hdr AS (SELECT file_path, string_split(line, ',') AS found FROM landing_lines WHERE line_no = 1),
+sch AS (
+  SELECT f.file_path, f.file_name,
+         coalesce(h.found = ['datetime', 'CellID', 'countrycode', 'smsin', 'smsout', 'callin', 'callout', 'internet'], false)
+           AS schema_ok,
+         coalesce(h.found, CAST([] AS VARCHAR[])) AS found_columns,
+         CASE WHEN h.found IS NULL THEN 'Schema mismatch. Could not read a header: the file is empty'
+              WHEN h.found = ['datetime', 'CellID', 'countrycode', 'smsin', 'smsout', 'callin', 'callout', 'internet']
+                THEN 'Schema valid'
+              ELSE 'Schema mismatch. Expected columns: [datetime, CellID, countrycode, smsin, smsout, callin, callout, internet], found: ['
+                   || array_to_string(h.found, ', ') || ']' END AS reason
+  FROM files f LEFT JOIN hdr h ON f.file_path = h.file_path),
+flds AS (
+  SELECT l.file_path, string_split(l.line, ',') AS p
+  FROM landing_lines l JOIN sch s ON l.file_path = s.file_path AND s.schema_ok WHERE l.line_no > 1),
+stats AS (
+  SELECT file_path, count(*) AS row_count,
+         count(*) FILTER (WHERE NOT """ + _valid_time("p[1]") + r""") AS bad_ts,
+         count(*) FILTER (WHERE coalesce(p[2], '') = '') AS no_cell""" + "".join(
+    rf""",
+         count(*) FILTER (WHERE coalesce(p[{i}], '') <> '' AND NOT {_is_number(f"p[{i}]")}) AS {m}_text,
+         count(*) FILTER (WHERE coalesce(p[{i}], '') <> '' AND {_is_number(f"p[{i}]")}
+                          AND TRY_CAST(trim(p[{i}]) AS DOUBLE) < 0) AS {m}_neg"""
+    for m, i in _MEASURE_POSITIONS
+) + r"""
+  FROM flds GROUP BY file_path),
+qual AS (
+  SELECT s.file_path, s.file_name, CAST(coalesce(st.row_count, 0) AS BIGINT) AS row_count,
+         CASE WHEN coalesce(st.row_count, 0) = 0 THEN 'File contains zero data rows'
+              WHEN st.bad_ts > 0 THEN 'Malformed timestamp values: ' || st.bad_ts
+              WHEN st.no_cell > 0 THEN 'Missing CellID values: ' || st.no_cell""" + "".join(
+    rf"""
+              WHEN st.{m}_text > 0 THEN 'Non-numeric values found in activity column ''{m}'': ' || st.{m}_text
+              WHEN st.{m}_neg > 0 THEN 'Negative activity values found in ''{m}'': ' || st.{m}_neg"""
+    for m, _ in _MEASURE_POSITIONS
+) + r"""
+              END AS failure
+  FROM sch s LEFT JOIN stats st ON s.file_path = st.file_path WHERE s.schema_ok),
+prior AS (SELECT filename AS file_name, max(processed_at) AS prior_valid_at FROM ingestion_log
+          WHERE status = 'VALID' GROUP BY filename),
+verdicts AS (
+  SELECT s.file_path, s.file_name,
+         CASE WHEN NOT s.schema_ok OR q.failure IS NOT NULL THEN 'REJECTED'
+              WHEN p.prior_valid_at IS NOT NULL THEN 'DUPLICATE' ELSE 'VALID' END AS status,
+         CAST(CASE WHEN s.schema_ok THEN q.row_count ELSE 0 END AS BIGINT) AS row_count,
+         CASE WHEN NOT s.schema_ok THEN s.reason WHEN q.failure IS NOT NULL THEN q.failure
+              WHEN p.prior_valid_at IS NOT NULL
+                THEN 'Duplicate ingestion attempt: ''' || s.file_name || ''' was already accepted'
+              ELSE 'Minimum quality checks passed' END AS reason
+  FROM sch s LEFT JOIN qual q ON s.file_path = q.file_path LEFT JOIN prior p ON s.file_name = p.file_name)"""
+
+INGEST_SCHEMA_CHECK_SQL = "WITH " + GATES_CTE + "\nSELECT file_name, schema_ok, found_columns, reason FROM sch"
+
+INGEST_QUALITY_CHECK_SQL = "WITH " + GATES_CTE + r"""
+SELECT file_name, failure IS NULL AS quality_ok, row_count, coalesce(failure, 'Minimum quality checks passed') AS reason FROM qual"""
+
+INGEST_DUPLICATE_CHECK_SQL = "WITH " + GATES_CTE + r"""
+SELECT q.file_name, CASE WHEN p.prior_valid_at IS NOT NULL THEN 'DUPLICATE' ELSE 'VALID' END AS status, p.prior_valid_at
+FROM qual q LEFT JOIN prior p ON q.file_name = p.file_name WHERE q.failure IS NULL"""
+
+DAILY_FILE_INGESTION_SQL = "WITH " + GATES_CTE + "\nSELECT file_name, status, row_count, reason FROM verdicts"
+
+FILE_VERDICTS_SQL = "WITH " + GATES_CTE + r"""
+SELECT v.file_path, v.file_name, f.modified_at, v.status, v.row_count, v.reason
+FROM verdicts v JOIN landing_files f ON v.file_path = f.file_path"""
+
+INGESTION_RERUN_SQL = "WITH " + GATES_CTE + r"""
+SELECT file_name, CASE WHEN status = 'VALID' THEN 'DUPLICATE' ELSE status END AS status, row_count,
+       CASE WHEN status = 'VALID' THEN 'Duplicate ingestion attempt: ''' || file_name || ''' was already accepted'
+            ELSE reason END AS reason
+FROM verdicts"""
+
+INGEST_ROUTE_SQL = "WITH " + GATES_CTE + r""",
+valid_lines AS (
+  SELECT v.file_name, string_split(l.line, ',') AS p
+  FROM landing_lines l JOIN verdicts v ON l.file_path = v.file_path AND v.status = 'VALID' WHERE l.line_no > 1)
+SELECT p[1] AS datetime, TRY_CAST(nullif(trim(p[2]), '') AS BIGINT) AS CellID,
+       TRY_CAST(nullif(trim(p[3]), '') AS INTEGER) AS countrycode,
+       TRY_CAST(nullif(trim(p[4]), '') AS DOUBLE) AS smsin, TRY_CAST(nullif(trim(p[5]), '') AS DOUBLE) AS smsout,
+       TRY_CAST(nullif(trim(p[6]), '') AS DOUBLE) AS callin, TRY_CAST(nullif(trim(p[7]), '') AS DOUBLE) AS callout,
+       TRY_CAST(nullif(trim(p[8]), '') AS DOUBLE) AS internet, 'raw/' || file_name AS source_file
+FROM valid_lines"""
