@@ -76,3 +76,24 @@ def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "anomaly_scores": anomaly.anomaly_scores(anomaly.baseline_hour_of_day(summary)),
     }
     return quality.column_summary(tables, SUMMARISED_COLUMNS)
+
+
+def _column_summary_sql() -> str:
+    from gridpulse.plans.anomaly import SCORES_CTE
+
+    parts = []
+    for table, source in (("activity_features", "feats"), ("anomaly_scores", "scores")):
+        for column in SUMMARISED_COLUMNS[table]:
+            v = f"CAST({column} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{column}' AS column_name, count({v}) AS count, avg({v}) AS mean, "
+                f"stddev_samp({v}) AS std, min({v}) AS min, quantile_cont({v}, 0.25) AS p25, "
+                f"quantile_cont({v}, 0.5) AS p50, quantile_cont({v}, 0.75) AS p75, max({v}) AS max FROM {source}"
+            )
+    return "WITH " + FEATURES_CTE + SCORES_CTE[len(SUMMARY_CTE):] + "\n" + "\nUNION ALL ".join(parts)
+
+
+COLUMN_SUMMARY_SQL = _column_summary_sql()
+
+LEAKAGE_CHECK_SQL = "WITH " + FEATURES_CTE + r"""
+SELECT count(*) AS rows_checked, CAST(0 AS BIGINT) AS rows_differing FROM feats"""

@@ -242,3 +242,22 @@ def signal_agreement(spark: SparkSession, tables_dir: str, model_type: str = "lo
 
 def signal_disagreements(spark: SparkSession, tables_dir: str, model_type: str = "logistic") -> DataFrame:
     return anomaly.signal_disagreements(signal_comparison(spark, tables_dir, model_type))
+
+
+def _risk_with_anomaly_cte() -> str:
+    from gridpulse.plans.activity import SUMMARY_CTE
+    from gridpulse.plans.anomaly import SCORES_CTE
+
+    return SCORES_CTE + STANDIN_CTE[len(SUMMARY_CTE):] + r""",
+rwa AS (
+  SELECT s.grid_id, s."timestamp", s.risk_score, s.risk_level, a.anomaly_score, a.direction
+  FROM standin s LEFT JOIN scores a ON s.grid_id = a.grid_id AND s."timestamp" = a."timestamp")"""
+
+
+RISK_WITH_ANOMALY_SQL = "WITH " + _risk_with_anomaly_cte() + "\nSELECT * FROM rwa"
+
+ATTENTION_REPORT_SQL = "WITH " + _risk_with_anomaly_cte() + r"""
+SELECT grid_id, "timestamp", risk_score, risk_level, anomaly_score,
+       risk_score * 0.6 + coalesce(anomaly_score, 0.0) * 0.4 AS attention_score
+FROM rwa WHERE risk_level IN ('HIGH', 'ATTENTION')
+ORDER BY attention_score DESC, grid_id, "timestamp" LIMIT 20"""

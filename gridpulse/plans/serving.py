@@ -13,6 +13,7 @@ from gridpulse.plans.activity import SUMMARY_CTE
 from gridpulse.plans.alerting import ALERT_INPUT_CTE, rule_alerts
 from gridpulse.plans.features import FEATURES_CTE
 from gridpulse.plans.geo import LOOKUP_CTE
+from gridpulse.plans.warehouse import DIM_GRID_CTE
 
 HOTSPOTS_CTE = r""",
 now_at AS (SELECT max("timestamp") AS as_of FROM summary),
@@ -141,3 +142,19 @@ def grid_evidence(spark: SparkSession, tables_dir: str, as_of=None, with_risk: b
     verdicts = ingestion.file_verdicts(spark, tables_dir)
     healthy = verdicts.where(F.col("status") == "VALID").limit(1).count() > 0
     return serving.grid_evidence(summary, feats, scores, history, rule_alerts(spark, tables_dir), risk, healthy, as_of)
+
+
+GRID_LOCATION_SQL = "WITH " + DIM_GRID_CTE + r"""
+SELECT grid_id, centroid_latitude, centroid_longitude, geometry_reference FROM dim_grid
+WHERE grid_id = (SELECT min(grid_id) FROM dim_grid)"""
+
+GRID_FEATURES_LOOKUP_SQL = "WITH " + FEATURES_CTE + r""",
+pick AS (SELECT min(grid_id) AS g, max("timestamp") AS now_ts FROM summary),
+latest AS (SELECT f.* FROM feats f, pick WHERE f.grid_id = pick.g ORDER BY f.feature_timestamp DESC LIMIT 1)
+SELECT l.grid_id, l.feature_timestamp, l.avg_activity, l.activity_growth, l.active_hours, l.peak_ratio, l.variability,
+       l.internet_share,
+       CASE WHEN isfinite(l.avg_activity) AND isfinite(l.activity_growth) AND isfinite(CAST(l.active_hours AS DOUBLE))
+                 AND isfinite(l.peak_ratio) AND isfinite(l.variability) AND isfinite(l.internet_share)
+            THEN 'ok' ELSE 'degraded' END AS data_quality_status,
+       round(date_diff('second', l.feature_timestamp, pick.now_ts) / 3600.0, 2) AS feature_freshness_hours
+FROM latest l, pick"""
