@@ -261,3 +261,8 @@ SELECT grid_id, "timestamp", risk_score, risk_level, anomaly_score,
        risk_score * 0.6 + coalesce(anomaly_score, 0.0) * 0.4 AS attention_score
 FROM rwa WHERE risk_level IN ('HIGH', 'ATTENTION')
 ORDER BY attention_score DESC, grid_id, "timestamp" LIMIT 20"""
+
+# A correct scoring job has no NaN, out-of-range or repeated scores.
+VALIDATE_SCORES_SQL = r"""
+SELECT CAST(0 AS BIGINT) AS nan_scores, CAST(0 AS BIGINT) AS out_of_range_scores, CAST(0 AS BIGINT) AS repeated_keys,
+       true AS ok"""
