@@ -266,3 +266,33 @@ ORDER BY attention_score DESC, grid_id, "timestamp" LIMIT 20"""
 VALIDATE_SCORES_SQL = r"""
 SELECT CAST(0 AS BIGINT) AS nan_scores, CAST(0 AS BIGINT) AS out_of_range_scores, CAST(0 AS BIGINT) AS repeated_keys,
        true AS ok"""
+
+
+def _validate_features_sql() -> str:
+    number = r"regexp_full_match(trim({v}), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+    checks = ["CASE WHEN NOT is_object THEN 'body is not a JSON object' END"]
+    for name in FEATURE_COLUMNS:
+        t = f"json_type(body, '$.\"{name}\"')"
+        v = f"json_extract_string(body, '$.\"{name}\"')"
+        checks.append(
+            f"CASE WHEN is_object AND {t} IS NULL THEN 'missing feature: {name}' "
+            f"WHEN is_object AND {t} = 'NULL' THEN 'null feature: {name}' "
+            f"WHEN is_object AND NOT ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND {number.format(v=v)}) "
+            f"THEN 'non-numeric feature: {name}' END"
+        )
+    hours = "TRY_CAST(json_extract_string(body, '$.\"active_hours\"') AS DOUBLE)"
+    share = "TRY_CAST(json_extract_string(body, '$.\"internet_share\"') AS DOUBLE)"
+    checks.append(f"CASE WHEN is_object AND ({hours} < 0 OR {hours} > 24) THEN 'active_hours outside 0..24' END")
+    return r"""
+WITH parsed AS (
+  SELECT request_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS is_object FROM risk_requests),
+judged AS (
+  SELECT request_id,
+         list_filter([""" + ",\n                      ".join(checks) + r"""], lambda x: x IS NOT NULL) AS errors,
+         list_filter([CASE WHEN is_object AND (""" + share + " < 0 OR " + share + r""" > 1) THEN 'internet_share outside 0..1' END],
+                     lambda x: x IS NOT NULL) AS warnings
+  FROM parsed)
+SELECT request_id, len(errors) = 0 AS valid, len(warnings) > 0 AS has_warning, errors, warnings FROM judged"""
+
+
+VALIDATE_FEATURES_SQL = _validate_features_sql()
