@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a dimension-like side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest row count a dimension-like side may have to be broadcast to every task. The widest such
+# side is the grid lookup (a polygon as JSON, a few hundred bytes per row), so this keeps a
+# broadcast within tens of megabytes; larger sides are joined with a shuffle instead.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -186,3 +186,13 @@ def test_as_of_features_from_one_cell_and_one_week_are_exact(spark):
         assert r == full[(r["grid_id"], last)]
     for r in features.activity_features(s.where(F.col("grid_id") == 2)).collect():
         assert r == full[(2, r["feature_timestamp"])]
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from gridpulse.functions.joins import broadcast_if_small
+
+    small, large = spark.range(10), spark.range(50)
+    joined_small = spark.range(1000).join(broadcast_if_small(small, max_rows=20), "id")
+    joined_large = spark.range(1000).join(broadcast_if_small(large, max_rows=20), "id")
+    assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint (strategy=broadcast)" not in joined_large._jdf.queryExecution().analyzed().toString()
