@@ -47,3 +47,18 @@ def add_hours(ts: Column, hours: int) -> Column:
 def midnight(ts: Column) -> Column:
     """The midnight that starts the day of a timestamp_ntz, still zone-less."""
     return F.to_date(ts).cast("timestamp_ntz")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less time literal from a ``datetime``, ``date`` or text, independent of the session zone.
+
+    ``F.lit`` turns a Python datetime into a zoned timestamp, which a later cast to timestamp_ntz
+    would shift by the session zone; going through text keeps the wall-clock value.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")

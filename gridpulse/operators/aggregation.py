@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.config import MEASURES
+from gridpulse.functions.time import ntz_literal
 from gridpulse.functions.joins import broadcast_if_small
 from gridpulse.operators.cleaning import with_totals
 
@@ -95,7 +96,7 @@ def as_of_column(summary: DataFrame, as_of: dt.datetime | str | None, ts_col: st
     The default is a scalar subquery, so it stays inside the plan and is evaluated once.
     """
     if as_of is not None:
-        return F.lit(as_of).cast("timestamp_ntz")
+        return ntz_literal(as_of)
     return summary.agg(F.max(ts_col)).scalar()
 
 
@@ -106,7 +107,7 @@ def network_summary(summary: DataFrame, as_of: dt.datetime | str | None = None)
     the default as_of (the newest timestamp) every row qualifies, so no filter and no separate
     pass for the newest timestamp are needed: it is taken in the same aggregate.
     """
-    rows = summary if as_of is None else summary.where(F.col("timestamp") <= F.lit(as_of).cast("timestamp_ntz"))
+    rows = summary if as_of is None else summary.where(F.col("timestamp") <= ntz_literal(as_of))
     sets = rows.groupingSets([["hour"], ["grid_id"]], "hour", "grid_id").agg(
         F.sum("total_activity").alias("s"), F.max("timestamp").alias("newest"), F.grouping_id().alias("gid")
     )
@@ -119,7 +120,7 @@ def network_summary(summary: DataFrame, as_of: dt.datetime | str | None = None)
         F.max_by(F.when(by_hour, F.col("hour")), F.when(by_hour, F.struct(F.col("s"), -F.col("hour")))).alias("peak_hour"),
         F.max_by(F.when(by_grid, F.col("grid_id")), F.when(by_grid, F.struct(F.col("s"), -F.col("grid_id")))).alias("top_grid"),
     )
-    as_of_col = F.col("newest") if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = F.col("newest") if as_of is None else ntz_literal(as_of)
     return final.select(
         as_of_col.alias("as_of"),
         F.coalesce(F.col("total_activity"), F.lit(0.0)).alias("total_activity"),

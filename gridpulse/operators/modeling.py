@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from gridpulse.config import DEFAULTS, FEATURE_COLUMNS, MODEL_VERSION
 from gridpulse.functions.stats import approx_quantile, exact_quantiles
-from gridpulse.functions.time import add_hours, midnight
+from gridpulse.functions.time import add_hours, midnight, ntz_literal
 
 EXPLANATION_NOTE = "Probability of high activity in the next hour from the six request features."
 
@@ -32,7 +32,7 @@ class SplitError(ValueError):
 def label_threshold(summary: DataFrame, quantile: float = DEFAULTS.label_quantile, cutoff: dt.date | str | None = None,
                     approximate: bool = False, relative_error: float = 0.001) -> float | None:
     """The high-activity threshold: a percentile of cell-hour totals (optionally before ``cutoff``)."""
-    rows = summary if cutoff is None else summary.where(F.col("timestamp") < F.lit(cutoff).cast("timestamp_ntz"))
+    rows = summary if cutoff is None else summary.where(F.col("timestamp") < ntz_literal(cutoff))
     if approximate:
         return approx_quantile(rows, "total_activity", quantile, relative_error)
     return exact_quantiles(rows, "total_activity", [quantile])[0]
@@ -64,7 +64,7 @@ def split_cut(training: DataFrame, split_date: dt.date | str | None = None,
               fraction: float = DEFAULTS.split_fraction) -> dt.datetime:
     """Midnight of min + fraction * (max - min) of label_timestamp, or of the given date."""
     if split_date is not None:
-        return training.sparkSession.range(1).select(midnight(F.lit(split_date).cast("timestamp_ntz"))).first()[0]
+        return training.sparkSession.range(1).select(midnight(ntz_literal(split_date))).first()[0]
     lo, hi = training.agg(F.min("label_timestamp"), F.max("label_timestamp")).first()
     if lo is None:
         raise SplitError("no training rows to split")
@@ -75,7 +75,7 @@ def chronological_split(training: DataFrame, split_date=None, fraction: float =
     """Adds ``split`` = train (label before the cut) or test; fails on an unusable split."""
     cut = split_cut(training, split_date, fraction)
     out = training.withColumn(
-        "split", F.when(F.col("label_timestamp") < F.lit(cut).cast("timestamp_ntz"), "train").otherwise("test")
+        "split", F.when(F.col("label_timestamp") < ntz_literal(cut), "train").otherwise("test")
     )
     stats = out.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("high_activity").alias("classes"))
     by_split = {r["split"]: r for r in stats.collect()}

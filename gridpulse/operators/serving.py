@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.config import DEFAULTS, FEATURE_COLUMNS
-from gridpulse.functions.time import add_hours, hours_between_seconds
+from gridpulse.functions.time import add_hours, hours_between_seconds, ntz_literal
 from gridpulse.operators.aggregation import as_of_column
 
 HOTSPOT_REASON = "Grid ranked among highest activity levels for reporting interval."
@@ -146,7 +146,7 @@ def grid_features_lookup(features: DataFrame, grid_id: int, now: dt.datetime | s
         raise UnknownGridError(f"grid {grid_id} has no feature row")
     if any(rows[0][c] is None for c in FEATURE_COLUMNS):
         raise ValueError(f"grid {grid_id} has a missing feature in its latest row")
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz_literal(now)
     return latest.select(
         "grid_id",
         "feature_timestamp",
@@ -170,7 +170,7 @@ def status_freshness(status: DataFrame | None, now: dt.datetime | str) -> DataFr
     ``status`` holds records with ``generated_at``, ``healthy``, ``as_of`` and ``reasons``; when
     it is None or empty the result says that no status exists.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz_literal(now)
     if status is None or status.limit(1).count() == 0:
         spark = status.sparkSession if status is not None else SparkSession.getActiveSession()
         return spark.createDataFrame(

@@ -125,5 +125,9 @@ def status_freshness(spark: SparkSession, tables_dir: str, root: str | None = No
     root = root or new_run_dir(spark, "nightly")
     nightly_run_status(spark, tables_dir, root)
     if now is None:
-        now = read_table(spark, tables_dir, "landing_files").agg(F.max("modified_at").cast("timestamp_ntz")).first()[0]
+        # the newest arrival instant as a zone-less UTC time, independent of the session zone
+        newest = read_table(spark, tables_dir, "landing_files").agg(F.max("modified_at").alias("m"))
+        now = newest.select(
+            F.expr("timestampadd(MICROSECOND, unix_micros(m), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+        ).first()[0]
     return serving.status_freshness(read_status_records(spark, root), now)
