@@ -74,3 +74,22 @@ def test_batch_job_profiles_match_the_queries(spark):
     assert summary.count() == inputs.summary(spark, d).count()
     assert spark.read.parquet(f"{out}/null_profile").collect() == quality_plans.null_profile(spark, d).collect()
     assert spark.read.parquet(f"{out}/cleaning_summary").collect() == quality_plans.cleaning_summary(spark, d).collect()
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    from gridpulse.plans import activity, serving
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    original = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Europe/Rome"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append((
+                activity.network_summary(spark, d, as_of="2026-03-08 02:00:00").collect(),
+                activity.peak_hour(spark, d).collect(),
+                serving.grid_features_lookup(spark, d, now="2026-03-16 06:30:00").collect(),
+            ))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1] == results[2]
