@@ -260,13 +260,16 @@ SELECT file_name, CASE WHEN status = 'VALID' THEN 'DUPLICATE' ELSE status END AS
             ELSE reason END AS reason
 FROM verdicts"""
 
-INGEST_ROUTE_SQL = "WITH " + GATES_CTE + r""",
+ROUTED_CTE = r""",
 valid_lines AS (
   SELECT v.file_name, string_split(l.line, ',') AS p
-  FROM landing_lines l JOIN verdicts v ON l.file_path = v.file_path AND v.status = 'VALID' WHERE l.line_no > 1)
-SELECT p[1] AS datetime, TRY_CAST(nullif(trim(p[2]), '') AS BIGINT) AS CellID,
-       TRY_CAST(nullif(trim(p[3]), '') AS INTEGER) AS countrycode,
-       TRY_CAST(nullif(trim(p[4]), '') AS DOUBLE) AS smsin, TRY_CAST(nullif(trim(p[5]), '') AS DOUBLE) AS smsout,
-       TRY_CAST(nullif(trim(p[6]), '') AS DOUBLE) AS callin, TRY_CAST(nullif(trim(p[7]), '') AS DOUBLE) AS callout,
-       TRY_CAST(nullif(trim(p[8]), '') AS DOUBLE) AS internet, 'raw/' || file_name AS source_file
-FROM valid_lines"""
+  FROM landing_lines l JOIN verdicts v ON l.file_path = v.file_path AND v.status = 'VALID' WHERE l.line_no > 1),
+routed AS (
+  SELECT p[1] AS datetime, TRY_CAST(nullif(trim(p[2]), '') AS BIGINT) AS CellID,
+         TRY_CAST(nullif(trim(p[3]), '') AS INTEGER) AS countrycode,
+         TRY_CAST(nullif(trim(p[4]), '') AS DOUBLE) AS smsin, TRY_CAST(nullif(trim(p[5]), '') AS DOUBLE) AS smsout,
+         TRY_CAST(nullif(trim(p[6]), '') AS DOUBLE) AS callin, TRY_CAST(nullif(trim(p[7]), '') AS DOUBLE) AS callout,
+         TRY_CAST(nullif(trim(p[8]), '') AS DOUBLE) AS internet, 'raw/' || file_name AS source_file
+  FROM valid_lines)"""
+
+INGEST_ROUTE_SQL = "WITH " + GATES_CTE + ROUTED_CTE + "\nSELECT * FROM routed"

@@ -14,7 +14,8 @@ from gridpulse.operators import ingest, serving
 from gridpulse.operators import warehouse as wh
 from gridpulse.plans import inputs
 from gridpulse.plans.batch import process_activity
-from gridpulse.plans.ingestion import Zones, run_ingestion
+from gridpulse.plans.activity import SUMMARY_CTE
+from gridpulse.plans.ingestion import GATES_CTE, ROUTED_CTE, Zones, run_ingestion
 from gridpulse.plans.warehouse import publish_star
 from gridpulse.session import new_run_dir
 from gridpulse.sources.activity import RAW_WITH_SOURCE
@@ -36,6 +37,22 @@ STATUS_SCHEMA = T.StructType(
 )
 STAGES = ["ingest", "validate", "spark", "warehouse"]
 
+# DuckDB statement of the health record of one run over the delivered tables, read at the newest
+# landing arrival: the published hours are those of the earlier raw rows plus the rows accepted now.
+STATUS_FRESHNESS_SQL = (
+    "WITH " + GATES_CTE + ROUTED_CTE + r""",
+all_raw AS (
+  SELECT datetime, CellID, countrycode, smsin, smsout, callin, callout, internet, source_file FROM activity_raw
+  UNION ALL SELECT * FROM routed),"""
+    + SUMMARY_CTE.replace("FROM activity_raw)", "FROM all_raw)", 1)
+    + r""",
+now_at AS (SELECT CAST(max(modified_at) AS TIMESTAMP) AS now_ts FROM landing_files)
+SELECT true AS healthy, max(s."timestamp") AS as_of,
+       round(date_diff('second', max(s."timestamp"), any_value(n.now_ts)) / 3600.0, 2) AS freshness_hours,
+       CAST([] AS VARCHAR[]) AS reasons
+FROM summary s, now_at n"""
+)
+
 
 def run_nightly(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_log: DataFrame, raw: DataFrame,
                 grid_features: DataFrame, root: str, run_id: str, fail_stage: str | None = None) -> DataFrame:
