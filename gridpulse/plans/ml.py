@@ -171,6 +171,9 @@ class ScoreValidationError(RuntimeError):
 def ml_training_run(spark: SparkSession, tables_dir: str, model_type: str = "logistic", output_dir: str | None = None) -> DataFrame:
     """Features written, model fitted on the earlier period, evaluated on the later one and saved.
 
+    Side outputs under ``output_dir``: features, label base rate, split ranges, the model with its
+    metadata, model importance and the test metrics.
+
     The feature table is written once and re-read, which also cuts the window lineage before the
     iterative fit.
     """
@@ -181,6 +184,8 @@ def ml_training_run(spark: SparkSession, tables_dir: str, model_type: str = "log
     labels = modeling.activity_labels(summary, modeling.label_threshold(summary))
     split = modeling.chronological_split(modeling.training_set(feats.select("grid_id", "feature_timestamp", *FEATURE_COLUMNS), labels))
     train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    write_parquet(modeling.base_rate(labels), f"{out}/label_base_rate")
+    write_parquet(modeling.split_ranges(split), f"{out}/split_ranges")
     model = modeling.fit_classifier(train, model_type)
     modeling.save_model(model, f"{out}/model")
     write_parquet(modeling.model_importance(model), f"{out}/model_importance")

@@ -196,3 +196,22 @@ def test_broadcast_only_below_the_bound(spark):
     joined_large = spark.range(1000).join(broadcast_if_small(large, max_rows=20), "id")
     assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint (strategy=broadcast)" not in joined_large._jdf.queryExecution().analyzed().toString()
+
+
+def test_training_job_writes_its_side_outputs(spark):
+    import os
+    import tempfile
+
+    from gridpulse.plans import ml
+
+    out = tempfile.mkdtemp(prefix="train-")
+    row = ml.ml_training_run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), output_dir=out).first()
+    assert row["tp"] + row["tn"] + row["fp"] + row["fn"] == row["n_test"]
+    ranges = {r["split"]: r for r in spark.read.parquet(f"{out}/split_ranges").collect()}
+    assert ranges["train"]["last"] < ranges["test"]["first"]
+    rate = spark.read.parquet(f"{out}/label_base_rate").first()["base_rate"]
+    assert 0.2 < rate < 0.3
+    recall_pos = row["tp"] / (row["tp"] + row["fn"])
+    recall_neg = row["tn"] / (row["tn"] + row["fp"])
+    assert (recall_pos + recall_neg) / 2 >= 0.6
+    assert spark.read.parquet(f"{out}/model_importance").count() == 6
