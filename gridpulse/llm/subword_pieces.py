@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -28,7 +29,7 @@ from gridpulse.sources.tables import read_table
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Entries that a worker keeps of encoded words and of neighbouring pieces; characters handled at a time.
-CACHE_LIMIT = 600_000
+CACHE_LIMIT = 500_000
 CHUNK_CHARS = 1_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
@@ -58,6 +59,8 @@ class PieceModel:
         self.pieces = {i: p for p, i in self.ids.items()}
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
             raise ValueError("pieces that reach into the next word are not supported")
+        ends = {c for p in self.ids for a, c in zip(p, p[1:]) if a.isalpha() and c in ",."}
+        self.cut = "".join({",", "."} - ends)  # no piece reaches from a letter to these
         self.unknown, self.start = n, n + 1  # a character without a piece; the beginning of a word
         self.longest = max(map(len, self.ids))
         keys = np.array([_hash_one(p) for p in self.ids], np.uint64)
@@ -157,14 +160,18 @@ class PieceModel:
         """Encode the words that the cache lacks, group by group."""
         if len(self.words) + len(words) > CACHE_LIMIT:
             self.words.clear()
+        new = {w for w in words if w not in self.words}
+        ended = {w for w in new if w[-1] in self.cut and w[-2:-1].isalpha()}
+        plain = (new - ended) | {w[:-1] for w in ended} | {w[-1] for w in ended}
         by_length: dict[int, list[str]] = {}
-        for w in words:
+        for w in plain:
             if w not in self.words:
                 by_length.setdefault(len(w), []).append(w)
         for length, group in by_length.items():
             rest = iter(group)
             while some := list(islice(rest, max(1, 100_000 // length))):
                 self.words.update(zip(some, self.encode_equal(some, length)))
+        self.words.update((w, self.words[w[:-1]] + self.words[w[-1]]) for w in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, each as the bytes of 32-bit integers."""
@@ -177,6 +184,12 @@ class PieceModel:
         return text.replace(SPACE, " ").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def worker_model(model_proto: bytes) -> PieceModel:
+    """The model with its encoded words, which a worker keeps from task to task."""
+    return PieceModel(model_proto)
+
+
 def _extend(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
     mixed = (hashes + chars + np.uint64(1)) * _MULTIPLIER
     return mixed ^ (mixed >> np.uint64(29))
@@ -215,7 +228,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     shared = _shared_model(docs.sparkSession, model_file)
 
     def encode(batches):
-        model = PieceModel(shared.value)
+        model = worker_model(shared.value)
         for batch in batches:
             at = 0
             for texts in _chunks(batch.column("text")):
@@ -243,7 +256,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     columns = ["doc_id", "n_pieces", "ids"]
 
     def decode(batches):
-        model = PieceModel(shared.value)
+        model = worker_model(shared.value)
         for batch in batches:
             lists = batch.column("ids")
             values, borders = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()

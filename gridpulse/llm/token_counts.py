@@ -49,14 +49,14 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
         def length(text):
             return len(tokenizer.encode(text, add_special_tokens=False))
 
-        lengths = tok.PieceCache(length, frequent)
+        rare = tok.worker_lengths(content)
 
         def n_tokens(text):
             if not text:
                 return 0
             if not by_words or any(s in text for s in special):
                 return length(text)
-            return sum(map(lengths.__getitem__, tok.spaced_words(text)))
+            return sum(frequent.get(p) or rare[p] for p in tok.spaced_words(text))
 
         for batch in batches:
             texts = batch.column("text")

@@ -49,7 +49,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
         def as_bytes(text):
             return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
-        pieces = tok.PieceCache(as_bytes)
+        pieces = tok.worker_ids(shared.value)
 
         def ids(text):
             if not text:

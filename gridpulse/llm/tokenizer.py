@@ -11,7 +11,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Unicode White_Space, which is what the tokenizer files mean by \s (Python's \s has four more).
@@ -21,7 +23,7 @@ _SPACED_WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE
 _ONLY_PYTHON_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 # Entries that a worker keeps before it starts its cache anew; a few hundred bytes each.
-CACHE_LIMIT = 600_000
+CACHE_LIMIT = 500_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -83,17 +85,38 @@ class PieceCache(dict):
     ``word`` and ``,`` and only ``word`` goes to the encoder.
     """
 
-    def __init__(self, encode, start=(), limit: int = CACHE_LIMIT):
-        super().__init__(start)
-        self._encode, self._start, self._limit = encode, start, limit
+    def __init__(self, encode, limit: int = CACHE_LIMIT):
+        super().__init__()
+        self._encode, self._limit = encode, limit
 
     def __missing__(self, piece: str):
         if len(self) >= self._limit:
             self.clear()
-            self.update(self._start)
         if piece[-1] in ",." and piece[-2:-1].isalpha():
             value = self[piece[:-1]] + self[piece[-1]]
         else:
             value = self._encode(piece)
         self[piece] = value
         return value
+
+
+@lru_cache(maxsize=1)
+def worker_ids(content: str) -> PieceCache:
+    """Ids of words, as the bytes of 32-bit integers; a worker keeps them from task to task."""
+    tokenizer = load(content)
+    lowers = tokenizer.encode("Ab").ids == tokenizer.encode("ab").ids
+
+    def encode(piece: str) -> bytes:
+        if lowers and piece.isascii() and not piece.islower() and piece != piece.lower():
+            return cache[piece.lower()]
+        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.int32).tobytes()
+
+    cache = PieceCache(encode)
+    return cache
+
+
+@lru_cache(maxsize=1)
+def worker_lengths(content: str) -> PieceCache:
+    """Token counts of pre-tokens; a worker keeps them from task to task."""
+    tokenizer = load(content)
+    return PieceCache(lambda piece: len(tokenizer.encode(piece, add_special_tokens=False)))
