@@ -138,8 +138,10 @@ def parse_costs(texts: list[str], table: np.ndarray, automata: list[tuple[np.nda
     return np.array(costs).T
 
 
-def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """``doc_id, text_hash, lang_pred, score, cost`` for every row of ``docs`` (``doc_id, text``), by whole text.
+def identify(docs: DataFrame, samples: dict[str, str], carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``row, lang_pred, score, cost`` for every row of ``docs``, by its whole ``text``.
+
+    ``row`` is a struct of the columns named in ``carried``, which have no part in the prediction.
 
     ``score`` is how much cheaper the best language is than the next, 0 to 1; ``cost`` is the bits per letter. A
     null text, or one without a letter, is ``und`` with score 0, and so is every text if there are no samples.
@@ -174,18 +176,18 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
                 names, scores, costs = predict(texts[at:end])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(batch.column(c).slice(at, end - at) for c in ("doc_id", "text_hash")),
+                        batch.column("row").slice(at, end - at),
                         pa.array(names, pa.string()),
                         pa.array(scores),
                         pa.array(costs, from_pandas=True),
                     ],
-                    ["doc_id", "text_hash", "lang_pred", "score", "cost"],
+                    ["row", "lang_pred", "score", "cost"],
                 )
                 at = end
 
-    return docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string")
-    ).mapInArrow(run, "doc_id long, text_hash long, lang_pred string, score double, cost double")
+    rows = docs.select(F.struct(*carried).alias("row"), F.col("text").cast("string").alias("text"))
+    row = rows.schema["row"].dataType.simpleString()
+    return rows.mapInArrow(run, f"row {row}, lang_pred string, score double, cost double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -198,5 +200,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     samples = labelled_sample(docs, ~held_out(F.col("doc_id")))
     return identify(docs, samples).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "cost"
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score", "cost"
     )

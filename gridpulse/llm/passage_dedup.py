@@ -206,9 +206,11 @@ def _covered(data: bytes, runs: list[dict]) -> tuple[bytes, int, int]:
     return rest, len(data) - len(rest), spans
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept`` (bytes) for every row of ``docs`` (``doc_id, text``).
 
+    Columns named in ``carried`` come along in a struct, ``row``.
+
     A byte goes if a string of ``LENGTH`` bytes around it also starts earlier: in a document with a smaller id, or
     before it in the same one. Strings are judged on the whole texts, not on what is left. A null text is
     empty. A null id sorts before all others; rows that share an id count as one place, so
@@ -217,8 +219,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        F.struct(F.lit(0).alias("none"), *carried).alias("row"),
     )
-    anchors = texts.mapInArrow(lambda b: _merged(_list_anchors(b)), "anchor long, id long, first long")
+    anchors = texts.select("id", "text").mapInArrow(lambda b: _merged(_list_anchors(b)), "anchor long, id long, first long")
     same = Window.partitionBy("anchor").orderBy("id", "first")
     repeated = anchors.select(
         "id", "first", (F.lag("first").over(same).isNotNull() | F.lead("first").over(same).isNotNull()).alias("repeated")
@@ -246,14 +249,35 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             n, removed, spans, rest = zip(*rows) if rows else ((), (), (), ())
             numbers = [pa.array(x, pa.int64()) for x in (n, removed, spans)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *numbers, pa.array(rest, pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"]
+                [batch.column("id"), *numbers, pa.array(rest, pa.binary()), batch.column("row")],
+                ["id", "n_bytes", "n_removed", "n_spans", "kept", "row"],
             )
 
+    row = texts.schema["row"].dataType.simpleString()
     return texts.join(runs, "id", "left").mapInArrow(
-        cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        cut, f"id long, n_bytes long, n_removed long, n_spans long, kept binary, row {row}"
     )
 
 
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with what repeats cut from ``text``; documents of which no letter or digit is left go.
+
+    A character that is cut in part goes whole. Rows in which nothing repeats stay as they are, also
+    those without text.
+    """
+    cut = without_repeats(docs, tuple(docs.columns))
+    columns = [
+        F.when(F.col("n_removed") > 0, _text("kept")).otherwise(F.col("row.text")).alias(c) if c == "text" else F.col(f"row.{c}").alias(c)
+        for c in docs.columns
+    ]
+    return cut.select(*columns, "n_removed").where((F.col("n_removed") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]")).drop("n_removed")
+
+
+def _text(column: str):
+    """Bytes as text without the rests of cut characters, which ``make_valid_utf8`` marks."""
+    return F.replace(F.make_valid_utf8(F.col(column).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a checksum of the rest."""
     return without_repeats(read_table(spark, tables_dir, "documents")).select(
