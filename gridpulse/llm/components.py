@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +48,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, now = now, _state(edges)
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
+def spread_smallest(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Inside one task: the smallest number that links between rows ``x`` and ``y`` lead to."""
+    while True:
+        before = root.copy()
+        least = np.minimum(root[x], root[y])
+        for ends in (root[x], root[y], x, y):
+            np.minimum.at(root, ends, least)
+        root = root[root]
+        if np.array_equal(root, before):
+            return root

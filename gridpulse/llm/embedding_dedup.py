@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.components import connected_components
+from gridpulse.llm.components import connected_components, spread_smallest
 from gridpulse.session import checkpointed
 from gridpulse.sources.tables import read_table
 
@@ -68,14 +68,7 @@ def _tile(table: pa.Table, threshold: float) -> pa.Table:
         for x, y in linked_pairs(vectors[first], vectors[second], threshold, same):
             x, y = first[x], second[y]
             n_links += np.bincount(x, copies[y], len(ids)).astype(np.int64) + np.bincount(y, copies[x], len(ids)).astype(np.int64)
-            while True:  # the smallest number spreads over the links
-                least = np.minimum(root[x], root[y])
-                before = root.copy()
-                for ends in (root[x], root[y], x, y):
-                    np.minimum.at(root, ends, least)
-                root = root[root]
-                if np.array_equal(root, before):
-                    break
+            root = spread_smallest(root, x, y)
     linked = n_links > 0
     return pa.table({"vec_id": ids[linked], "n_links": n_links[linked], "root": ids[root[linked]]})
 

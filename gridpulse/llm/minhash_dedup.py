@@ -2,10 +2,10 @@
 
 Each permutation of the shingle hashes gives two signature values, its smallest and its largest hash,
 so half the permutations do. Documents that agree in all values of some band are candidates, and each
-candidate link is confirmed on the full shingle sets. Equal sets are one node from the start. In a
-band, documents are first compared with its smallest id only; later just those are compared
-with each other that are not yet connected. So a group of thousands of copies costs thousands of comparisons, not
-millions.
+candidate link is confirmed on the full shingle sets. Equal sets are one node from the start. The
+documents of a band are first compared with one of them, turn by turn with another; in the end just
+those are compared with each other that are still not connected. So a group of thousands of copies
+costs thousands of comparisons, not millions.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.components import connected_components
+from gridpulse.llm.components import connected_components, spread_smallest
 from gridpulse.session import checkpointed
 from gridpulse.sources.tables import read_table
 
@@ -26,6 +26,11 @@ from gridpulse.sources.tables import read_table
 PERMUTATIONS = 96
 BAND_VALUES = 6
 
+# Up to FEW members of a band are compared pair by pair, more in tiles of two blocks.
+FEW = 12
+BLOCK = 512
+_COLUMNS = 4096
+
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _MIX2 = np.uint64(0x94D049BB133111EB)
 
@@ -137,6 +142,87 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _connect(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` after comparing all ``members`` (``band, node, n``) that share a band.
+
+    In each turn every band names one member, and those not yet connected with it are compared with it. Large groups
+    grow together in a few turns, each in proportion to the members. When few pairs are left
+    between the components of the bands, or turns no longer help, all of those are compared.
+    """
+    alike = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+    pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
+    placed = members.withColumn("component", F.col("node"))
+    links, groups = None, None
+    size, left, turn = members.count(), None, 0
+    while True:
+        parts = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("k"))
+        before = left
+        left = parts.groupBy("band").agg((F.pow(F.sum("k"), 2) - F.sum(F.pow("k", F.lit(2)))).alias("p")).agg(F.sum("p")).first()[0]
+        if turn and (left <= size or left > 0.9 * before):
+            break
+        named = placed.groupBy("band").agg(
+            F.min_by(F.struct("node", "n", "component"), F.xxhash64(F.lit(turn), "band", "node")).alias("named")
+        )
+        to_named = (
+            placed.join(named, "band")
+            .where("component != named.component")
+            .select("node", "n", F.col("named.node").alias("other"), F.col("named.n").alias("other_n"))
+            .where(alike)
+        )
+        new = checkpointed(confirmed(to_named.select(pair).distinct(), sets, percent))
+        links = new if links is None else links.unionByName(new)
+        groups = checkpointed(connected_components(links)).withColumnRenamed("id", "node")
+        placed = checkpointed(
+            members.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("component"))
+        )
+        turn += 1
+    split = (
+        placed.groupBy("band")
+        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+        .where("x < y")
+        .select("band", "size")
+    )
+    rest = checkpointed(placed.join(split, "band"))
+    few = rest.where(f"size <= {FEW}")
+    others = few.select("band", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("c"))
+    between = few.join(others, "band").where("component < c").where(alike).select(pair).distinct()
+    many = (
+        rest.where(f"size > {FEW}")
+        .withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .join(sets.withColumnRenamed("id", "node"), "node")
+        .select("band", "low", "high", "node", "shingles")
+        .groupBy("band", "low", "high")
+        .applyInArrow(lambda t: _tile(t, percent), "a long, b long")
+    )
+    return connected_components(links.unionByName(confirmed(between, sets, percent)).unionByName(many)).withColumnRenamed(
+        "id", "node"
+    )
+
+
+def _tile(table: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the documents of two blocks as all their confirmed links would."""
+    ids = table.column("node").to_numpy()
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")]
+    sizes = np.array(list(map(len, sets)))
+    _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.cumsum(count > 1) - 1  # shingles of one document only can't be shared
+    row, column = np.repeat(np.arange(len(ids)), sizes)[count[number] > 1], order[number[count[number] > 1]]
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    shared = np.zeros((len(ids), len(ids)), np.float32)
+    for at in range(0, int(order[-1]) + 1, _COLUMNS):
+        part = slice(*np.searchsorted(column, (at, at + _COLUMNS)))
+        holds = np.zeros((len(ids), _COLUMNS), np.float32)
+        holds[row[part], column[part] - at] = 1
+        shared += holds @ holds.T
+    x, y = np.nonzero(np.triu(100 * shared >= percent * (sizes[:, None] + sizes - shared), 1))
+    root = spread_smallest(np.arange(len(ids)), x, y)
+    return pa.table({"a": ids, "b": ids[root]})
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
@@ -152,29 +238,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         filled.groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
     )
     members = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("a")).where("size > 1")
-    buckets = checkpointed(members.join(shared, "band").select("band", "a", "node", "n"))
-    sets = stored_sets(docs, buckets.select(F.col("node").alias("id")).distinct(), shingle_words)
-
-    to_first = buckets.where("node > a").select("a", F.col("node").alias("b")).distinct()
-    links = checkpointed(confirmed(to_first, sets, percent))
-    groups = checkpointed(connected_components(links))
-
-    placed = buckets.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "band", "node", "n", "a", F.coalesce("component", "node").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_members = checkpointed(placed.join(split.select("band"), "band"))
-    left, right = open_members.alias("l"), open_members.alias("r")
-    between = (
-        left.join(right, F.col("l.band") == F.col("r.band"))
-        .where("l.component < r.component and l.node != l.a and r.node != r.a")
-        .where(f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)")
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-        .distinct()
-    )
-    more = confirmed(between, sets, percent)
-    joined = connected_components(links.unionByName(more)).select(F.col("id").alias("node"), "component")
+    shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = checkpointed(members.join(shared, "band").select("band", "node", "n"))
+    sets = stored_sets(docs, members.select(F.col("node").alias("id")).distinct(), shingle_words)
+    joined = _connect(members, sets, percent)
     found = nodes.join(joined, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))
     return (
         signed.drop("bands")
