@@ -93,25 +93,25 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     null text is empty. Rows with a null id sort as the smallest; repeated rows get equal results.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    read = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumns(
-        {"text_hash": F.xxhash64("text"), "n_chars": F.char_length("text").cast("long")}
+    read = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    order = checkpointed(
+        neighbours(read.select("doc_id", "text_hash", F.char_length("text").cast("long").alias("n_chars")))
     )
-    order = checkpointed(neighbours(read.select("doc_id", "text_hash", "n_chars")))
-    placed = (
-        read.withColumn("hashes", sketch(F.col("text")))
-        .alias("d")
+    # both joins below use the same columns and keys of this, so the texts are shuffled once
+    hashed = read.withColumn("hashes", sketch(F.col("text")))
+    wanted = F.expr("left(text, cast(floor(asker_chars / 3) as int))")
+    following = (
+        hashed.alias("d")
         .join(order.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("d.text_hash") == F.col("o.text_hash")))
         .select("d.*", "asker_id", "asker_hash", "asker_chars")
-    )
-    wanted = F.expr("left(text, cast(floor(asker_chars / 3) as int))")
-    following = placed.groupBy("asker_id", "asker_hash").agg(
-        F.first(F.struct(wanted.alias("text"), "hashes", "text_hash")).alias("next")
+        .groupBy("asker_id", "asker_hash")
+        .agg(F.first(F.struct(wanted.alias("text"), "hashes", "text_hash")).alias("next"))
     )
     kept = F.expr("left(text, cast(n_chars - floor(n_chars / 3) as int))")
     edited = F.concat(kept, F.col("next.text"))
     return (
-        placed.drop("asker_id", "asker_hash", "asker_chars")
-        .join(following, F.col("doc_id").eqNullSafe(F.col("asker_id")) & (F.col("text_hash") == F.col("asker_hash")))
+        hashed.join(following, F.col("doc_id").eqNullSafe(F.col("asker_id")) & (F.col("text_hash") == F.col("asker_hash")))
+        .withColumn("n_chars", F.char_length("text").cast("long"))
         .withColumn("edited", edited)
         .withColumn("edited_hashes", sketch(F.col("edited")))
         .select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridpulse.session import checkpointed
 from gridpulse.sources.tables import read_table
 
 # Phrases that name a license; each must stand word for word.
@@ -82,7 +83,7 @@ def license_places(docs: DataFrame, phrases=None, notices=None) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
         F.posexplode(F.transform(F.array(text_words(F.col("text"))), lambda w: runs(w))[0]).alias("position", "run"),
     )
-    votes = (
+    votes = checkpointed(
         hashed.join(F.broadcast(templates), "run")  # one row per run of a template
         .groupBy("doc_id", "text_hash", "template", "label", "exact", "runs", (F.col("position") - F.col("at")).alias("diagonal"))
         .agg(F.collect_set("at").alias("ats"))
