@@ -157,7 +157,7 @@ def _connect(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     while True:
         parts = placed.groupBy("band", "component").agg(F.count("*").cast("double").alias("k"))
         before = left
-        left = parts.groupBy("band").agg((F.pow(F.sum("k"), 2) - F.sum(F.pow("k", F.lit(2)))).alias("p")).agg(F.sum("p")).first()[0]
+        left = parts.groupBy("band").agg((F.pow(F.sum("k"), 2) - F.sum(F.pow("k", F.lit(2)))).alias("p")).agg(F.sum("p")).first()[0] or 0
         if turn and (left <= size or left > 0.9 * before):
             break
         named = placed.groupBy("band").agg(
