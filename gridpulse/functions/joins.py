@@ -1,25 +1,10 @@
-"""Join helpers: broadcast only what is proven small, sequential keys without a global sort."""
+"""Sequential keys without a global sort."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a dimension-like side may have to be broadcast to every task. The widest such
-# side is the grid lookup (a polygon as JSON, a few hundred bytes per row), so this keeps a
-# broadcast within tens of megabytes; larger sides are joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffled join.
-
-    The size check is a bounded job (it stops counting after ``max_rows + 1`` rows).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def sequential_key(df: DataFrame, order_col: str, bucket: Column, key_name: str) -> DataFrame:
     """Number the rows of ``df`` 1..n in ``order_col`` order without a single-task global sort.
 

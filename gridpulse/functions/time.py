@@ -31,12 +31,14 @@ def is_valid_datetime(text: Column) -> Column:
 
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a timestamp_ntz, for numeric RANGE frames."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    # from the parts of the wall-clock time: differences of timestamps go through the session zone
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts))
 
 
 def hours_between_seconds(later: Column, earlier: Column) -> Column:
     """(later - earlier) in seconds / 3600: a fractional hour count (the HOUR unit truncates)."""
-    return F.timestamp_diff("SECOND", earlier, later) / F.lit(3600.0)
+    return (epoch_seconds(later) - epoch_seconds(earlier)) / F.lit(3600.0)
 
 
 def add_hours(ts: Column, hours: int) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridpulse.config import MEASURES
 from gridpulse.functions.time import ntz_literal
-from gridpulse.functions.joins import broadcast_if_small
 from gridpulse.operators.cleaning import with_totals
 
 SUMMARY_COLUMNS = ["timestamp", "grid_id", *MEASURES, "total_sms", "total_calls", "total_activity", "date", "hour"]
@@ -83,7 +82,7 @@ def internet_share(summary: DataFrame) -> DataFrame:
 def hourly_trend(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Total activity by hour of day from the warehouse fact and time dimension, hour ascending."""
     return (
-        fact.join(broadcast_if_small(dim_time.select("time_key", "hour")), "time_key")
+        fact.join(dim_time.select("time_key", "hour"), "time_key")
         .groupBy("hour")
         .agg(F.sum("total_activity").alias("total_activity"))
         .orderBy("hour")

@@ -3,9 +3,9 @@
 Cells are judged per day: the group of a row is (grid_id, date). Groups whose total reaches the
 activity floor (a percentile of all group totals) are kept; inside a kept group each row gets a
 leave-one-out median baseline and the value of the group's previous row, and three independent
-strict rules fire. Group totals, baselines and the previous value all come from windows over the
-same (grid_id, date) partitioning, so the whole rule evaluation is one shuffle. A group holds at
-most one day of a cell's hours, whatever the data volume.
+strict rules fire. The floor and the kept groups come from the same stored totals: a sum computed
+twice may differ in its last bit and lose the group that sits at the floor. A group holds at most one
+day of a cell's hours, whatever the data volume.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.config import DEFAULTS
 from gridpulse.functions.stats import approx_quantile, exact_quantiles, leave_one_out_median
+from gridpulse.session import checkpointed
 
 GROUP = ["grid_id", "date"]
 
@@ -30,31 +31,29 @@ REASONS = {
 
 
 def group_totals(summary: DataFrame) -> DataFrame:
-    return summary.groupBy(*GROUP).agg(F.sum("total_activity").alias("group_total"))
+    """Total activity of each cell-day, stored so that every use sees the same values."""
+    return checkpointed(summary.groupBy(*GROUP).agg(F.sum("total_activity").alias("group_total")))
 
 
-def floor_value(summary: DataFrame, quantile: float = DEFAULTS.floor_quantile, approximate: bool = False,
+def floor_value(totals: DataFrame, quantile: float = DEFAULTS.floor_quantile, approximate: bool = False,
                 relative_error: float = 0.001) -> float | None:
     """The activity floor: a percentile of the cell-day totals (exact unless ``approximate``)."""
-    totals = group_totals(summary)
     if approximate:
         return approx_quantile(totals, "group_total", quantile, relative_error)
     return exact_quantiles(totals, "group_total", [quantile])[0]
 
 
-def activity_floor(summary: DataFrame, floor: float | None) -> DataFrame:
+def activity_floor(totals: DataFrame, floor: float | None) -> DataFrame:
     """Cell-days whose total reaches the floor, with the floor itself."""
     return (
-        group_totals(summary)
-        .where(F.col("group_total") >= F.lit(floor))
+        totals.where(F.col("group_total") >= F.lit(floor))
         .select("grid_id", "date", "group_total", F.lit(floor).cast("double").alias("floor"))
     )
 
 
-def kept_rows(summary: DataFrame, floor: float | None) -> DataFrame:
-    """Summary rows of cell-days at or above the floor (group total from a window, no join)."""
-    total = F.sum("total_activity").over(Window.partitionBy(*GROUP))
-    return summary.withColumn("__group_total", total).where(F.col("__group_total") >= F.lit(floor)).drop("__group_total")
+def kept_rows(summary: DataFrame, totals: DataFrame, floor: float | None) -> DataFrame:
+    """Summary rows of cell-days whose total reaches the floor."""
+    return summary.join(totals.where(F.col("group_total") >= F.lit(floor)).select(*GROUP), GROUP, "left_semi")
 
 
 def with_alert_inputs(kept: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def features_from_cut_history(summary: DataFrame, targets: DataFrame, recent_hou
     goals = goals.repartition(n, "grid_id", "serve_day")
     history = history.repartition(n, "grid_id", "serve_day")
     t = F.col("feature_timestamp")
-    age = F.timestamp_diff("SECOND", F.col("h_ts"), t)
+    age = epoch_seconds(t) - epoch_seconds(F.col("h_ts"))
     pairs = goals.join(history, ["grid_id", "serve_day"]).where((F.col("h_ts") <= t) & (age <= base_from_hours * HOUR))
     in_recent = age <= recent_hours * HOUR
     in_base = age >= base_to_hours * HOUR
@@ -135,9 +135,10 @@ def features_from_cut_history(summary: DataFrame, targets: DataFrame, recent_hou
     return agg.select("grid_id", "feature_timestamp", *[v.alias(k) for k, v in features.items()])
 
 
-def _differs(a: Column, b: Column, tolerance: float) -> Column:
+def _differs(a: Column, b: Column, tolerance: float, scale: Column) -> Column:
+    """Whether two values are further apart than rounding; ``scale`` is the size of what they were computed from."""
     both_null = a.isNull() & b.isNull()
-    diff = F.abs(a - b) > F.greatest(F.abs(a), F.abs(b)) * tolerance
+    diff = F.abs(a - b) > F.greatest(F.abs(a), F.abs(b), scale) * tolerance
     return ~both_null & F.coalesce(diff, F.lit(True))
 
 
@@ -147,6 +148,12 @@ def leakage_check(summary: DataFrame, features: DataFrame, tolerance: float = 1e
     renamed = recomputed.select("grid_id", "feature_timestamp", *[F.col(n).alias(f"r_{n}") for n in FEATURE_COLUMNS])
     joined = features.join(renamed, ["grid_id", "feature_timestamp"], "left")
     any_diff = F.lit(False)
+    mean_square = F.coalesce(F.pow("avg_activity", F.lit(2)), F.lit(0.0))
     for n in FEATURE_COLUMNS:
-        any_diff = any_diff | _differs(F.col(n).cast("double"), F.col(f"r_{n}").cast("double"), tolerance)
+        a, b = F.col(n).cast("double"), F.col(f"r_{n}").cast("double")
+        if n == "variability":  # a deviation comes from a difference of squares
+            differs = _differs(a * a, b * b, tolerance, mean_square)
+        else:  # growth is a ratio less one, so near 0 its rounding is that of 1
+            differs = _differs(a, b, tolerance, F.lit(1.0 if n == "activity_growth" else 0.0))
+        any_diff = any_diff | differs
     return joined.agg(F.count(F.lit(1)).alias("rows_checked"), F.count_if(any_diff).alias("rows_differing"))

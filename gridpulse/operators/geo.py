@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.functions.geometry import outer_ring, ring_bbox_center, ring_vertex_mean
-from gridpulse.functions.joins import broadcast_if_small
 
 
 def usable_features(features: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def usable_features(features: DataFrame) -> DataFrame:
 
 def geo_enrich(summary: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join of the hourly summary to the lookup; unmatched rows keep null geometry."""
-    return summary.join(broadcast_if_small(lookup), "grid_id", "left").select(
+    return summary.join(lookup, "grid_id", "left").select(
         "timestamp",
         "grid_id",
         "total_sms",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.config import DAILY_FILE_PATTERN, RAW_COLUMNS, RAW_MEASURES
-from gridpulse.functions.joins import broadcast_if_small
 from gridpulse.functions.time import is_valid_datetime
 
 
@@ -61,7 +60,7 @@ def _is_number(text: Column) -> Column:
 
 def data_fields(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Data lines (after the header) of ``files``, split into the eight named fields."""
-    data = lines.where(F.col("line_no") > 1).join(broadcast_if_small(files.select("file_path", "file_name")), "file_path")
+    data = lines.where(F.col("line_no") > 1).join(files.select("file_path", "file_name"), "file_path")
     parts = _fields(F.col("line"))
     return data.select("file_path", "file_name", "line_no", *[F.get(parts, i).alias(c) for i, c in enumerate(RAW_COLUMNS)])
 

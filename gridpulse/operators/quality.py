@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.config import MEASURES, RAW_MEASURES
-from gridpulse.functions.time import is_valid_datetime
+from gridpulse.functions.time import epoch_seconds, is_valid_datetime
 from gridpulse.operators.cleaning import rejection_predicate
 
 
@@ -69,7 +69,7 @@ def timestamp_cadence_minutes(timestamps: DataFrame) -> DataFrame:
     comes from a window over the per-day first and last times, one row per date.
     """
     def minutes(later, earlier):
-        return F.timestamp_diff("MINUTE", earlier, later)
+        return F.floor((epoch_seconds(later) - epoch_seconds(earlier)) / 60)
 
     stamps = timestamps.select("timestamp").where(F.col("timestamp").isNotNull()).distinct().withColumn(
         "date", F.to_date("timestamp")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.functions.joins import broadcast_if_small
 
 
 def hotspot_ranking(daily_by_grid: DataFrame, k: int = 10) -> DataFrame:
@@ -42,13 +41,13 @@ def top_hotspots_geo(summary: DataFrame, lookup: DataFrame, k: int = 10) -> Data
     top = cell_totals(summary).orderBy(F.desc("total_activity"), "grid_id").limit(k)
     # the id side holds at most k rows; the polygon side is size-checked
     polygons = lookup.join(F.broadcast(top.select("grid_id")), "grid_id", "left_semi")
-    return top.join(broadcast_if_small(polygons), "grid_id", "left").select("grid_id", "total_activity", "feature_id", "geometry")
+    return top.join(polygons, "grid_id", "left").select("grid_id", "total_activity", "feature_id", "geometry")
 
 
 def top_grids(fact: DataFrame, dim_grid: DataFrame, k: int = 10) -> DataFrame:
     """Top k cells present in the cell dimension, with centroids; aggregate before the join."""
     totals = fact.groupBy("grid_id").agg(F.sum("total_activity").alias("total_activity"))
-    known = totals.join(broadcast_if_small(dim_grid.select("grid_id", "centroid_latitude", "centroid_longitude")), "grid_id")
+    known = totals.join(dim_grid.select("grid_id", "centroid_latitude", "centroid_longitude"), "grid_id")
     return known.orderBy(F.desc("total_activity"), "grid_id").limit(k).select(
         "grid_id", "total_activity", "centroid_latitude", "centroid_longitude"
     )

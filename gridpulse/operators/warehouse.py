@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.config import MEASURES, TOTALS
 from gridpulse.functions.geometry import outer_ring, ring_vertex_mean
-from gridpulse.functions.joins import broadcast_if_small, sequential_key
+from gridpulse.functions.joins import sequential_key
 
 # Width of a block of cell ids; cell keys are numbered per block in parallel.
 CELL_ID_BLOCK = 10_000
@@ -53,7 +53,7 @@ def dim_time(summary: DataFrame) -> DataFrame:
 
 def fact_network_activity(summary: DataFrame, dims_time: DataFrame) -> DataFrame:
     """Fact rows: the summary with ``timestamp`` swapped for ``time_key``."""
-    return summary.join(broadcast_if_small(dims_time.select("time_key", "timestamp")), "timestamp").select(
+    return summary.join(dims_time.select("time_key", "timestamp"), "timestamp").select(
         "time_key", "grid_id", *MEASURES, *TOTALS
     )
 
@@ -67,8 +67,8 @@ def fact_surrogate_keys(summary: DataFrame, dims_grid: DataFrame) -> DataFrame:
     keys_grid = sequential_key(
         dims_grid.select("grid_id"), "grid_id", F.floor(F.col("grid_id") / CELL_ID_BLOCK), "grid_key"
     )
-    joined = summary.join(broadcast_if_small(keys_time), "timestamp", "left").join(
-        broadcast_if_small(keys_grid), "grid_id", "left"
+    joined = summary.join(keys_time, "timestamp", "left").join(
+        keys_grid, "grid_id", "left"
     )
     return joined.select(
         "time_key",

@@ -53,18 +53,21 @@ SELECT (SELECT count(*) FROM alerts) AS alert_rows, (SELECT count(*) FROM kept)
 
 def _kept(spark: SparkSession, tables_dir: str, approximate: bool = False) -> DataFrame:
     summary = inputs.summary_materialized(spark, tables_dir)
-    return alerts.kept_rows(summary, alerts.floor_value(summary, approximate=approximate))
+    totals = alerts.group_totals(summary)
+    return alerts.kept_rows(summary, totals, alerts.floor_value(totals, approximate=approximate))
 
 
 def activity_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = inputs.summary_materialized(spark, tables_dir)
-    return alerts.activity_floor(summary, alerts.floor_value(summary))
+    totals = alerts.group_totals(summary)
+    return alerts.activity_floor(totals, alerts.floor_value(totals))
 
 
 def activity_floor_approx(spark: SparkSession, tables_dir: str, relative_error: float = 0.001) -> DataFrame:
     """As activity_floor with a sketch percentile whose rank error is at most relative_error * n."""
     summary = inputs.summary_materialized(spark, tables_dir)
-    return alerts.activity_floor(summary, alerts.floor_value(summary, approximate=True, relative_error=relative_error))
+    totals = alerts.group_totals(summary)
+    return alerts.activity_floor(totals, alerts.floor_value(totals, approximate=True, relative_error=relative_error))
 
 
 def alert_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:

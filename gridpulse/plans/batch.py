@@ -29,7 +29,7 @@ def process_activity(spark: SparkSession, raw: DataFrame, grid_features: DataFra
     """
     canonical = cleaning.canonicalize(raw)
     write_parquet(cleaning.rejected_rows(canonical), f"{output_dir}/rejected_rows")
-    write_partitioned(cleaning.clean_activity(canonical), f"{output_dir}/clean_activity", "date")
+    write_partitioned(cleaning.clean_activity(canonical), f"{output_dir}/clean_activity", "date", replace_all=True)
     clean = spark.read.parquet(f"{output_dir}/clean_activity")
     summary = aggregation.hourly_grid_summary(clean)
     write_parquet(summary.sortWithinPartitions("grid_id", "timestamp"), f"{output_dir}/hourly_grid_summary")

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from gridpulse.functions.joins import broadcast_if_small
 from gridpulse.operators import ingest
 from gridpulse.session import checkpointed, new_run_dir
 from gridpulse.sources.tables import read_table
@@ -53,11 +52,35 @@ class Zones:
         return f"{self.root}/audit_log"
 
 
+RAW_ZONE_SCHEMA = (
+    "datetime string, CellID bigint, countrycode int, smsin double, smsout double, callin double, callout double, "
+    "internet double, source_file string, run_id string, file_name string"
+)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no table, or one without a file
+            return None
+        raise
+
+
+def read_raw_zone(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Rows of accepted files; none when no file has been accepted yet."""
+    return spark.read.schema(RAW_ZONE_SCHEMA).parquet(zones.raw)
+
+
+def unfinished_run(spark: SparkSession, zones: Zones) -> str | None:
+    """The run that wrote rows but stopped before its audit entries; continuing it rewrites them."""
+    raw = _read_or_none(spark, zones.raw)
+    if raw is None:
         return None
+    runs, audit = raw.select("run_id").distinct(), _read_or_none(spark, zones.audit)
+    if audit is not None:
+        runs = runs.join(audit.select("run_id").distinct(), "run_id", "left_anti")
+    return runs.agg(F.min("run_id")).first()[0]
 
 
 def audit_log(spark: SparkSession, base_log: DataFrame, zones: Zones, exclude_run: str | None = None) -> DataFrame:
@@ -91,8 +114,9 @@ def run_ingestion(spark: SparkSession, listing: DataFrame, lines: DataFrame, bas
         {"run_id": F.lit(run_id), "file_name": F.regexp_replace("source_file", f"^{ingest.RAW_ZONE_PREFIX}", "")}
     )
     _overwrite_partitions(rows, zones.raw, ["run_id", "file_name"])
-    quarantined = lines.join(broadcast_if_small(held), "file_path").select("file_path", "line_no", "line", "file_name").withColumn(
-        "run_id", F.lit(run_id)
+    # a file without lines still gets one record
+    quarantined = held.join(lines, "file_path", "left").select(
+        "file_path", "line_no", "line", "file_name", F.lit(run_id).alias("run_id")
     )
     _overwrite_partitions(quarantined, zones.quarantine, ["run_id", "file_name"])
     when = F.lit(processed_at).cast("timestamp") if processed_at is not None else F.current_timestamp()
@@ -144,7 +168,9 @@ def daily_file_ingestion(spark: SparkSession, tables_dir: str, zones_root: str |
     """One complete run over the landing zone; zones default to a fresh folder under the shared dir."""
     listing, lines, log = _landing(spark, tables_dir)
     zones = Zones(zones_root or new_run_dir(spark, "ingestion"))
-    return run_ingestion(spark, listing, lines, log, zones, run_id or uuid.uuid4().hex, processed_at)
+    return run_ingestion(
+        spark, listing, lines, log, zones, run_id or unfinished_run(spark, zones) or uuid.uuid4().hex, processed_at
+    )
 
 
 def ingest_route(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
@@ -152,7 +178,7 @@ def ingest_route(spark: SparkSession, tables_dir: str, zones_root: str | None =
     zones = Zones(zones_root or new_run_dir(spark, "ingestion"))
     run_id = uuid.uuid4().hex
     daily_file_ingestion(spark, tables_dir, zones.root, run_id)
-    raw = spark.read.parquet(zones.raw).where(F.col("run_id") == run_id)
+    raw = read_raw_zone(spark, zones).where(F.col("run_id") == run_id)
     return raw.select("datetime", "CellID", "countrycode", "smsin", "smsout", "callin", "callout", "internet", "source_file")
 
 
@@ -164,10 +190,10 @@ def ingestion_rerun(spark: SparkSession, tables_dir: str, zones_root: str | None
     """Run twice over the same landing zone; the second run's verdicts, raw zone unchanged."""
     zones = Zones(zones_root or new_run_dir(spark, "ingestion"))
     daily_file_ingestion(spark, tables_dir, zones.root, "first")
-    before = spark.read.parquet(zones.raw).count()
+    before = read_raw_zone(spark, zones).count()
     second = daily_file_ingestion(spark, tables_dir, zones.root, "second")
     second = checkpointed(second)
-    after = spark.read.parquet(zones.raw).count()
+    after = read_raw_zone(spark, zones).count()
     if before != after:
         raise RerunError(f"raw zone changed from {before} to {after} rows on the second run")
     return second

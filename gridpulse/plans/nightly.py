@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridpulse.functions.joins import broadcast_if_small
 from gridpulse.operators import ingest, serving
 from gridpulse.operators import warehouse as wh
 from gridpulse.plans import inputs
 from gridpulse.plans.batch import process_activity
 from gridpulse.plans.activity import SUMMARY_CTE
-from gridpulse.plans.ingestion import GATES_CTE, ROUTED_CTE, Zones, run_ingestion
+from gridpulse.plans.ingestion import GATES_CTE, ROUTED_CTE, Zones, read_raw_zone, run_ingestion
 from gridpulse.plans.warehouse import publish_star
 from gridpulse.session import new_run_dir
 from gridpulse.sources.activity import RAW_WITH_SOURCE
@@ -81,7 +80,7 @@ def run_nightly(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_
 
         if fail_stage == "spark":
             raise RuntimeError("spark stage failed on request")
-        accepted = spark.read.parquet(f"{root}/zones/raw").where(F.col("run_id") == run_id).select(*RAW_WITH_SOURCE)
+        accepted = read_raw_zone(spark, Zones(f"{root}/zones")).where(F.col("run_id") == run_id).select(*RAW_WITH_SOURCE)
         summary = process_activity(spark, raw.select(*RAW_WITH_SOURCE).unionByName(accepted), grid_features, f"{root}/processed")
         status["spark"] = "success"
 
@@ -91,7 +90,7 @@ def run_nightly(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_
         dims_time = wh.dim_time(summary)
         fact = wh.fact_network_activity(summary, dims_time)
         _, published_time, published_fact = publish_star(dims_grid, dims_time, fact, summary, f"{root}/warehouse")
-        stats = published_fact.join(broadcast_if_small(published_time.select("time_key", "timestamp")), "time_key").agg(
+        stats = published_fact.join(published_time.select("time_key", "timestamp"), "time_key").agg(
             F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("as_of")
         ).first()
         metrics.update({"rows_published": int(stats["n"]), "as_of": stats["as_of"]})

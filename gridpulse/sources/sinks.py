@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "date", sort_within: str | None = "grid_id") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "date", sort_within: str | None = "grid_id",
+                      replace_all: bool = False) -> None:
     """Parquet partitioned by ``partition_col``; only the partitions present in ``df`` are replaced.
 
+    With ``replace_all`` the whole table is, so that no partition of an earlier run stays.
+
     Rows are range-partitioned on (partition column, ``sort_within``) before writing: a date
     spreads over many tasks (a date column has few distinct values, so hashing on it alone
     would send a whole day to one task), while each task still writes files for few dates.
@@ -16,7 +19,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "date", sor
     keys = [partition_col] + ([sort_within] if sort_within else [])
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (
-        out.write.option("partitionOverwriteMode", "dynamic")
+        out.write.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .mode("overwrite")
         .partitionBy(partition_col)
         .parquet(path)

@@ -34,7 +34,9 @@ def start_landing_stream(spark: SparkSession, arrivals_dir: str, lines: DataFram
     arrivals = spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(arrivals_dir)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        run_ingestion(batch.sparkSession, batch, lines, base_log, zones, f"{STREAM_RUN_PREFIX}{batch_id:012d}")
+        # batch numbers begin at 0 in every checkpoint, so the run also carries the checkpoint's own id
+        stream = batch.sparkSession.read.json(f"{checkpoint_dir}/metadata").first()["id"]
+        run_ingestion(batch.sparkSession, batch, lines, base_log, zones, f"{STREAM_RUN_PREFIX}{stream}-{batch_id:012d}")
 
     query = arrivals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(judge).trigger(availableNow=True).start()
     query.awaitTermination()

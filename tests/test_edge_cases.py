@@ -62,9 +62,39 @@ def test_lonely_row_has_no_baseline_alert_or_score(spark):
 
 def test_activity_floor_interpolates(spark):
     s = summary_rows(spark, [(1, 0, 10), (2, 0, 20), (3, 0, 30), (4, 0, 40)])
-    floor = alerts.floor_value(s)
+    totals = alerts.group_totals(s)
+    floor = alerts.floor_value(totals)
     assert floor == pytest.approx(17.5)
-    assert sorted(r["grid_id"] for r in alerts.activity_floor(s, floor).collect()) == [2, 3, 4]
+    assert sorted(r["grid_id"] for r in alerts.activity_floor(totals, floor).collect()) == [2, 3, 4]
+
+
+def test_cell_day_at_the_floor_is_kept(spark):
+    # 41 cell-days: the floor is the total of the eleventh, a sum of fractions that depends on their order
+    rows = [(g, h, (g * 7.1 + h * 0.1) / 3) for g in range(1, 42) for h in range(24)]
+    s = summary_rows(spark, rows).repartition(6)
+    totals = alerts.group_totals(s)
+    kept = alerts.kept_rows(s, totals, alerts.floor_value(totals))
+    assert kept.select("grid_id").distinct().count() == 31
+
+
+def test_repeating_days_in_any_row_order_leak_nothing(spark):
+    rows = [(g, d * 24 + h, 10.1 + g + (h % 7) / 3) for g in (1, 2) for d in range(9) for h in range(24)]
+    s = summary_rows(spark, rows).orderBy(F.rand(3))
+    f = features.activity_features(s)
+    assert features.leakage_check(s, f).first()["rows_differing"] == 0
+    altered = f.withColumn("avg_activity", F.col("avg_activity") * 1.01)
+    assert features.leakage_check(s, altered).first()["rows_differing"] > 0
+
+
+def test_features_do_not_depend_on_the_session_zone(spark):
+    # the clocks of New York skip an hour on 8 March 2026
+    s = summary_rows(spark, [(1, h, 100 + h * h % 17) for h in range(200)])
+    utc = {tuple(r) for r in features.activity_features(s).collect()}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert {tuple(r) for r in features.activity_features(s).collect()} == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_rules_are_strict(spark):
@@ -188,16 +218,6 @@ def test_as_of_features_from_one_cell_and_one_week_are_exact(spark):
         assert r == full[(2, r["feature_timestamp"])]
 
 
-def test_broadcast_only_below_the_bound(spark):
-    from gridpulse.functions.joins import broadcast_if_small
-
-    small, large = spark.range(10), spark.range(50)
-    joined_small = spark.range(1000).join(broadcast_if_small(small, max_rows=20), "id")
-    joined_large = spark.range(1000).join(broadcast_if_small(large, max_rows=20), "id")
-    assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint (strategy=broadcast)" not in joined_large._jdf.queryExecution().analyzed().toString()
-
-
 def test_training_job_writes_its_side_outputs(spark):
     import os
     import tempfile

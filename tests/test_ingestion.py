@@ -92,3 +92,29 @@ def test_typed_rows_of_valid_file(spark, landing):
     row = ingest.typed_rows(files, lines).first()
     assert row["CellID"] == 1 and row["countrycode"] is None and row["smsin"] is None
     assert row["source_file"] == "raw/" + name(8)
+
+
+def test_stopped_run_is_continued_and_leaves_each_row_once(spark):
+    from gridpulse.plans import ingestion
+
+    listing, lines = zone(spark, {name(1): [HEADER, VALID]}, extra_entries=[(name(2), False)])
+    zones = Zones(tempfile.mkdtemp(prefix="zones-"))
+    run_ingestion(spark, listing, lines, empty_log(spark), zones, "stopped")
+    assert ingestion.unfinished_run(spark, zones) is None
+    # the rows of the stopped run without its audit entries, as a stop in between leaves them
+    half = Zones(tempfile.mkdtemp(prefix="zones-"))
+    spark.read.parquet(zones.raw).write.partitionBy("run_id", "file_name").mode("overwrite").parquet(half.raw)
+    assert ingestion.unfinished_run(spark, half) == "stopped"
+    run_ingestion(spark, listing, lines, empty_log(spark), half, ingestion.unfinished_run(spark, half))
+    assert ingestion.read_raw_zone(spark, half).count() == 1
+    held = spark.read.parquet(half.quarantine).where(F.col("file_name") == name(2)).collect()
+    assert len(held) == 1 and held[0]["line"] is None
+
+
+def test_raw_zone_without_an_accepted_file_is_empty(spark):
+    from gridpulse.plans.ingestion import read_raw_zone
+
+    listing, lines = zone(spark, {name(1): ["wrong header"]})
+    zones = Zones(tempfile.mkdtemp(prefix="zones-"))
+    run_ingestion(spark, listing, lines, empty_log(spark), zones, "only")
+    assert read_raw_zone(spark, zones).count() == 0
