@@ -74,13 +74,11 @@ def anchor_runs(text: bytes):
 
 def _list_anchors(batches):
     for batch in batches:
-        ids = batch.column("id").to_numpy(zero_copy_only=False)
-        for at, text in enumerate(batch.column("text")):
+        for id_, version, text in zip(*(batch.column(c) for c in ("id", "version", "text"))):
             h, first, _ = anchor_runs((text.as_py() or "").encode("utf-8", "replace"))
             if len(h):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(h), pa.array(np.full(len(h), ids[at])), pa.array(first)], ["anchor", "id", "first"]
-                )
+                keys = [pa.array(np.full(len(h), k.as_py())) for k in (id_, version)]
+                yield pa.RecordBatch.from_arrays([pa.array(h), *keys, pa.array(first)], ["anchor", "id", "version", "first"])
 
 
 def _merged(batches, rows: int = 50_000):
@@ -97,17 +95,20 @@ def _merged(batches, rows: int = 50_000):
 
 
 def _cut_strings(batches):
-    """The windows around each repeated anchor as one string."""
+    """The windows around each repeated anchor as one string; of equal rows only the first gives strings."""
     for batch in batches:
-        for id_, text, firsts in zip(*(batch.column(c) for c in ("id", "text", "firsts"))):
+        for id_, version, copy, text, firsts in zip(*(batch.column(c) for c in ("id", "version", "copy", "text", "firsts"))):
+            if copy.as_py() > 1:
+                continue
             data = text.as_py().encode("utf-8", "replace")
             h, first, count = anchor_runs(data)
             repeated = np.isin(first, firsts.values.to_numpy())
             h, first, count = h[repeated], first[repeated], count[repeated]
             strings = [data[a : a + n + LENGTH - 1] for a, n in zip(first.tolist(), count.tolist())]
+            keys = [pa.array(np.full(len(h), k.as_py())) for k in (id_, version)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(h), pa.array(strings, pa.binary()), pa.array(np.full(len(h), id_.as_py())), pa.array(first)],
-                ["anchor", "string", "id", "first"],
+                [pa.array(h), pa.array(strings, pa.binary()), *keys, pa.array(first)],
+                ["anchor", "string", "id", "version", "first"],
             )
 
 
@@ -154,22 +155,26 @@ def repeated_windows(strings: list[bytes], ids: np.ndarray, firsts: np.ndarray)
 
 def _find_repeats(batches):
     """Runs of windows that stand earlier; rows come sorted by anchor, string and place."""
-    group: list[tuple[bytes, int, int]] = []  # different strings of the anchor at hand
-    waiting: list[tuple[bytes, int, int]] = []  # those of earlier anchors, where there are several
+    group: list[tuple[bytes, tuple[int, int], int]] = []  # different strings of the anchor at hand
+    waiting: list[tuple[bytes, tuple[int, int], int]] = []  # those of earlier anchors, where there are several
     anchor, last, size, found = None, None, 0, []
 
     def flush():
-        strings, ids, firsts = zip(*waiting)
-        found.extend(repeated_windows(list(strings), np.array(ids), np.array(firsts)))
+        strings, keys, firsts = zip(*waiting)
+        places = sorted(set(keys))
+        number = {key: n for n, key in enumerate(places)}
+        runs = repeated_windows(list(strings), np.array([number[key] for key in keys]), np.array(firsts))
+        found.extend((*places[n], first, count) for n, first, count in runs)
         waiting.clear()
 
     def result():
-        columns = list(zip(*found)) or [(), (), ()]
+        columns = list(zip(*found)) or [(), (), (), ()]
         found.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "first", "count"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "version", "first", "count"])
 
     for batch in batches:
-        for h, string, id_, first in zip(*(batch.column(c).to_pylist() for c in ("anchor", "string", "id", "first"))):
+        columns = (batch.column(c).to_pylist() for c in ("anchor", "string", "id", "version", "first"))
+        for h, string, id_, version, first in zip(*columns):
             if h != anchor:
                 if len(group) > 1:
                     waiting.extend(group)
@@ -179,9 +184,9 @@ def _find_repeats(batches):
                         size = 0
                 anchor, last, group = h, None, []
             if string == last:
-                found.append((id_, first, len(string) - LENGTH + 1))
+                found.append((id_, version, first, len(string) - LENGTH + 1))
             else:
-                group.append((string, id_, first))
+                group.append((string, (id_, version), first))
                 last = string
         yield result()
     if len(group) > 1:
@@ -213,49 +218,58 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
 
     A byte goes if a string of ``LENGTH`` bytes around it also starts earlier: in a document with a smaller id, or
     before it in the same one. Strings are judged on the whole texts, not on what is left. A null text is
-    empty. A null id sorts before all others; rows that share an id count as one place, so
-    copies under one id all stay.
+    empty. A null id sorts before all others; different texts under one id are ordered by a hash. Of rows with
+    the same id and text one comes first, and the others repeat it.
     """
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        F.struct(F.lit(0).alias("none"), *carried).alias("row"),
+        *([F.struct(*carried).alias("row")] if carried else []),
+    ).withColumn("version", F.xxhash64("text"))
+    key = ["id", "version"]
+    # both joins below use the keys of this, so the texts are shuffled once where no columns are carried
+    numbered = texts.withColumn("copy", F.row_number().over(Window.partitionBy(key).orderBy("version")))
+    anchors = texts.select(*key, "text").mapInArrow(
+        lambda b: _merged(_list_anchors(b)), "anchor long, id long, version long, first long"
     )
-    anchors = texts.select("id", "text").mapInArrow(lambda b: _merged(_list_anchors(b)), "anchor long, id long, first long")
-    same = Window.partitionBy("anchor").orderBy("id", "first")
+    same = Window.partitionBy("anchor").orderBy(*key, "first")
     repeated = anchors.select(
-        "id", "first", (F.lag("first").over(same).isNotNull() | F.lead("first").over(same).isNotNull()).alias("repeated")
+        *key, "first", (F.lag("first").over(same).isNotNull() | F.lead("first").over(same).isNotNull()).alias("repeated")
     ).where("repeated")
-    by_document = repeated.groupBy("id").agg(F.collect_list("first").alias("firsts"))
+    by_document = repeated.groupBy(key).agg(F.collect_set("first").alias("firsts"))
     strings = (
-        texts.join(by_document, "id")
-        .mapInArrow(lambda b: _merged(_cut_strings(b), 5000), "anchor long, string binary, id long, first long")
+        numbered.join(by_document, key)
+        .select(*key, "copy", "text", "firsts")
+        .mapInArrow(lambda b: _merged(_cut_strings(b), 5000), "anchor long, string binary, id long, version long, first long")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "string", "id", "first")
+        .sortWithinPartitions("anchor", "string", *key, "first")
     )
     runs = (
-        strings.mapInArrow(_find_repeats, "id long, first long, count long")
-        .groupBy("id")
+        strings.mapInArrow(_find_repeats, "id long, version long, first long, count long")
+        .groupBy(key)
         .agg(F.collect_list(F.struct("first", "count")).alias("runs"))
     )
+    kept_row = ["row"] if carried else []
 
     def cut(batches):
         for batch in batches:
             rows = []
-            for text, found in zip(batch.column("text"), batch.column("runs").to_pylist()):
+            for text, copy, found in zip(batch.column("text"), *(batch.column(c).to_pylist() for c in ("copy", "runs"))):
                 data = text.as_py().encode("utf-8", "replace")
+                if copy > 1 and len(data) >= LENGTH:
+                    found = [{"first": 0, "count": len(data) - LENGTH + 1}]
                 rest, removed, spans = _covered(data, found or [])
                 rows.append((len(data), removed, spans, rest))
             n, removed, spans, rest = zip(*rows) if rows else ((), (), (), ())
             numbers = [pa.array(x, pa.int64()) for x in (n, removed, spans)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *numbers, pa.array(rest, pa.binary()), batch.column("row")],
-                ["id", "n_bytes", "n_removed", "n_spans", "kept", "row"],
+                [batch.column("id"), *numbers, pa.array(rest, pa.binary()), *map(batch.column, kept_row)],
+                ["id", "n_bytes", "n_removed", "n_spans", "kept", *kept_row],
             )
 
-    row = texts.schema["row"].dataType.simpleString()
-    return texts.join(runs, "id", "left").mapInArrow(
-        cut, f"id long, n_bytes long, n_removed long, n_spans long, kept binary, row {row}"
+    row = f", row {texts.schema['row'].dataType.simpleString()}" if carried else ""
+    return numbered.join(runs, key, "left").mapInArrow(
+        cut, f"id long, n_bytes long, n_removed long, n_spans long, kept binary{row}"
     )
 
 

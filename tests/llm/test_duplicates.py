@@ -84,6 +84,15 @@ def test_cut_texts_keep_their_columns(make_docs):
     assert {r.doc_id: r.text for r in cut.collect()} == {0: None, 1: passage + " end", 2: "start "}
 
 
+def test_first_of_repeated_rows_stays_whole(make_docs):
+    one, other, third = text(40), text(40), text(40)
+    docs = make_docs([one, one, other, other, third, one + third, "short", "short"], ids=[7, 7, None, None, None, 7, 8, 8])
+    left = [(r.doc_id, r.text) for r in passage_dedup.cut_repeats(docs).collect()]
+    assert (None, other) in left and (None, third) in left and left.count((8, "short")) == 2
+    assert sum(one in t for _, t in left) == 1
+    assert all(sum(t.count(p) for _, t in left) == 1 for p in (one, other, third))
+
+
 def test_embedding_links_equal_brute_force(spark):
     g = np.random.default_rng(1)
     vectors = [v.tolist() for v in np.repeat(g.normal(size=(12, 8)), 6, axis=0) + g.normal(size=(72, 8)) * 0.12]
