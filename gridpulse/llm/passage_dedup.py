@@ -13,6 +13,10 @@ matter. So the work is cut down before it is sorted:
    of the suffixes 8, then 16, 32 and 36 bytes further on, each pass using the numbers that the one before gave.
    Suffixes alone in their bucket are done. A bucket that is left holds one window of 100 bytes; its first place
    in the corpus stays and the others go.
+
+An anchor that is too common for step 3, such as a phrase with other words around it in many documents, has each of
+its windows sent on its own, as 128 bits of hash, to the place of that hash. There the first stays, and no group
+is held in memory.
 """
 
 from __future__ import annotations
@@ -29,7 +33,9 @@ _GRAM = 24  # bytes of an anchor
 _PART = 1 << 23  # bytes of a text that are looked through at once
 _PLACE = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX2 = np.uint64(0xBF58476D1CE4E5B9)
 _SORT_BYTES = 2_000_000  # bytes of strings whose suffixes are sorted together
+_COMMON = _SORT_BYTES // (2 * LENGTH - _GRAM)  # an anchor with more places could have more bytes of strings than that
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -72,6 +78,19 @@ def anchor_runs(text: bytes):
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the window at each position."""
+    eights, n = _eights(data), len(data) - LENGTH + 1
+    found = []
+    for factor in (_MIX, _MIX2):
+        h = np.full(n, factor)
+        for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            h = (h ^ eights[k : k + n]) * factor
+            h ^= h >> np.uint64(32)
+        found.append(h * factor)
+    return tuple(found)
+
+
 def _list_anchors(batches):
     for batch in batches:
         for id_, version, text in zip(*(batch.column(c) for c in ("id", "version", "text"))):
@@ -95,21 +114,38 @@ def _merged(batches, rows: int = 50_000):
 
 
 def _cut_strings(batches):
-    """The windows around each repeated anchor as one string; of equal rows only the first gives strings."""
+    """The windows around each repeated anchor as one string, those of common anchors one by one as hashes.
+
+    Of equal rows only the first gives strings.
+    """
+    columns = ("id", "version", "copy", "text", "firsts", "common")
     for batch in batches:
-        for id_, version, copy, text, firsts in zip(*(batch.column(c) for c in ("id", "version", "copy", "text", "firsts"))):
+        for id_, version, copy, text, firsts, common in zip(*map(batch.column, columns)):
             if copy.as_py() > 1:
                 continue
             data = text.as_py().encode("utf-8", "replace")
             h, first, count = anchor_runs(data)
-            repeated = np.isin(first, firsts.values.to_numpy())
-            h, first, count = h[repeated], first[repeated], count[repeated]
-            strings = [data[a : a + n + LENGTH - 1] for a, n in zip(first.tolist(), count.tolist())]
-            keys = [pa.array(np.full(len(h), k.as_py())) for k in (id_, version)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(h), pa.array(strings, pa.binary()), *keys, pa.array(first)],
-                ["anchor", "string", "id", "version", "first"],
-            )
+            one_by_one = np.isin(first, common.values.to_numpy())
+            repeated = np.isin(first, firsts.values.to_numpy()) & ~one_by_one
+            parts = [_strings(data, h[repeated], first[repeated], count[repeated])]
+            parts += (_hashed_windows(data, a, n) for a, n in zip(first[one_by_one].tolist(), count[one_by_one].tolist()))
+            for anchors, strings, places in parts:
+                keys = [pa.array(np.full(len(places), k.as_py())) for k in (id_, version)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchors), pa.array(strings, pa.binary()), *keys, pa.array(places)],
+                    ["anchor", "string", "id", "version", "first"],
+                )
+
+
+def _strings(data: bytes, h: np.ndarray, first: np.ndarray, count: np.ndarray):
+    return h, [data[a : a + n + LENGTH - 1] for a, n in zip(first.tolist(), count.tolist())], first
+
+
+def _hashed_windows(data: bytes, first: int, count: int):
+    """One hash of each window in place of its anchor, the other as its string."""
+    one, two = window_hashes(np.frombuffer(data[first : first + count + LENGTH - 1], np.uint8))
+    packed = two.tobytes()
+    return one.view(np.int64), [packed[k : k + 8] for k in range(0, len(packed), 8)], np.arange(first, first + count)
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +220,7 @@ def _find_repeats(batches):
                         size = 0
                 anchor, last, group = h, None, []
             if string == last:
-                found.append((id_, version, first, len(string) - LENGTH + 1))
+                found.append((id_, version, first, max(len(string) - LENGTH + 1, 1)))  # a hash is one window
             else:
                 group.append((string, (id_, version), first))
                 last = string
@@ -232,14 +268,13 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
     anchors = texts.select(*key, "text").mapInArrow(
         lambda b: _merged(_list_anchors(b)), "anchor long, id long, version long, first long"
     )
-    same = Window.partitionBy("anchor").orderBy(*key, "first")
-    repeated = anchors.select(
-        *key, "first", (F.lag("first").over(same).isNotNull() | F.lead("first").over(same).isNotNull()).alias("repeated")
-    ).where("repeated")
-    by_document = repeated.groupBy(key).agg(F.collect_set("first").alias("firsts"))
+    repeated = anchors.select(*key, "first", F.count("*").over(Window.partitionBy("anchor")).alias("places")).where("places > 1")
+    by_document = repeated.groupBy(key).agg(
+        F.collect_set("first").alias("firsts"), F.collect_set(F.when(F.col("places") > _COMMON, F.col("first"))).alias("common")
+    )
     strings = (
         numbered.join(by_document, key)
-        .select(*key, "copy", "text", "firsts")
+        .select(*key, "copy", "text", "firsts", "common")
         .mapInArrow(lambda b: _merged(_cut_strings(b), 5000), "anchor long, string binary, id long, version long, first long")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "string", *key, "first")

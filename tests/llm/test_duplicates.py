@@ -58,7 +58,9 @@ def test_near_duplicates_of_odd_ids(make_docs):
     assert minhash_dedup.near_duplicates(make_docs([])).count() == 0
 
 
-def test_removed_bytes_equal_brute_force(make_docs):
+@pytest.mark.parametrize("common", [passage_dedup._COMMON, 1])
+def test_removed_bytes_equal_brute_force(make_docs, monkeypatch, common):
+    monkeypatch.setattr(passage_dedup, "_COMMON", common)
     passage = text(60) + " é中"
     texts = [text(30) + passage, passage, edited(passage, 2) + text(9), None, "", "a" * 400, "ab" * 200, "x" * 99, "x" * 100,
              "x" * 100, passage + passage, "é" * 80]
@@ -76,6 +78,28 @@ def test_removed_bytes_equal_brute_force(make_docs):
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans, rows[i].kept) == (len(data), int(gone.sum()), spans, kept)
 
 
+def test_strings_of_a_common_phrase_do_not_meet(make_docs, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "_COMMON", 20, raising=False)
+    find = passage_dedup._find_repeats
+
+    def watched(batches):
+        strings = {}
+
+        def seen():
+            for batch in batches:
+                for anchor, string in zip(batch.column("anchor").to_pylist(), batch.column("string").to_pylist()):
+                    strings.setdefault(anchor, set()).add(string)
+                    assert len(strings[anchor]) <= 20
+                yield batch
+
+        return find(seen())
+
+    monkeypatch.setattr(passage_dedup, "_find_repeats", watched)
+    phrase = text(15)
+    rows = passage_dedup.without_repeats(make_docs([f"{text(20)} {phrase} {text(20)}" for _ in range(200)])).collect()
+    assert len(rows) == 200 and sum(r.n_removed > 0 for r in rows) < 100
+
+
 def test_cut_texts_keep_their_columns(make_docs):
     passage = "".join(map(chr, range(0x4E00, 0x4E00 + 40)))
     docs = make_docs([None, passage + " end", "start " + passage, passage])
