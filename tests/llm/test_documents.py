@@ -93,6 +93,11 @@ def test_notice_with_changed_words(make_docs):
     assert (rows[1].first_word, rows[1].last_word) == (0, 2)
 
 
+def test_documents_without_labels_stay(spark, make_docs):
+    docs = make_docs(["der und die", "12 + 3", None, "é", ""])
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.drop_unreadable(spark, docs, "").collect()] == [(0, None), (3, None)]
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
