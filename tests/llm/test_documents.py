@@ -98,6 +98,13 @@ def test_documents_without_labels_stay(spark, make_docs):
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.drop_unreadable(spark, docs, "").collect()] == [(0, None), (3, None)]
 
 
+def test_near_duplicates_go_by_row(spark, make_docs):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
+    docs = make_docs([one, one, other, other, one, third, "", ""], ids=[4, 4, None, None, 9, 9, 5, 5])
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(4, one), (None, other), (9, third), (5, ""), (5, "")], key=str)
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
