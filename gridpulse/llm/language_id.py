@@ -33,7 +33,8 @@ _CHUNK_CHARS = 1_000_000
 def labelled_sample(docs: DataFrame, learn_from: Column) -> dict[str, str]:
     """Text per language from ``SAMPLE_DOCS`` labelled documents each, chosen by a hash of their text."""
     known = docs.where(learn_from & F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row per language
+    different = F.count_distinct(F.xxhash64("text")).alias("n")  # copies are drawn together and count once
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(different).collect()}  # one row per language
     if not sizes:
         return {}
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))

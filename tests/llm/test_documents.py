@@ -65,6 +65,12 @@ def test_languages_of_odd_rows(make_docs):
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def test_copies_do_not_shrink_the_sample(make_docs):
+    texts = [f"text {i}" for i in range(100)] * 60
+    sample = language_id.labelled_sample(make_docs(texts, langs=["en"] * len(texts)), F.lit(True))
+    assert sorted(sample["en"].split("\n")) == sorted(set(texts))
+
+
 def test_edited_copies_and_equal_texts(make_docs):
     texts = ["one two three four five six " * 9, "é中😀" * 11, None, "", "a b", "a b", "x" * 5000]
     rows = {r.doc_id: r for r in fingerprints.fingerprints_with_edits(make_docs(texts)).collect()}
