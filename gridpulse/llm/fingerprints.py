@@ -1,8 +1,10 @@
-"""Document fingerprints: every shingle hash below a fixed fraction of the hash range.
+"""Document fingerprints: every shingle hash below a fraction of the hash range.
 
-The fraction is the same for all documents, so a fingerprint grows with its document. That makes
-fingerprints mergeable (the fingerprint of a collection is the union of its documents') and lets a short
-document be found inside a long one, which sketches of fixed size do not allow.
+The fraction is the same for all but short documents, so a fingerprint grows with its document. Short ones keep a
+larger fraction, or near copies of a few words could have no hash in common. What a larger fraction keeps below a
+smaller one is what the smaller keeps, so two fingerprints are compared at the smaller of both. That makes
+fingerprints mergeable (the fingerprint of a collection is the union of its documents' at their smallest
+fraction) and lets a short document be found inside a long one, which sketches of fixed size do not allow.
 """
 
 from __future__ import annotations
@@ -14,43 +16,60 @@ from gridpulse.session import checkpointed
 from gridpulse.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-# One in KEPT_ONE_IN shingle hashes is kept; a power of two.
+# One in KEPT_ONE_IN shingle hashes is kept, a power of two; a smaller one where fewer than about LEAST_KEPT would be left.
 KEPT_ONE_IN = 8
+LEAST_KEPT = 16
+
+
+def _below(x: Column, one_in: Column) -> Column:
+    """Whether a hash, read without sign, lies in the first ``1 / one_in`` of the range."""
+    return F.shiftrightunsigned(x, 1) <= F.call_function("div", F.lit((1 << 63) - 1), one_in)
 
 
 def sketch(text: Column, words: int = SHINGLE_WORDS, one_in: int = KEPT_ONE_IN) -> Column:
-    """Sorted distinct hashes, below the threshold, of all runs of ``words`` words.
+    """``one_in, hashes``: the fraction kept and the sorted distinct hashes below it of all runs of ``words`` words.
 
-    A text with fewer words counts as one run; a null text is empty. Short texts may keep none.
+    A text with fewer words counts as one run; a null text is empty.
     """
     hashes = F.transform(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
-    below = (1 << 64) // one_in
+    fractions = [1 << k for k in range(one_in.bit_length())]
 
     def runs(h):
         run = F.transform(h, lambda x, i: F.xxhash64(x, *(F.get(h, i + k) for k in range(1, words))))
         return F.slice(run, F.lit(1), F.greatest(F.size(h) - (words - 1), F.lit(1)))
 
-    return F.array_sort(
-        F.array_distinct(F.filter(F.transform(F.array(hashes), lambda h: runs(h))[0], lambda x: (x >= 0) & (x < F.lit(below))))
-    )
+    def kept(run):
+        share = F.greatest(F.lit(1), *(F.when(F.size(run) >= k * LEAST_KEPT, k) for k in fractions))
+        return F.struct(share.alias("one_in"), F.array_sort(F.filter(run, lambda x: _below(x, share))).alias("hashes"))
+
+    different = F.transform(F.array(hashes), lambda h: F.array_distinct(runs(h)))
+    return F.transform(different, kept)[0]
+
+
+def as_text(a: Column, text: Column) -> Column:
+    """The fingerprint as a string: a hash of the whole text, one in how many is kept, then the kept shingle hashes."""
+    return F.concat_ws(" ", F.hex(F.xxhash64(text)), a["one_in"].cast("string"), F.transform(a["hashes"], lambda h: F.hex(h)))
 
 
-def as_text(hashes: Column, text: Column) -> Column:
-    """The fingerprint as a string: a hash of the whole text, then the kept shingle hashes."""
-    return F.concat_ws(" ", F.hex(F.xxhash64(text)), F.transform(hashes, lambda h: F.hex(h)))
+def _comparable(a: Column, b: Column) -> tuple[Column, Column]:
+    """The hashes of both sketches at the smaller fraction of the two."""
+    one_in = F.greatest(a["one_in"], b["one_in"])
+    return tuple(F.filter(x["hashes"], lambda h: _below(h, one_in)) for x in (a, b))
 
 
 def likeness(a: Column, b: Column, same_text: Column) -> Column:
     """Estimated share of shingles that two texts have in common, 0 to 1.
 
-    Equal texts give 1. Different texts that are both too short to keep a hash give 0.
+    Equal texts give 1. For two short texts, which keep all hashes, the share is exact.
     """
+    a, b = _comparable(a, b)
     shared = F.size(F.array_intersect(a, b))
     return F.when(same_text, 1.0).otherwise(F.coalesce(shared / F.nullif(F.size(a) + F.size(b) - shared, F.lit(0)), F.lit(0.0)))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the shingles of ``a`` that ``b`` has too; null when ``a`` kept none."""
+    """Estimated share of the shingles of ``a`` that ``b`` has too; null when ``a`` has none at the fraction of ``b``."""
+    a, b = _comparable(a, b)
     return F.size(F.array_intersect(a, b)) / F.nullif(F.size(a), F.lit(0))
 
 
@@ -98,14 +117,14 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
         neighbours(read.select("doc_id", "text_hash", F.char_length("text").cast("long").alias("n_chars")))
     )
     # both joins below use the same columns and keys of this, so the texts are shuffled once
-    hashed = read.withColumn("hashes", sketch(F.col("text")))
+    hashed = read.withColumn("sketch", sketch(F.col("text")))
     wanted = F.expr("left(text, cast(floor(asker_chars / 3) as int))")
     following = (
         hashed.alias("d")
         .join(order.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("d.text_hash") == F.col("o.text_hash")))
         .select("d.*", "asker_id", "asker_hash", "asker_chars")
         .groupBy("asker_id", "asker_hash")
-        .agg(F.first(F.struct(wanted.alias("text"), "hashes", "text_hash")).alias("next"))
+        .agg(F.first(F.struct(wanted.alias("text"), "sketch", "text_hash")).alias("next"))
     )
     kept = F.expr("left(text, cast(n_chars - floor(n_chars / 3) as int))")
     edited = F.concat(kept, F.col("next.text"))
@@ -113,17 +132,17 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
         hashed.join(following, F.col("doc_id").eqNullSafe(F.col("asker_id")) & (F.col("text_hash") == F.col("asker_hash")))
         .withColumn("n_chars", F.char_length("text").cast("long"))
         .withColumn("edited", edited)
-        .withColumn("edited_hashes", sketch(F.col("edited")))
+        .withColumn("edited_sketch", sketch(F.col("edited")))
         .select(
             "doc_id",
             "n_chars",
             F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-            as_text(F.col("hashes"), F.col("text")).alias("fingerprint"),
-            as_text(F.col("edited_hashes"), F.col("edited")).alias("edited_fingerprint"),
-            likeness(F.col("hashes"), F.col("edited_hashes"), F.col("text") == F.col("edited")).alias("near_edited"),
-            likeness(F.col("hashes"), F.col("next.hashes"), F.col("text_hash") == F.col("next.text_hash")).alias("near_next"),
-            containment(F.col("hashes"), F.col("edited_hashes")).alias("within_edited"),
-            containment(F.col("hashes"), F.col("next.hashes")).alias("within_next"),
+            as_text(F.col("sketch"), F.col("text")).alias("fingerprint"),
+            as_text(F.col("edited_sketch"), F.col("edited")).alias("edited_fingerprint"),
+            likeness(F.col("sketch"), F.col("edited_sketch"), F.col("text") == F.col("edited")).alias("near_edited"),
+            likeness(F.col("sketch"), F.col("next.sketch"), F.col("text_hash") == F.col("next.text_hash")).alias("near_next"),
+            containment(F.col("sketch"), F.col("edited_sketch")).alias("within_edited"),
+            containment(F.col("sketch"), F.col("next.sketch")).alias("within_next"),
         )
     )
 

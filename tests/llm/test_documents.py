@@ -84,6 +84,21 @@ def test_edited_copies_and_equal_texts(make_docs):
     assert fingerprints.fingerprints_with_edits(make_docs([])).count() == 0
 
 
+def test_short_near_copies_are_alike(spark):
+    words = [[f"w{i}x{k}" for k in range(n)] for n in (10, 20) for i in range(60)]
+    pairs = spark.createDataFrame([(" ".join(w), " ".join([*w[:-1], "end"])) for w in words], "a string, b string")
+    alike = fingerprints.likeness(fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b")), F.lit(False))
+    assert {round(r[0], 6) for r in pairs.select(alike).collect()} == {round(5 / 7, 6), round(15 / 17, 6)}
+
+
+def test_fractions_are_compared_at_the_smaller(spark):
+    long = " ".join(f"w{k}" for k in range(4000))
+    rows = spark.createDataFrame([(long[: len(long) // 80], long)], "a string, b string")
+    a, b = fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))
+    got = rows.select(a["one_in"], b["one_in"], fingerprints.likeness(a, b, F.lit(False)), F.size(b["hashes"])).first()
+    assert (got[0] < got[1] == 8) and got[2] < 0.1 and 350 < got[3] < 650
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_license_phrases_equal_sql(spark, monkeypatch, folder):
     monkeypatch.setattr(compare, "TABLES", ("documents",))
