@@ -123,7 +123,10 @@ def _tiles(anchors: DataFrame, candidates: DataFrame, group: list[str]) -> DataF
 
     left = dealt(anchors, "a_blocks", "c_blocks", "a_block", "c_block").withColumn("is_anchor", F.lit(True))
     right = dealt(candidates, "c_blocks", "a_blocks", "c_block", "a_block").withColumn("is_anchor", F.lit(False))
-    return left.unionByName(right, allowMissingColumns=True).groupBy(*group, "a_block", "c_block")
+    tile = [*group, "a_block", "c_block"]
+    # a fixed number of tasks: tiles are small to read but long to compute, and would else be put together in few tasks
+    tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.unionByName(right, allowMissingColumns=True).repartition(tasks, *tile).groupBy(*tile)
 
 
 def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 3, least: int = 50, most: int = 95,
