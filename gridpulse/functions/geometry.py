@@ -34,3 +34,9 @@ def ring_bbox_center(ring: Column) -> tuple[Column, Column]:
         return F.when(F.size(ring) > 0, (F.array_min(coords) + F.array_max(coords)) / 2)
 
     return mid(0), mid(1)
+
+
+def ring_bounds(ring: Column) -> dict[str, Column]:
+    """West, east, south and north edge of the ring's bounding box; null for a ring without points."""
+    lon, lat = _coordinate(ring, 0), _coordinate(ring, 1)
+    return {"west": F.array_min(lon), "east": F.array_max(lon), "south": F.array_min(lat), "north": F.array_max(lat)}

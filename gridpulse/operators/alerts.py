@@ -105,6 +105,12 @@ def rule_alerts(inputs: DataFrame, high_factor: float = DEFAULTS.high_activity_f
     )
 
 
+def alerts_of(summary: DataFrame) -> DataFrame:
+    """The rule alerts of an hourly summary, with the activity floor of its own cell-days."""
+    totals = group_totals(summary)
+    return rule_alerts(with_alert_inputs(kept_rows(summary, totals, floor_value(totals))))
+
+
 def alerts_by_type(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("alert_type").agg(F.count(F.lit(1)).alias("alert_count"))
 

@@ -22,6 +22,17 @@ def expected_header() -> Column:
 RAW_ZONE_PREFIX = "raw/"
 
 
+def base_name(path: Column) -> Column:
+    """The text after the last slash."""
+    return F.substring_index(path, "/", -1)
+
+
+def delivered_date(path: Column, pattern: str = DAILY_FILE_PATTERN) -> Column:
+    """The date in the name of a daily file; null for other names and dates that don't exist."""
+    text = F.regexp_extract(base_name(path), r"(\d{4}-\d{2}-\d{2})", 1)
+    return F.when(base_name(path).rlike(pattern), text.try_cast("date"))
+
+
 def manifest(listing: DataFrame, pattern: str = DAILY_FILE_PATTERN) -> DataFrame:
     """Plain files whose whole name matches the daily pattern (case-sensitive); others are ignored."""
     date_text = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpulse.operators import alerts
+from gridpulse.operators import alerts, neighbours
 from gridpulse.plans import inputs
 from gridpulse.plans.activity import SUMMARY_CTE
-from gridpulse.session import new_run_dir
+from gridpulse.session import checkpointed, new_run_dir
 from gridpulse.sources.sinks import write_csv, write_json
 
 ALERT_INPUT_CTE = SUMMARY_CTE + r""",
@@ -51,6 +51,27 @@ SELECT (SELECT count(*) FROM alerts) AS alert_rows, (SELECT count(*) FROM kept)
        CAST((SELECT count(*) FROM alerts) AS DOUBLE) / nullif((SELECT count(*) FROM kept), 0) AS alert_ratio"""
 
 
+ALERT_NEIGHBOURHOOD_SQL = "WITH " + ALERT_INPUT_CTE + r""",
+points AS (
+  SELECT properties.cellId AS grid_id, id, list_transform(geometry.coordinates[1], lambda p: p[1]) AS lon,
+         list_transform(geometry.coordinates[1], lambda p: p[2]) AS lat
+  FROM grid_polygons WHERE properties.cellId IS NOT NULL AND len(geometry.coordinates[1]) > 0),
+box AS (SELECT grid_id, list_min(arg_min(lon, id)) AS w, list_max(arg_min(lon, id)) AS e, list_min(arg_min(lat, id)) AS s,
+               list_max(arg_min(lat, id)) AS n FROM points GROUP BY grid_id),
+near AS (SELECT a.grid_id, b.grid_id AS other FROM box a JOIN box b ON a.grid_id <> b.grid_id AND b.w - a.e <= 0.0005
+           AND a.w - b.e <= 0.0005 AND b.s - a.n <= 0.0005 AND a.s - b.n <= 0.0005),
+high AS (SELECT * FROM alerts WHERE alert_type = 'HIGH_ACTIVITY')
+SELECT h.grid_id, h."timestamp", h.current_activity, h.baseline_activity,
+       CASE WHEN h.grid_id IN (SELECT grid_id FROM box) THEN (SELECT count(*) FROM near WHERE near.grid_id = h.grid_id) END AS neighbours,
+       CASE WHEN h.grid_id IN (SELECT grid_id FROM box) THEN
+         (SELECT count(*) FROM near JOIN high o ON o.grid_id = near.other WHERE near.grid_id = h.grid_id AND o."timestamp" = h."timestamp") END
+         AS alerted_neighbours,
+       CASE WHEN h.grid_id IN (SELECT grid_id FROM box) THEN
+         (SELECT coalesce(sum(s.total_activity), 0) FROM near JOIN summary s ON s.grid_id = near.other
+          WHERE near.grid_id = h.grid_id AND s."timestamp" = h."timestamp") END AS neighbour_activity
+FROM high h"""
+
+
 def _kept(spark: SparkSession, tables_dir: str, approximate: bool = False) -> DataFrame:
     summary = inputs.summary_materialized(spark, tables_dir)
     totals = alerts.group_totals(summary)
@@ -112,3 +133,10 @@ def rule_alert_run(spark: SparkSession, tables_dir: str, output_dir: str | None
     alerts.top_alerted_grids(written).write.mode("overwrite").parquet(f"{out}/top_alerted_grids")
     alerts.alert_ratio(written, kept).write.mode("overwrite").parquet(f"{out}/alert_ratio")
     return written
+
+
+def alert_neighbourhood(spark: SparkSession, tables_dir: str, gap: float = neighbours.GAP) -> DataFrame:
+    """High-activity alerts with their neighbouring cells, to tell a local rise from an area-wide one."""
+    summary = inputs.summary_materialized(spark, tables_dir)
+    boxes = checkpointed(neighbours.cell_boxes(inputs.grid_features(spark, tables_dir)))
+    return neighbours.alert_neighbourhood(checkpointed(alerts.alerts_of(summary)), summary, boxes, gap)

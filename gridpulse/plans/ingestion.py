@@ -5,11 +5,14 @@ Zones live under one root folder:
 * ``raw/``        typed rows of accepted files, partitioned by ``run_id`` and ``file_name``
 * ``quarantine/`` lines of rejected and duplicate files, partitioned the same way
 * ``audit_log/``  one verdict row per considered file and run, partitioned by ``run_id``
+* ``started/``    one row per run with the kind of job that runs it, written before any data
 
 Each partition belongs to exactly one (run, file), and partitions are written with dynamic
 overwrite, so re-running a stopped run with the same ``run_id`` rewrites only its own
 partitions: earlier runs are never touched and nothing lands twice. Data is written before
-the audit rows; a run whose audit partition exists is complete and is not redone.
+the audit rows; a run whose audit partition exists is complete and is not redone. A run that was started but
+has no audit rows was stopped: the next job of its kind continues it. Rows count as raw only when the audit log has
+accepted their file in their run, so what a stopped run left behind is never read.
 """
 
 from __future__ import annotations
@@ -20,11 +23,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gridpulse.operators import ingest
 from gridpulse.session import checkpointed, new_run_dir
-from gridpulse.sources.tables import read_table
+from gridpulse.sources.tables import read_if_present, read_table
 
 INGEST_MANIFEST_SQL = r"""
 SELECT file_path, file_name, byte_size, modified_at,
@@ -47,6 +49,10 @@ class Zones:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def started(self) -> str:
+        return f"{self.root}/started"
+
     @property
     def audit(self) -> str:
         return f"{self.root}/audit_log"
@@ -58,35 +64,41 @@ RAW_ZONE_SCHEMA = (
 )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no table, or one without a file
-            return None
-        raise
-
-
 def read_raw_zone(spark: SparkSession, zones: Zones) -> DataFrame:
     """Rows of accepted files; none when no file has been accepted yet."""
-    return spark.read.schema(RAW_ZONE_SCHEMA).parquet(zones.raw)
-
-
-def unfinished_run(spark: SparkSession, zones: Zones) -> str | None:
-    """The run that wrote rows but stopped before its audit entries; continuing it rewrites them."""
-    raw = _read_or_none(spark, zones.raw)
-    if raw is None:
+    raw = spark.read.schema(RAW_ZONE_SCHEMA).parquet(zones.raw)
+    audit = read_if_present(spark, zones.audit)
+    if audit is None:
+        return raw.limit(0)
+    accepted = audit.where(F.col("status") == "VALID").select("run_id", F.col("filename").alias("file_name"))
+    return raw.join(accepted, ["run_id", "file_name"], "left_semi").select(raw.columns)
+
+
+BATCH, STREAM = "batch", "stream"
+
+
+def unfinished_run(spark: SparkSession, zones: Zones, job: str = BATCH) -> str | None:
+    """The run of this kind of job that stopped before its audit entries; continuing it rewrites its rows."""
+    started, raw, audit = (read_if_present(spark, path) for path in (zones.started, zones.raw, zones.audit))
+    runs = None
+    if started is not None:
+        runs = started.select("run_id", "job")
+    if raw is not None:  # rows whose run left no start record belong to a batch job
+        loose = raw.select("run_id").distinct()
+        loose = loose if runs is None else loose.join(runs, "run_id", "left_anti")
+        loose = loose.withColumn("job", F.lit(BATCH))
+        runs = loose if runs is None else runs.unionByName(loose)
+    if runs is None:
         return None
-    runs, audit = raw.select("run_id").distinct(), _read_or_none(spark, zones.audit)
     if audit is not None:
         runs = runs.join(audit.select("run_id").distinct(), "run_id", "left_anti")
-    return runs.agg(F.min("run_id")).first()[0]
+    return runs.where(F.col("job") == job).agg(F.min("run_id")).first()[0]
 
 
 def audit_log(spark: SparkSession, base_log: DataFrame, zones: Zones, exclude_run: str | None = None) -> DataFrame:
     """The earlier log extended with every completed run written to the zones."""
     log = base_log.select(*AUDIT_COLUMNS)
-    ours = _read_or_none(spark, zones.audit)
+    ours = read_if_present(spark, zones.audit)
     if ours is not None:
         if exclude_run is not None:
             ours = ours.where(F.col("run_id") != exclude_run)
@@ -99,13 +111,15 @@ def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> No
 
 
 def run_ingestion(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_log: DataFrame, zones: Zones,
-                  run_id: str, processed_at: dt.datetime | None = None) -> DataFrame:
+                  run_id: str, processed_at: dt.datetime | None = None, job: str = BATCH) -> DataFrame:
     """Judge, route and log one run; returns ``file_name, status, row_count, reason``."""
-    done = _read_or_none(spark, zones.audit)
+    done = read_if_present(spark, zones.audit)
     if done is not None and done.where(F.col("run_id") == run_id).limit(1).count() > 0:
         return done.where(F.col("run_id") == run_id).select(
             F.col("filename").alias("file_name"), "status", "row_count", "reason"
         )
+    start = spark.range(1).select(F.lit(job).alias("job"), F.lit(run_id).alias("run_id"))
+    _overwrite_partitions(start.coalesce(1), zones.started, ["run_id"])
     log = audit_log(spark, base_log, zones, exclude_run=run_id)
     verdicts = checkpointed(ingest.file_verdicts(listing, lines, log))
     accepted = verdicts.where(F.col("status") == "VALID").select("file_path", "file_name")
@@ -176,7 +190,7 @@ def daily_file_ingestion(spark: SparkSession, tables_dir: str, zones_root: str |
 def ingest_route(spark: SparkSession, tables_dir: str, zones_root: str | None = None) -> DataFrame:
     """The typed rows one run appends to the raw zone."""
     zones = Zones(zones_root or new_run_dir(spark, "ingestion"))
-    run_id = uuid.uuid4().hex
+    run_id = unfinished_run(spark, zones) or uuid.uuid4().hex
     daily_file_ingestion(spark, tables_dir, zones.root, run_id)
     raw = read_raw_zone(spark, zones).where(F.col("run_id") == run_id)
     return raw.select("datetime", "CellID", "countrycode", "smsin", "smsout", "callin", "callout", "internet", "source_file")

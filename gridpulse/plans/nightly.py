@@ -14,7 +14,7 @@ from gridpulse.operators import warehouse as wh
 from gridpulse.plans import inputs
 from gridpulse.plans.batch import process_activity
 from gridpulse.plans.activity import SUMMARY_CTE
-from gridpulse.plans.ingestion import GATES_CTE, ROUTED_CTE, Zones, read_raw_zone, run_ingestion
+from gridpulse.plans.ingestion import GATES_CTE, ROUTED_CTE, Zones, read_raw_zone, run_ingestion, unfinished_run
 from gridpulse.plans.warehouse import publish_star
 from gridpulse.session import new_run_dir
 from gridpulse.sources.activity import RAW_WITH_SOURCE
@@ -63,11 +63,22 @@ def run_nightly(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_
     metrics: dict[str, object] = {"rows_in": None, "rows_rejected": None, "nulls_handled": None, "rows_published": None, "as_of": None}
     reasons: list[str] = []
     any_valid = False
+    zones = Zones(f"{root}/zones")
+    stage = STAGES[0]
+
+    def begin(name: str) -> None:
+        nonlocal stage
+        stage = name
+        if fail_stage == name:
+            raise RuntimeError(f"{name} stage failed on request")
+
     try:
-        if fail_stage in ("ingest", "validate"):
-            raise RuntimeError(f"{fail_stage} stage failed on request")
-        verdicts = run_ingestion(spark, listing, lines, base_log, Zones(f"{root}/zones"), run_id)
-        status["ingest"] = status["validate"] = "success"
+        begin("ingest")
+        ingestion_run = unfinished_run(spark, zones) or run_id  # one that an earlier night left unfinished comes first
+        verdicts = run_ingestion(spark, listing, lines, base_log, zones, ingestion_run)
+        status["ingest"] = "success"
+
+        begin("validate")
         files = ingest.manifest(listing)
         counts = ingest.blank_measures(files, lines).join(verdicts, "file_name", "left")
         row = counts.agg(
@@ -77,15 +88,14 @@ def run_nightly(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_
         ).first()
         metrics.update({k: int(row[k] or 0) for k in ("rows_in", "rows_rejected", "nulls_handled")})
         any_valid = verdicts.where(F.col("status") == "VALID").limit(1).count() > 0
+        status["validate"] = "success"
 
-        if fail_stage == "spark":
-            raise RuntimeError("spark stage failed on request")
-        accepted = read_raw_zone(spark, Zones(f"{root}/zones")).where(F.col("run_id") == run_id).select(*RAW_WITH_SOURCE)
+        begin("spark")
+        accepted = read_raw_zone(spark, zones).where(F.col("run_id") == ingestion_run).select(*RAW_WITH_SOURCE)
         summary = process_activity(spark, raw.select(*RAW_WITH_SOURCE).unionByName(accepted), grid_features, f"{root}/processed")
         status["spark"] = "success"
 
-        if fail_stage == "warehouse":
-            raise RuntimeError("warehouse stage failed on request")
+        begin("warehouse")
         dims_grid = wh.dim_grid(grid_features)
         dims_time = wh.dim_time(summary)
         fact = wh.fact_network_activity(summary, dims_time)
@@ -96,7 +106,9 @@ def run_nightly(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_
         metrics.update({"rows_published": int(stats["n"]), "as_of": stats["as_of"]})
         status["warehouse"] = "success"
     except Exception as failure:  # the record must be written whatever failed
-        reasons.append(f"stage failed: {next(s for s in STAGES if status[s] == 'failed')} ({type(failure).__name__})")
+        reasons.append(f"stage failed: {stage} ({type(failure).__name__})")
+        # the stages after it did not run, which counts as failed
+        reasons += [f"stage failed: {later} (not run)" for later in STAGES[STAGES.index(stage) + 1 :]]
     for key, value in metrics.items():
         if value is None:
             reasons.append(f"metric missing: {key}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
@@ -23,6 +24,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None when nothing has been written there or only empty results."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class EmptyTableError(RuntimeError):
     """Raised when a derived table that must hold rows is empty."""
 

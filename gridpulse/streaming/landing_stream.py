@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridpulse.plans.ingestion import Zones, run_ingestion
+from gridpulse.plans.ingestion import STREAM, Zones, run_ingestion
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -36,7 +36,7 @@ def start_landing_stream(spark: SparkSession, arrivals_dir: str, lines: DataFram
     def judge(batch: DataFrame, batch_id: int) -> None:
         # batch numbers begin at 0 in every checkpoint, so the run also carries the checkpoint's own id
         stream = batch.sparkSession.read.json(f"{checkpoint_dir}/metadata").first()["id"]
-        run_ingestion(batch.sparkSession, batch, lines, base_log, zones, f"{STREAM_RUN_PREFIX}{stream}-{batch_id:012d}")
+        run_ingestion(batch.sparkSession, batch, lines, base_log, zones, f"{STREAM_RUN_PREFIX}{stream}-{batch_id:012d}", job=STREAM)
 
     query = arrivals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(judge).trigger(availableNow=True).start()
     query.awaitTermination()
