@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions.time import add_hours
 from gridpulse.operators.ingest import base_name, delivered_date
+from gridpulse.session import checkpointed
 
 
-def delivered_periods(raw: DataFrame) -> DataFrame:
-    """``first_hour, last_hour`` of each unbroken run of dates for which a daily file exists."""
+def delivered_dates(raw: DataFrame) -> DataFrame:
+    """``date`` of each daily file, with ``first_hour, last_hour`` of the unbroken run of dates that it belongs to."""
     dates = raw.select("source_file").distinct().select(delivered_date(F.col("source_file")).alias("date")).where("date IS NOT NULL").distinct()
     # one row per date, so one task can number them
-    run = F.date_sub("date", F.row_number().over(Window.orderBy("date")))
-    midnight = F.col("date").cast("timestamp_ntz")
-    return dates.select(run.alias("run"), midnight.alias("day")).groupBy("run").agg(
-        F.min("day").alias("first_hour"), add_hours(F.max("day"), 23).alias("last_hour")
-    ).drop("run")
+    numbered = dates.withColumn("run", F.date_sub("date", F.row_number().over(Window.orderBy("date"))))
+    run, midnight = Window.partitionBy("run"), F.col("date").cast("timestamp_ntz")
+    return numbered.select("date", F.min(midnight).over(run).alias("first_hour"), add_hours(F.max(midnight).over(run), 23).alias("last_hour"))
 
 
 def activity_gaps(summary: DataFrame, raw: DataFrame) -> DataFrame:
@@ -26,20 +25,18 @@ def activity_gaps(summary: DataFrame, raw: DataFrame) -> DataFrame:
     A gap is what lies between two rows that follow each other, so only rows that exist are sorted and no missing hour
     is ever generated. The hours just before and after a delivered period bound the first and last gap.
     """
-    periods = raw.sparkSession.createDataFrame(delivered_periods(raw).collect(), "first_hour timestamp_ntz, last_hour timestamp_ntz")
-    cells = summary.select("grid_id").distinct()
-    bounds = periods.agg(F.collect_list(F.struct("first_hour", "last_hour"))).scalar()
-    expected = cells.select("grid_id", F.inline(bounds))
-    edges = expected.select("grid_id", "first_hour", F.explode(F.array(add_hours(F.col("first_hour"), -1), add_hours(F.col("last_hour"), 1))).alias("at"))
-    hour = F.to_date("timestamp").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("timestamp"))
-    seen = summary.select("grid_id", hour.alias("at")).distinct()
-    within = seen.join(F.broadcast(periods), F.col("at").between(F.col("first_hour"), F.col("last_hour")))  # one row per break in the deliveries
+    calendar = checkpointed(delivered_dates(raw))
+    periods = calendar.agg(F.collect_set(F.struct("first_hour", "last_hour"))).scalar()
+    around = F.array(add_hours(F.col("first_hour"), -1), add_hours(F.col("last_hour"), 1))
+    edges = summary.select("grid_id").distinct().select("grid_id", F.inline(periods)).select("grid_id", "first_hour", F.explode(around).alias("at"))
+    hour = F.col("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("timestamp"))
+    seen = summary.join(calendar, "date").select("grid_id", "first_hour", hour.alias("at")).distinct()
     following = F.lead("at").over(Window.partitionBy("grid_id", "first_hour").orderBy("at"))
-    gaps = within.select("grid_id", "first_hour", "at").unionByName(edges).withColumn("next", following).select(
+    gaps = seen.unionByName(edges).withColumn("next", following).select(
         "grid_id", add_hours(F.col("at"), 1).alias("gap_start"), add_hours(F.col("next"), -1).alias("gap_end")
     )
     hours = F.timestamp_diff("HOUR", "gap_start", "gap_end") + 1
-    newest = periods.agg(F.max("last_hour")).scalar()
+    newest = calendar.agg(F.max("last_hour")).scalar()
     return gaps.where("gap_end >= gap_start").select(
         "grid_id", "gap_start", "gap_end", hours.cast("bigint").alias("missing_hours"), (F.col("gap_end") == newest).alias("ongoing")
     )

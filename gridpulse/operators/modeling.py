@@ -14,13 +14,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.config import DEFAULTS, FEATURE_COLUMNS, MODEL_VERSION
 from gridpulse.functions.stats import approx_quantile, exact_quantiles
 from gridpulse.functions.time import add_hours, midnight, ntz_literal
+from gridpulse.operators.features import activity_features
+from gridpulse.session import checkpointed
 
 EXPLANATION_NOTE = "Probability of high activity in the next hour from the six request features."
 
@@ -121,6 +123,60 @@ def fit_classifier(train: DataFrame, model_type: str = "logistic", label_col: st
     return model
 
 
+def risk_known_at(summary: DataFrame, features: DataFrame) -> DataFrame | None:
+    """Risk scores of ``features`` from a model that has seen ``summary`` alone; None while it holds one class or no next hour."""
+    rows = training_set(activity_features(summary), activity_labels(summary, label_threshold(summary)))
+    rows = checkpointed(rows)
+    if rows.agg(F.count_distinct("high_activity")).first()[0] < 2:
+        return None
+    return risk_scores(fit_classifier(rows), features)
+
+
+def _rates(predicted: str) -> list[Column]:
+    """Precision, recall and balanced accuracy of a 0/1 column against ``high_activity``; an undefined rate is 0."""
+    p, y = F.col(predicted) == 1, F.col("high_activity") == 1
+
+    def share(part: Column, of: Column) -> Column:
+        return F.coalesce(F.try_divide(F.count_if(part & of), F.count_if(of)), F.lit(0.0))
+
+    recall = share(p, y)
+    return [share(y, p).alias("precision"), recall.alias("recall"), ((recall + share(~p, ~y)) / 2).alias("balanced_accuracy")]
+
+
+BACKTEST_SCHEMA = "test_date date, n_train bigint, n_test bigint, test_base_rate double, " + ", ".join(
+    f"{who}_{rate} double" for who in ("model", "naive") for rate in ("precision", "recall", "balanced_accuracy")
+)
+
+
+def daily_model_backtest(summary: DataFrame, earlier_dates: int = 7, model_type: str = "logistic") -> DataFrame:
+    """Refit the classifier for each date on all earlier ones and compare it with "the next hour is like this one".
+
+    Features with this and the next hour's activity are stored once; a date then costs one threshold from the
+    hours before it, one fit and one pass over its rows. One row per date with ``earlier_dates`` labelled dates before it.
+    """
+    hour = summary.select("grid_id", F.col("timestamp").alias("feature_timestamp"), F.col("total_activity").alias("activity"))
+    following = summary.select("grid_id", F.col("timestamp").alias("label_timestamp"), F.col("total_activity").alias("next_activity"), F.col("date").alias("label_date"))
+    features = activity_features(summary).withColumn("label_timestamp", add_hours(F.col("feature_timestamp"), 1))
+    rows = checkpointed(features.join(following, ["grid_id", "label_timestamp"]).join(hour, ["grid_id", "feature_timestamp"]))
+    per_date = rows.groupBy("label_date").agg(F.count(F.lit(1)).alias("n")).orderBy("label_date").collect()
+    results = []
+    for i, (date, n_test) in enumerate(per_date):
+        if i < earlier_dates:
+            continue
+        threshold = label_threshold(summary, cutoff=date)
+        judged = rows.withColumns({
+            "high_activity": (F.col("next_activity") >= threshold).cast("int"), "naive": (F.col("activity") >= threshold).cast("int"),
+        })
+        train, test = judged.where(F.col("label_date") < F.lit(date)), judged.where(F.col("label_date") == F.lit(date))
+        model_rates = (None, None, None)
+        if train.agg(F.count_distinct("high_activity")).first()[0] == 2:
+            scored = probability(fit_classifier(train, model_type), test)
+            model_rates = scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int")).agg(*_rates("predicted")).first()
+        base_rate, *naive_rates = test.agg(F.avg("high_activity"), *_rates("naive")).first()
+        results.append((date, sum(n for _, n in per_date[:i]), n_test, base_rate, *model_rates, *naive_rates))
+    return summary.sparkSession.createDataFrame(results, BACKTEST_SCHEMA)
+
+
 def model_type_of(model: PipelineModel) -> str:
     return "logistic" if hasattr(model.stages[-1], "coefficients") else "tree"
 

@@ -190,14 +190,14 @@ def grid_evidence(summary: DataFrame, features: DataFrame, scores: DataFrame, hi
                   risk: DataFrame | None, pipeline_healthy: bool | None, as_of=None) -> DataFrame:
     """One record per cell active at the as-of hour with everything an investigation needs.
 
-    Earlier alerts are summarised (count per type, latest time) rather than listed, so a record
+    All inputs are computed from rows up to the as-of hour. Alerts of the as-of hour itself don't count as earlier. Earlier alerts are summarised (count per type, latest time) rather than listed, so a record
     stays small however long the history is.
     """
     at = as_of_column(summary, as_of)
     now_rows = summary.where(F.col("timestamp") == at).select("grid_id", "timestamp", F.col("total_activity").alias("current_activity"))
     base = scores.select("grid_id", "timestamp", "baseline_activity", "anomaly_score", "direction")
     feats = features.select("grid_id", F.col("feature_timestamp").alias("timestamp"), *FEATURE_COLUMNS)
-    earlier = alerts.where(F.col("timestamp") <= at).groupBy("grid_id").agg(
+    earlier = alerts.where(F.col("timestamp") < at).groupBy("grid_id").agg(
         F.count(F.lit(1)).alias("alerts_total"),
         F.count_if(F.col("alert_type") == "HIGH_ACTIVITY").alias("high_activity_alerts"),
         F.count_if(F.col("alert_type") == "ACTIVITY_DROP").alias("drop_alerts"),
@@ -213,3 +213,39 @@ def grid_evidence(summary: DataFrame, features: DataFrame, scores: DataFrame, hi
     out = out.withColumn("pipeline_healthy", F.lit(pipeline_healthy).cast("boolean"))
     payload = [c for c in out.columns if c != "grid_id"]
     return out.select("grid_id", *payload, F.to_json(F.struct(*payload)).alias("evidence_json"))
+
+
+def latest_run_degraded(status: DataFrame | None) -> bool:
+    """True when the newest run-health record is unhealthy or has rejected rows, or when none exists."""
+    latest = None if status is None else status.agg(F.max_by(F.struct("healthy", "rows_rejected"), "generated_at")).first()[0]
+    return latest is None or not latest["healthy"] or (latest["rows_rejected"] or 0) > 0
+
+
+def incident_triage(summary: DataFrame, scores: DataFrame, alerts: DataFrame, degraded: bool, as_of=None,
+                    threshold: float = DEFAULTS.anomaly_high_score) -> DataFrame:
+    """Grade every cell active at the as-of hour from its anomaly score, the rules that fire and its last hour.
+
+    A high score alone asks for attention; with a rule, or an hour after another high score, it is HIGH. When the latest
+    pipeline run was degraded nothing is graded above ATTENTION. All inputs hold rows up to the as-of hour only.
+    """
+    at = as_of_column(summary, as_of)
+    high = F.col("anomaly_score") > threshold
+    history = scores.where(F.col("timestamp") < at).groupBy("grid_id").agg(
+        F.count_if(high).alias("prior_high"), F.bool_or(high & (F.col("timestamp") == add_hours(at, -1))).alias("high_before")
+    )
+    fired = alerts.where(F.col("timestamp") == at).groupBy("grid_id").agg(F.sort_array(F.collect_set("alert_type")).alias("rules"))
+    now = summary.where(F.col("timestamp") == at).select("grid_id", F.col("total_activity").alias("current_activity"))
+    scored = scores.where(F.col("timestamp") == at).select("grid_id", "baseline_activity", "anomaly_score", "direction")
+    rules = F.coalesce("rules", F.array().cast("array<string>"))
+    fires = F.size(rules) > 0
+    signal = (
+        F.when(F.col("anomaly_score").isNull(), None)
+        .when(high & (fires | F.coalesce("high_before", F.lit(False))), "HIGH")
+        .when(high | fires, "ATTENTION")
+        .otherwise("NORMAL")
+    )
+    graded = now.join(scored, "grid_id", "left").join(fired, "grid_id", "left").join(history, "grid_id", "left")
+    return graded.select(
+        "grid_id", "current_activity", "baseline_activity", "anomaly_score", "direction", rules.alias("rules"),
+        F.coalesce("prior_high", F.lit(0)).alias("prior_high"), signal.alias("signal_severity"), F.lit(degraded).alias("degraded"),
+    ).withColumn("severity", F.when(F.col("degraded") & (F.col("signal_severity") == "HIGH"), "ATTENTION").otherwise(F.col("signal_severity")))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.config import RAW_MEASURES
-
-from gridpulse.operators import aggregation, cleaning, geo, quality
+from gridpulse.operators import aggregation, alerts, cleaning, geo, quality
 from gridpulse.plans import inputs
 from gridpulse.session import new_run_dir
+from gridpulse.sources.activity import read_activity_table
 from gridpulse.sources.grid import grid_lookup
 from gridpulse.sources.sinks import write_csv, write_parquet, write_partitioned
+from gridpulse.sources.tables import table_path
 
 
 class OutputCheckError(RuntimeError):
@@ -73,3 +75,27 @@ def refresh_date_partitions(spark: SparkSession, raw: DataFrame, dates: Iterable
     fresh = cleaning.clean_activity(cleaning.canonicalize(raw)).where(F.col("date").isin(*[F.lit(d).cast("date") for d in wanted]))
     write_partitioned(fresh, table_path, "date")
     return spark.read.parquet(table_path).select(*cleaning.CLEAN_COLUMNS)
+
+
+def scaled_day_benchmark(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Time cleaning, summarising and alerting on one delivered day of a whole grid, with control figures.
+
+    Every stage writes its full result, which the next one reads, so the time covers all rows and columns.
+    """
+    out = output_dir or new_run_dir(spark, "day_benchmark")
+    stages = [
+        ("clean", lambda rows: cleaning.clean_activity(cleaning.canonicalize(rows)), "total_activity"),
+        ("summarise", aggregation.hourly_grid_summary, "total_activity"),
+        ("alert", alerts.alerts_of, "current_activity"),
+    ]
+    rows = read_activity_table(spark, table_path(tables_dir, "activity_day"))
+    rows_in, report = rows.count(), []
+    for number, (stage, work, measure) in enumerate(stages, start=1):
+        began = time.perf_counter()
+        write_parquet(work(rows), f"{out}/{stage}")
+        seconds = time.perf_counter() - began
+        rows = spark.read.parquet(f"{out}/{stage}")
+        rows_out, activity = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(measure), F.lit(0.0))).first()
+        report.append((number, stage, rows_in, rows_out, activity, seconds))
+        rows_in = rows_out
+    return spark.createDataFrame(report, "stage_no int, stage string, rows_in bigint, rows_out bigint, activity double, seconds double")

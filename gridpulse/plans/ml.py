@@ -59,7 +59,15 @@ def _standin_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.select("grid_id", F.col("feature_timestamp").alias("timestamp"), F.col("internet_share").alias("risk_score"))
 
 
-_MODELS: dict[tuple[str, str], PipelineModel] = {}
+_MODELS: dict[tuple, PipelineModel] = {}
+
+
+def _model_key(spark: SparkSession, tables_dir: str, model_type: str) -> tuple:
+    """Names a fitted model by the files that it was fitted on, so that changed data gets a new model."""
+    files = read_table(spark, tables_dir, "activity_raw").select(
+        F.struct("_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time").alias("changed")).alias("f")
+    )
+    return tables_dir, model_type, files.agg(F.sum(F.xxhash64("f").cast("decimal(38,0)"))).first()[0]
 
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +77,8 @@ def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, tables_dir: str, model_type: str = "logistic") -> PipelineModel:
-    """The classifier fitted on the training side of the split (memoised per data folder and type)."""
-    key = (tables_dir, model_type)
+    """The classifier fitted on the training side of the split (kept per type and state of the data)."""
+    key = _model_key(spark, tables_dir, model_type)
     if key not in _MODELS:
         train = split_rows(spark, tables_dir).where(F.col("split") == "train")
         _MODELS[key] = modeling.fit_classifier(train, model_type)
@@ -137,8 +145,12 @@ def model_importance(spark: SparkSession, tables_dir: str, model_type: str = "lo
     return after
 
 
-def risk_scores(spark: SparkSession, tables_dir: str, model_type: str = "logistic") -> DataFrame:
+def risk_scores(spark: SparkSession, tables_dir: str, model_type: str = "logistic", model_dir: str | None = None) -> DataFrame:
+    """Risk of every feature row, from the saved model in ``model_dir`` or else one fitted on these tables."""
     feats = features.activity_features(inputs.summary(spark, tables_dir))
+    if model_dir is not None:
+        model, meta = modeling.load_model(spark, model_dir)
+        return modeling.risk_scores(model, feats, meta["model_version"])
     return modeling.risk_scores(fitted_model(spark, tables_dir, model_type), feats)
 
 
@@ -164,6 +176,11 @@ def request_risk_scores(spark: SparkSession, tables_dir: str, model_type: str =
     return modeling.request_risk_scores(requests, fitted_model(spark, tables_dir, model_type))
 
 
+def daily_model_backtest(spark: SparkSession, tables_dir: str, earlier_dates: int = 7) -> DataFrame:
+    """How well the classifier would have done on each day, fitted on the days before it."""
+    return modeling.daily_model_backtest(inputs.summary_materialized(spark, tables_dir), earlier_dates)
+
+
 class ScoreValidationError(RuntimeError):
     """Raised when a score table has NaN, out-of-range or repeated rows."""
 
@@ -202,7 +219,7 @@ def ml_training_run(spark: SparkSession, tables_dir: str, model_type: str = "log
         import warnings
 
         warnings.warn("test accuracy above 0.95: check the features for leakage", stacklevel=2)
-    _MODELS[(tables_dir, model_type)] = model
+    _MODELS[_model_key(spark, tables_dir, model_type)] = model
     return result
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,10 +129,13 @@ def run_nightly(spark: SparkSession, listing: DataFrame, lines: DataFrame, base_
 
 
 def read_status_records(spark: SparkSession, root: str) -> DataFrame | None:
+    """Health records of all runs under ``root``; None when there is none yet."""
     try:
         return spark.read.schema(STATUS_SCHEMA).json(f"{root}/status/runs/*")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def nightly_run_status(spark: SparkSession, tables_dir: str, root: str | None = None, run_id: str | None = None) -> DataFrame:

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.config import DEFAULTS
-from gridpulse.functions.time import add_hours
-from gridpulse.operators import anomaly, features, geo, serving, warehouse
-from gridpulse.plans import inputs
+from gridpulse.functions.time import add_hours, ntz_literal
+from gridpulse.operators import anomaly, features, geo, modeling, serving, warehouse
+from gridpulse.operators.alerts import alerts_of
+from gridpulse.plans import inputs, nightly
 from gridpulse.plans.activity import SUMMARY_CTE
 from gridpulse.plans.alerting import ALERT_INPUT_CTE, rule_alerts
+from gridpulse.plans.anomaly import SCORES_CTE
 from gridpulse.plans.features import FEATURES_CTE
 from gridpulse.plans.geo import LOOKUP_CTE
+from gridpulse.plans.ingestion import GATES_CTE
 from gridpulse.plans.warehouse import DIM_GRID_CTE
+from gridpulse.session import checkpointed, new_run_dir
 
 HOTSPOTS_CTE = r""",
 now_at AS (SELECT max("timestamp") AS as_of FROM summary),
@@ -129,20 +133,63 @@ def grid_status_layer(spark: SparkSession, tables_dir: str, as_of=None, limit: i
     return geo.grid_status_layer(hot, alerts_now, inputs.lookup(spark, tables_dir))
 
 
-def grid_evidence(spark: SparkSession, tables_dir: str, as_of=None, with_risk: bool = True) -> DataFrame:
-    """One evidence record per cell active at as_of: activity, baseline, features, anomaly history,
-    earlier alerts, risk and the health of the latest ingestion."""
-    from gridpulse.plans import ingestion, ml
+def _status_records(spark: SparkSession, tables_dir: str, status_root: str | None) -> DataFrame | None:
+    """The stored run-health records; without a place to look, those of a run over the delivered tables."""
+    if status_root is None:
+        status_root = new_run_dir(spark, "nightly")
+        nightly.nightly_run_status(spark, tables_dir, status_root)
+    return nightly.read_status_records(spark, status_root)
+
 
+def _known_at(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    """The hourly summary as it stood at the as-of hour, stored once."""
     summary = inputs.summary_materialized(spark, tables_dir)
-    feats = features.activity_features(_feature_history(summary, as_of))
-    scores = anomaly.anomaly_scores(anomaly.baseline_hour_of_day(summary))
-    history = anomaly.anomaly_history(scores)
-    risk = ml.risk_scores(spark, tables_dir) if with_risk else None
-    verdicts = ingestion.file_verdicts(spark, tables_dir)
-    healthy = verdicts.where(F.col("status") == "VALID").limit(1).count() > 0
-    return serving.grid_evidence(summary, feats, scores, history, rule_alerts(spark, tables_dir), risk, healthy, as_of)
+    return summary if as_of is None else checkpointed(summary.where(F.col("timestamp") <= ntz_literal(as_of)))
+
+
+def grid_evidence(spark: SparkSession, tables_dir: str, as_of=None, with_risk: bool = True, status_root: str | None = None) -> DataFrame:
+    """One evidence record per cell active at as_of: activity, baseline, features, anomaly history,
+    earlier alerts, risk and the health of the latest pipeline run.
 
+    Nothing later than as_of enters: baselines, the activity floor and the risk model come from the rows up to it.
+    """
+    known = _known_at(spark, tables_dir, as_of)
+    feats = features.activity_features(_feature_history(known, as_of))
+    scores = anomaly.anomaly_scores(anomaly.baseline_hour_of_day(known))
+    risk = modeling.risk_known_at(known, feats) if with_risk else None
+    healthy = not serving.latest_run_degraded(_status_records(spark, tables_dir, status_root))
+    return serving.grid_evidence(known, feats, scores, anomaly.anomaly_history(scores), alerts_of(known), risk, healthy, as_of)
+
+
+def incident_triage(spark: SparkSession, tables_dir: str, as_of=None, status_root: str | None = None) -> DataFrame:
+    """Every cell active at as_of with the severity that its signals and the health of the latest run allow.
+
+    ``status_root`` is the folder of the nightly runs; without it one run over the delivered tables is recorded first.
+    """
+    known = _known_at(spark, tables_dir, as_of)
+    scores = checkpointed(anomaly.anomaly_scores(anomaly.baseline_hour_of_day(known)))
+    degraded = serving.latest_run_degraded(_status_records(spark, tables_dir, status_root))
+    return serving.incident_triage(known, scores, alerts_of(known), degraded, as_of)
+
+
+INCIDENT_TRIAGE_SQL = "WITH " + GATES_CTE + "," + ALERT_INPUT_CTE + SCORES_CTE[len(SUMMARY_CTE):] + r""",
+rejected AS (SELECT count(*) > 0 OR NOT EXISTS (SELECT 1 FROM verdicts WHERE status = 'VALID') AS degraded
+             FROM landing_lines l JOIN verdicts v ON l.file_path = v.file_path WHERE l.line_no > 1 AND v.status <> 'VALID'),
+now_at AS (SELECT max("timestamp") AS t FROM summary),
+fired AS (SELECT grid_id, list_sort(list(DISTINCT alert_type)) AS rules FROM alerts, now_at WHERE "timestamp" = t GROUP BY grid_id),
+past AS (SELECT grid_id, count(*) FILTER (WHERE anomaly_score > 3) AS n,
+                bool_or(anomaly_score > 3 AND "timestamp" = t - INTERVAL 1 HOUR) AS before
+         FROM scores, now_at WHERE "timestamp" < t GROUP BY grid_id),
+graded AS (
+  SELECT s.grid_id, s.total_activity AS current_activity, c.baseline_activity, c.anomaly_score, c.direction,
+         coalesce(f.rules, CAST([] AS VARCHAR[])) AS rules, coalesce(p.n, 0) AS prior_high,
+         CASE WHEN c.anomaly_score IS NULL THEN NULL
+              WHEN c.anomaly_score > 3 AND (f.rules IS NOT NULL OR coalesce(p.before, false)) THEN 'HIGH'
+              WHEN c.anomaly_score > 3 OR f.rules IS NOT NULL THEN 'ATTENTION' ELSE 'NORMAL' END AS signal_severity
+  FROM summary s JOIN now_at ON s."timestamp" = t LEFT JOIN scores c ON c.grid_id = s.grid_id AND c."timestamp" = t
+  LEFT JOIN fired f ON f.grid_id = s.grid_id LEFT JOIN past p ON p.grid_id = s.grid_id)
+SELECT g.*, degraded, CASE WHEN degraded AND signal_severity = 'HIGH' THEN 'ATTENTION' ELSE signal_severity END AS severity
+FROM graded g, rejected"""
 
 GRID_LOCATION_SQL = "WITH " + DIM_GRID_CTE + r"""
 SELECT grid_id, centroid_latitude, centroid_longitude, geometry_reference FROM dim_grid

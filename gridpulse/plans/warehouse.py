@@ -94,15 +94,15 @@ def star_schema(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 def publish_star(
     grid: DataFrame, time: DataFrame, fact: DataFrame, summary: DataFrame, location: str, mode: str = "overwrite",
-    jdbc_url: str | None = None,
+    jdbc_url: str | None = None, properties: dict | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Publish the three tables (replace or append), read them back and check them."""
     def target(name: str) -> str:
         return name if jdbc_url else f"{location}/{name}"
 
-    published_grid = publish_table(grid, target("dim_grid"), mode, jdbc_url)
-    published_time = publish_table(time, target("dim_time"), mode, jdbc_url)
-    published_fact = publish_table(fact, target("fact_network_activity"), mode, jdbc_url)
+    published_grid = publish_table(grid, target("dim_grid"), mode, jdbc_url, properties)
+    published_time = publish_table(time, target("dim_time"), mode, jdbc_url, properties)
+    published_fact = publish_table(fact, target("fact_network_activity"), mode, jdbc_url, properties)
     checks = warehouse.warehouse_checks(published_fact, published_grid, published_time, summary)
     failed = [r["check"] for r in checks.where("NOT ok").collect()]
     if failed:
@@ -110,10 +110,16 @@ def publish_star(
     return published_grid, published_time, published_fact
 
 
-def warehouse_load(spark: SparkSession, tables_dir: str, location: str | None = None, mode: str = "overwrite") -> DataFrame:
-    """Build, publish, read back and check the star schema; returns the published fact."""
+def warehouse_load(spark: SparkSession, tables_dir: str, location: str | None = None, jdbc_url: str | None = None,
+                   properties: dict | None = None) -> DataFrame:
+    """Build, publish, read back and check the star schema; returns the published fact.
+
+    The tables replace those published before, as Parquet under ``location`` or, with ``jdbc_url`` and its
+    connection ``properties``, in a database. ``upkeep.append_to_warehouse`` adds new hours to published Parquet tables.
+    """
     grid, time, fact, summary = star_schema(spark, tables_dir)
-    _, _, published_fact = publish_star(grid, time, fact, summary, location or new_run_dir(spark, "warehouse"), mode)
+    target = location or new_run_dir(spark, "warehouse")
+    _, _, published_fact = publish_star(grid, time, fact, summary, target, jdbc_url=jdbc_url, properties=properties)
     return published_fact
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -118,3 +119,42 @@ def test_raw_zone_without_an_accepted_file_is_empty(spark):
     zones = Zones(tempfile.mkdtemp(prefix="zones-"))
     run_ingestion(spark, listing, lines, empty_log(spark), zones, "only")
     assert read_raw_zone(spark, zones).count() == 0
+
+
+def without_audit(zones, half):
+    """What a run leaves that stops before its audit entries."""
+    shutil.copytree(zones.root, half.root, ignore=shutil.ignore_patterns("audit_log"), dirs_exist_ok=True)
+
+
+@pytest.mark.parametrize("files", [{name(1): [HEADER, VALID]}, {name(1): [HEADER]}], ids=["accepted", "all rejected"])
+def test_any_batch_job_continues_a_stopped_run(spark, files):
+    from gridpulse.plans import ingestion
+
+    listing, lines = zone(spark, files)
+    zones, half = (Zones(tempfile.mkdtemp(prefix="zones-")) for _ in range(2))
+    run_ingestion(spark, listing, lines, empty_log(spark), zones, "stopped")
+    without_audit(zones, half)
+    tables = tempfile.mkdtemp(prefix="tables-")
+    for table, df in (("landing_files", listing), ("landing_lines", lines), ("ingestion_log", empty_log(spark))):
+        df.write.parquet(f"{tables}/{table}.parquet")
+    accepted = len(files[name(1)]) - 1
+    assert ingestion.ingest_route(spark, tables, half.root).count() == accepted
+    assert ingestion.ingest_route(spark, tables, half.root).count() == 0
+    assert ingestion.read_raw_zone(spark, half).count() == accepted
+    assert spark.read.parquet(half.audit).where("run_id = 'stopped'").count() == 1
+    if not accepted:  # the file is in quarantine once per completed run
+        assert sorted(r.run_id for r in spark.read.parquet(half.quarantine).collect())[1:] == ["stopped"]
+
+
+def test_batch_job_leaves_a_stopped_stream_to_the_stream(spark):
+    from gridpulse.plans import ingestion
+
+    listing, lines = zone(spark, {name(1): [HEADER, VALID]})
+    zones, half = (Zones(tempfile.mkdtemp(prefix="zones-")) for _ in range(2))
+    run_ingestion(spark, listing, lines, empty_log(spark), zones, "stream-0", job=ingestion.STREAM)
+    without_audit(zones, half)
+    assert ingestion.unfinished_run(spark, half) is None
+    assert ingestion.unfinished_run(spark, half, ingestion.STREAM) == "stream-0"
+    run_ingestion(spark, listing, lines, empty_log(spark), half, "batch")
+    run_ingestion(spark, listing, lines, empty_log(spark), half, "stream-0", job=ingestion.STREAM)
+    assert ingestion.read_raw_zone(spark, half).count() == 1
