@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridpulse.config import MEASURES
 from gridpulse.functions.time import add_hours
-from gridpulse.operators.ingest import base_name, delivered_date
+from gridpulse.operators import cleaning
+from gridpulse.operators.ingest import RAW_ZONE_PREFIX, base_name, delivered_date, typed_rows
 from gridpulse.session import checkpointed
 
 
@@ -67,3 +69,28 @@ def raw_zone_audit(raw: DataFrame, log: DataFrame) -> DataFrame:
         .when(rows < expected, "incomplete").otherwise("surplus")
     )
     return stored.join(logged, "file_name", "full").select("file_name", rows.alias("stored_rows"), "logged_rows", state.alias("state"))
+
+
+def redelivery_comparison(duplicates: DataFrame, lines: DataFrame, raw: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Each cell-hour of a file delivered again, as stored and as it would be now.
+
+    ``duplicates`` has ``file_path, file_name``. Stored rows are those of a source file with the same base name; nothing is changed.
+    """
+    def hours(rows: DataFrame, side: str) -> DataFrame:
+        clean = cleaning.clean_activity(cleaning.canonicalize(rows))
+        sums = clean.groupBy(F.col("source_file").alias("file_path"), "grid_id", "timestamp").agg(
+            F.count(F.lit(1)).alias(f"{side}_rows"), F.sum("total_activity").alias(f"{side}_activity"), F.array(*[F.sum(m) for m in MEASURES]).alias(side)
+        )
+        return sums
+
+    # rows carry the path of the delivered file as their source, since two deliveries may have one name
+    delivered = typed_rows(duplicates.select("file_path", F.col("file_path").alias("file_name")), lines)
+    new = hours(delivered.withColumn("source_file", F.substring("source_file", len(RAW_ZONE_PREFIX) + 1, 1 << 30)), "new")
+    same_name = raw.withColumn("file_name", base_name(F.col("source_file"))).drop("source_file").join(duplicates, "file_name")
+    stored = hours(same_name.withColumnRenamed("file_path", "source_file"), "stored")
+    apart = F.exists(F.arrays_zip("stored", "new"), lambda m: F.abs(m["stored"] - m["new"]) > tolerance * F.greatest(F.abs(m["stored"]), F.abs(m["new"])))
+    change = F.when(F.col("stored").isNull(), "added").when(F.col("new").isNull(), "removed").when(apart, "changed").otherwise("same")
+    return stored.join(new, ["file_path", "grid_id", "timestamp"], "full").select(
+        "file_path", "grid_id", "timestamp", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), F.coalesce("new_rows", F.lit(0)).alias("new_rows"),
+        "stored_activity", "new_activity", change.alias("change"),
+    )

@@ -104,6 +104,38 @@ def quality_check(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def file_faults(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every fault of the files that the gates reject: ``file_path, line_no, column_name, fault, value``.
+
+    A wrong header or a file without rows is one fault; else each field that fails a check of the quality gate is one,
+    with its text as written and ``''`` for a field that is empty or missing at the end of its line.
+    """
+    schema = schema_check(manifest(listing), lines)
+    headed = schema.where("schema_ok").select("file_path", "file_name")
+
+    def whole_file(files: DataFrame, fault: str, value: Column) -> DataFrame:
+        return files.select("file_path", F.lit(1).alias("line_no"), F.lit("").alias("column_name"), F.lit(fault).alias("fault"), value.alias("value"))
+
+    first_lines = lines.where(F.col("line_no") == 1).select("file_path", "line")
+    wrong_header = whole_file(schema.where("NOT schema_ok").select("file_path").join(first_lines, "file_path", "left"), "header", F.col("line"))
+    fields = data_fields(headed, lines)
+    with_rows = fields.select("file_path").distinct()
+    no_rows = whole_file(headed.join(with_rows, "file_path", "left_anti"), "no_rows", F.lit(None).cast("string"))
+
+    def found(column: str, fault: Column) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), fault.alias("fault"), F.coalesce(F.col(column), F.lit("")).alias("value"))
+
+    checks = [
+        found("datetime", F.when(~is_valid_datetime(F.col("datetime")), "timestamp")),
+        found("CellID", F.when(F.coalesce("CellID", F.lit("")) == "", "missing_cell")),
+    ]
+    for m in RAW_MEASURES:
+        text = F.when(F.coalesce(F.col(m), F.lit("")) != "", F.col(m))
+        checks.append(found(m, F.when(~_is_number(text), "non_numeric").when(F.trim(text).try_cast("double") < 0, "negative")))
+    faulty = fields.select("file_path", "line_no", F.inline(F.filter(F.array(*checks), lambda c: c["fault"].isNotNull())))
+    return wrong_header.unionByName(no_rows).unionByName(faulty)
+
+
 def accepted_before(log: DataFrame) -> DataFrame:
     """Latest VALID attempt per file name in an audit log."""
     return log.where(F.col("status") == "VALID").groupBy(F.col("filename").alias("file_name")).agg(

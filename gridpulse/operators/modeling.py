@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,6 +143,12 @@ def _rates(predicted: str) -> list[Column]:
     return [share(y, p).alias("precision"), recall.alias("recall"), ((recall + share(~p, ~y)) / 2).alias("balanced_accuracy")]
 
 
+def judge(model: PipelineModel, test: DataFrame) -> Row:
+    """``n_test, test_base_rate, precision, recall, balanced_accuracy`` of a model on labelled rows."""
+    scored = probability(model, test).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+    return scored.agg(F.count(F.lit(1)).alias("n_test"), F.coalesce(F.avg("high_activity"), F.lit(0.0)).alias("test_base_rate"), *_rates("predicted")).first()
+
+
 BACKTEST_SCHEMA = "test_date date, n_train bigint, n_test bigint, test_base_rate double, " + ", ".join(
     f"{who}_{rate} double" for who in ("model", "naive") for rate in ("precision", "recall", "balanced_accuracy")
 )
@@ -170,8 +176,7 @@ def daily_model_backtest(summary: DataFrame, earlier_dates: int = 7, model_type:
         train, test = judged.where(F.col("label_date") < F.lit(date)), judged.where(F.col("label_date") == F.lit(date))
         model_rates = (None, None, None)
         if train.agg(F.count_distinct("high_activity")).first()[0] == 2:
-            scored = probability(fit_classifier(train, model_type), test)
-            model_rates = scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int")).agg(*_rates("predicted")).first()
+            model_rates = judge(fit_classifier(train, model_type), test)[2:]
         base_rate, *naive_rates = test.agg(F.avg("high_activity"), *_rates("naive")).first()
         results.append((date, sum(n for _, n in per_date[:i]), n_test, base_rate, *model_rates, *naive_rates))
     return summary.sparkSession.createDataFrame(results, BACKTEST_SCHEMA)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridpulse.operators import alerts, neighbours
+from gridpulse.operators import alerts, anomaly, incidents, neighbours
 from gridpulse.plans import inputs
 from gridpulse.plans.activity import SUMMARY_CTE
 from gridpulse.session import checkpointed, new_run_dir
@@ -140,3 +140,32 @@ def alert_neighbourhood(spark: SparkSession, tables_dir: str, gap: float = neigh
     summary = inputs.summary_materialized(spark, tables_dir)
     boxes = checkpointed(neighbours.cell_boxes(inputs.grid_features(spark, tables_dir)))
     return neighbours.alert_neighbourhood(checkpointed(alerts.alerts_of(summary)), summary, boxes, gap)
+
+
+def anomaly_incidents(spark: SparkSession, tables_dir: str, gap: float = neighbours.GAP) -> DataFrame:
+    """High anomaly scores merged into incidents, to tell a local rise from an area-wide event and a blip from a lasting one."""
+    scores = anomaly.anomaly_scores(anomaly.baseline_hour_of_day(inputs.summary(spark, tables_dir)))
+    boxes = checkpointed(neighbours.cell_boxes(inputs.grid_features(spark, tables_dir)))
+    return incidents.anomaly_incidents(scores, neighbours.neighbouring_cells(boxes, gap))
+
+
+ALERT_RECURRENCE_SQL = "WITH " + ALERT_INPUT_CTE + r""",
+seen AS (SELECT a.grid_id, a."timestamp", a.alert_type, k.k, count(s."timestamp") AS n
+         FROM alerts a, generate_series(1, 400) k(k) JOIN summary s ON s.grid_id = a.grid_id
+           AND s."timestamp" BETWEEN a."timestamp" - to_hours(24 * k.k + 1) AND a."timestamp" - to_hours(24 * k.k - 1)
+         GROUP BY ALL),
+again AS (SELECT a.grid_id, a."timestamp", a.alert_type, k.k, max(s."timestamp") AS t
+          FROM alerts a, generate_series(1, 400) k(k) JOIN alerts s ON s.grid_id = a.grid_id AND s.alert_type = a.alert_type
+            AND s."timestamp" BETWEEN a."timestamp" - to_hours(24 * k.k + 1) AND a."timestamp" - to_hours(24 * k.k - 1)
+          GROUP BY ALL)
+SELECT a.grid_id, a."timestamp", a.alert_type,
+       (SELECT count(*) FROM seen s WHERE (s.grid_id, s."timestamp", s.alert_type) = (a.grid_id, a."timestamp", a.alert_type)) AS observed_days,
+       (SELECT count(*) FROM again s WHERE (s.grid_id, s."timestamp", s.alert_type) = (a.grid_id, a."timestamp", a.alert_type)) AS recurring_days,
+       (SELECT max(t) FROM again s WHERE (s.grid_id, s."timestamp", s.alert_type) = (a.grid_id, a."timestamp", a.alert_type)) AS last_seen
+FROM alerts a"""
+
+
+def alert_recurrence(spark: SparkSession, tables_dir: str, hours: float = 1) -> DataFrame:
+    """Whether each alert's rule fired in its cell around the same hour on earlier days."""
+    summary = inputs.summary_materialized(spark, tables_dir)
+    return incidents.alert_recurrence(checkpointed(alerts.alerts_of(summary)), summary, hours)

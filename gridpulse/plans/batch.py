@@ -8,14 +8,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.config import RAW_MEASURES
-from gridpulse.operators import aggregation, alerts, cleaning, geo, quality
+from gridpulse.config import FEATURE_COLUMNS, RAW_MEASURES
+from gridpulse.operators import aggregation, alerts, anomaly, cleaning, features, geo, quality
 from gridpulse.plans import inputs
 from gridpulse.session import new_run_dir
 from gridpulse.sources.activity import read_activity_table
 from gridpulse.sources.grid import grid_lookup
 from gridpulse.sources.sinks import write_csv, write_parquet, write_partitioned
-from gridpulse.sources.tables import table_path
+from gridpulse.sources.tables import read_derived, table_path
 
 
 class OutputCheckError(RuntimeError):
@@ -77,6 +77,26 @@ def refresh_date_partitions(spark: SparkSession, raw: DataFrame, dates: Iterable
     return spark.read.parquet(table_path).select(*cleaning.CLEAN_COLUMNS)
 
 
+def cell_hour_signals(spark: SparkSession, summary_path: str, output_dir: str | None = None) -> DataFrame:
+    """Write one table with the activity, features, anomaly score and firing rules of every stored cell-hour.
+
+    Starts from a summary that an earlier run stored, so later raw rows change nothing until it is stored anew. Fails when it is
+    empty or repeats a cell-hour.
+    """
+    out = output_dir or new_run_dir(spark, "cell_hour_signals")
+    summary = read_derived(spark, summary_path, require_rows=True)
+    if not quality.grain_violations(summary, ["grid_id", "timestamp"]).isEmpty():
+        raise OutputCheckError("the stored summary repeats a cell-hour")
+    key = ["grid_id", "timestamp"]
+    feats = features.activity_features(summary).withColumnRenamed("feature_timestamp", "timestamp")
+    scores = anomaly.anomaly_scores(anomaly.baseline_hour_of_day(summary)).select(*key, "anomaly_score", "direction")
+    fired = alerts.alerts_of(summary).groupBy(*key).agg(F.sort_array(F.collect_set("alert_type")).alias("rules"))
+    signals = summary.select(*key, "total_activity").join(feats, key).join(scores, key, "left").join(fired, key, "left")
+    rules = F.coalesce("rules", F.array().cast("array<string>")).alias("rules")
+    write_parquet(signals.select(*key, "total_activity", *FEATURE_COLUMNS, "anomaly_score", "direction", rules), f"{out}/signals")
+    return spark.read.parquet(f"{out}/signals")
+
+
 def scaled_day_benchmark(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Time cleaning, summarising and alerting on one delivered day of a whole grid, with control figures.
 

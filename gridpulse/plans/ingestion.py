@@ -177,6 +177,12 @@ def ingest_duplicate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.duplicate_check(passed, log)
 
 
+def rejected_file_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fault in the rejected daily files, for the supplier to correct all at once."""
+    listing, lines, _ = _landing(spark, tables_dir)
+    return ingest.file_faults(listing, lines)
+
+
 def daily_file_ingestion(spark: SparkSession, tables_dir: str, zones_root: str | None = None, run_id: str | None = None,
                          processed_at: dt.datetime | None = None) -> DataFrame:
     """One complete run over the landing zone; zones default to a fresh folder under the shared dir."""
@@ -294,6 +300,23 @@ FILE_VERDICTS_SQL = "WITH " + GATES_CTE + r"""
 SELECT v.file_path, v.file_name, f.modified_at, v.status, v.row_count, v.reason
 FROM verdicts v JOIN landing_files f ON v.file_path = f.file_path"""
 
+REJECTED_FILE_FAULTS_SQL = "WITH " + GATES_CTE + r""",
+rejected AS (SELECT v.file_path, s.schema_ok FROM verdicts v JOIN sch s ON v.file_path = s.file_path WHERE v.status = 'REJECTED'),
+cells AS (
+  SELECT l.file_path, l.line_no, string_split(l.line, ',') AS p
+  FROM landing_lines l JOIN rejected r ON l.file_path = r.file_path AND r.schema_ok WHERE l.line_no > 1)
+SELECT r.file_path, 1 AS line_no, '' AS column_name, 'header' AS fault, l.line AS value
+FROM rejected r LEFT JOIN landing_lines l ON l.file_path = r.file_path AND l.line_no = 1 WHERE NOT r.schema_ok
+UNION ALL
+SELECT file_path, 1, '', 'no_rows', NULL FROM rejected WHERE schema_ok AND file_path NOT IN (SELECT file_path FROM cells)
+UNION ALL SELECT file_path, line_no, 'datetime', 'timestamp', coalesce(p[1], '') FROM cells WHERE NOT """ + _valid_time("p[1]") + r"""
+UNION ALL SELECT file_path, line_no, 'CellID', 'missing_cell', '' FROM cells WHERE coalesce(p[2], '') = ''""" + "".join(
+    rf"""
+UNION ALL SELECT file_path, line_no, '{m}', CASE WHEN {_is_number(f"p[{i}]")} THEN 'negative' ELSE 'non_numeric' END, p[{i}] FROM cells
+WHERE coalesce(p[{i}], '') <> '' AND (NOT {_is_number(f"p[{i}]")} OR TRY_CAST(trim(p[{i}]) AS DOUBLE) < 0)"""
+    for m, i in _MEASURE_POSITIONS
+)
+
 INGESTION_RERUN_SQL = "WITH " + GATES_CTE + r"""
 SELECT file_name, CASE WHEN status = 'VALID' THEN 'DUPLICATE' ELSE status END AS status, row_count,
        CASE WHEN status = 'VALID' THEN 'Duplicate ingestion attempt: ''' || file_name || ''' was already accepted'

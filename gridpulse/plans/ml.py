@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.config import FEATURE_COLUMNS
-from gridpulse.operators import anomaly, features, modeling
+from gridpulse.functions.time import ntz_literal
+from gridpulse.operators import aggregation, anomaly, cleaning, features, modeling
 from gridpulse.plans import inputs
 from gridpulse.plans.features import FEATURES_CTE
-from gridpulse.session import new_run_dir
+from gridpulse.session import checkpointed, new_run_dir
 from gridpulse.sources.sinks import write_parquet
-from gridpulse.sources.tables import read_table
+from gridpulse.sources.tables import read_if_present, read_table
 
 LABELS_CTE = r""",
 thr AS (SELECT quantile_cont(total_activity, 0.75) AS t FROM summary),
@@ -215,6 +216,8 @@ def ml_training_run(spark: SparkSession, tables_dir: str, model_type: str = "log
         "n_test", "accuracy", "precision", "recall", "test_base_rate", "tp", "tn", "fp", "fn",
     )
     write_parquet(metrics, f"{out}/metrics")
+    cut = ntz_literal(modeling.split_cut(split))
+    write_parquet(spark.range(1).select(cut.alias("cut"), F.lit(n_train).cast("bigint").alias("n_train")), f"{out}/fitted_on")
     if spark.read.parquet(f"{out}/metrics").first()["leakage_warning"]:
         import warnings
 
@@ -223,6 +226,38 @@ def ml_training_run(spark: SparkSession, tables_dir: str, model_type: str = "log
     return result
 
 
+def model_refresh(spark: SparkSession, training_dir: str, raw: DataFrame) -> DataFrame:
+    """Fit the classifier anew on ``raw``, compare it with the one saved by a training run, and publish the better one.
+
+    ``training_dir`` is the output folder of the training run. Both models are judged on the rows that neither has seen: those
+    after the later of their cuts. On a tie the current model stays. The better one is saved as ``published`` in that folder, for
+    ``risk_scores(..., model_dir=...)``, and is the current one for the next refresh.
+    """
+    published = f"{training_dir}/published"
+    in_use = published if read_if_present(spark, f"{published}/fitted_on") is not None else training_dir
+    current, _ = modeling.load_model(spark, f"{in_use}/model")
+    current_cut, current_rows = spark.read.parquet(f"{in_use}/fitted_on").first()
+
+    summary = checkpointed(aggregation.hourly_grid_summary(cleaning.clean_activity(cleaning.canonicalize(raw))))
+    labels = modeling.activity_labels(summary, modeling.label_threshold(summary))
+    rows = checkpointed(modeling.chronological_split(modeling.training_set(features.activity_features(summary), labels)))
+    train, new_cut = rows.where("split = 'train'"), modeling.split_cut(rows)
+    new = modeling.fit_classifier(train)
+    test = rows.where(F.col("label_timestamp") >= ntz_literal(max(current_cut, new_cut)))
+
+    fitted = {"current": (current, current_rows, current_cut), "new": (new, train.count(), new_cut)}
+    report = {name: modeling.judge(model, test) for name, (model, _, _) in fitted.items()}
+    better = "new" if report["new"]["balanced_accuracy"] > report["current"]["balanced_accuracy"] else "current"
+    model, n_train, cut = fitted[better]
+    if better == "new" or in_use != published:
+        modeling.save_model(model, f"{published}/model")
+        write_parquet(spark.range(1).select(ntz_literal(cut).alias("cut"), F.lit(n_train).cast("bigint").alias("n_train")), f"{published}/fitted_on")
+    return spark.createDataFrame(
+        [(name, fitted[name][1], *report[name], name == better) for name in fitted],
+        "candidate string, n_train bigint, n_test bigint, test_base_rate double, precision double, recall double, balanced_accuracy double, published boolean",
+    )
+
+
 def ml_batch_scoring_run(spark: SparkSession, tables_dir: str, model_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Score every feature row with the saved model, attach anomalies, validate, save, report."""
     out = output_dir or new_run_dir(spark, "scoring")

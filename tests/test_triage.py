@@ -90,3 +90,19 @@ def test_backtest_uses_only_earlier_days(spark):
 def test_backtest_without_a_second_class(spark):
     report = modeling.daily_model_backtest(summary_rows(spark, [(1, h, 5) for h in range(24 * 3)]), earlier_dates=2).collect()
     assert [(r.model_recall, r.naive_recall, r.naive_balanced_accuracy) for r in report] == [(None, 1.0, 0.5)]
+
+
+def test_refresh_keeps_the_current_model_on_a_tie(spark, sf001, tmp_path):
+    """Fitted again on the same rows, the new model is no better; the published one is in use from then on."""
+    ml.ml_training_run(spark, sf001, output_dir=str(tmp_path))
+    raw = inputs.raw_activity(spark, sf001)
+    first = {r.candidate: r for r in ml.model_refresh(spark, str(tmp_path), raw).collect()}
+    assert first["current"].published and not first["new"].published and first["current"].balanced_accuracy > 0.6
+    assert first["current"].n_train == first["new"].n_train and first["current"].n_test == first["new"].n_test
+    published = f"{tmp_path}/published"
+    assert ml.risk_scores(spark, sf001, model_dir=f"{published}/model").where("risk_score BETWEEN 0 AND 1").count() > 0
+    changed = raw.where("smsin IS NOT NULL OR callin IS NOT NULL")
+    again = ml.model_refresh(spark, str(tmp_path), changed).collect()
+    assert sum(r.published for r in again) == 1
+    best = max(again, key=lambda r: r.balanced_accuracy).balanced_accuracy
+    assert next(r for r in again if r.published).balanced_accuracy == best
