@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm.components import connected_components, spread_smallest
+from gridpulse.functions.components import connected_components
+from gridpulse.llm.components import spread_smallest
 from gridpulse.session import checkpointed
 from gridpulse.sources.tables import read_table
 
