@@ -22,8 +22,9 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _SPACED_WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _ONLY_PYTHON_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
-# Entries that a worker keeps before it starts its cache anew; a few hundred bytes each.
-CACHE_LIMIT = 500_000
+# Entries that a worker keeps at most, with about 200 bytes each.
+CACHE_LIMIT = 800_000
+LONGEST = 64  # characters of a piece that is kept
 
 
 def read_tokenizer(path: str) -> str:
@@ -79,24 +80,29 @@ def words(text: str) -> list[str]:
 
 
 class PieceCache(dict):
-    """What ``encode`` gives for each piece, computed once; starts anew when it is full.
+    """What ``encode`` gives for each piece, mostly computed once.
 
-    A comma or full stop after a letter is a pre-token of its own, so ``word,`` is taken from
-    ``word`` and ``,`` and only ``word`` goes to the encoder.
+    When it is full, what it holds becomes the older half: a piece found there comes back, so frequent pieces stay, and the
+    rest goes at the next turn. Pieces longer than ``LONGEST`` are not kept, so entries are small and memory is bounded.
+    A comma or full stop after a letter is a pre-token of its own, so ``word,`` is put together from ``word`` and ``,`` and
+    takes no entry.
     """
 
     def __init__(self, encode, limit: int = CACHE_LIMIT):
         super().__init__()
-        self._encode, self._limit = encode, limit
+        self._encode, self._half, self._older = encode, limit // 2, {}
 
     def __missing__(self, piece: str):
-        if len(self) >= self._limit:
-            self.clear()
         if piece[-1] in ",." and piece[-2:-1].isalpha():
-            value = self[piece[:-1]] + self[piece[-1]]
-        else:
+            return self[piece[:-1]] + self[piece[-1]]
+        value = self._older.get(piece)
+        if value is None:
             value = self._encode(piece)
-        self[piece] = value
+        if len(piece) <= LONGEST:
+            if len(self) >= self._half:
+                self._older = dict(self)
+                self.clear()
+            self[piece] = value
         return value
 
 
