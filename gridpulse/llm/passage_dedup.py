@@ -263,7 +263,7 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
         *([F.struct(*carried).alias("row")] if carried else []),
     ).withColumn("version", F.xxhash64("text"))
     key = ["id", "version"]
-    # both joins below use the keys of this, so the texts are shuffled once where no columns are carried
+    # both joins below read the same columns by the same keys, so the texts are shuffled once
     numbered = texts.withColumn("copy", F.row_number().over(Window.partitionBy(key).orderBy("version")))
     anchors = texts.select(*key, "text").mapInArrow(
         lambda b: _merged(_list_anchors(b)), "anchor long, id long, version long, first long"
@@ -272,9 +272,10 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
     by_document = repeated.groupBy(key).agg(
         F.collect_set("first").alias("firsts"), F.collect_set(F.when(F.col("places") > _COMMON, F.col("first"))).alias("common")
     )
+    kept_row = ["row"] if carried else []
     strings = (
         numbered.join(by_document, key)
-        .select(*key, "copy", "text", "firsts", "common")
+        .select(*key, "copy", "text", "firsts", "common", *kept_row)
         .mapInArrow(lambda b: _merged(_cut_strings(b), 5000), "anchor long, string binary, id long, version long, first long")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "string", *key, "first")
@@ -284,7 +285,6 @@ def without_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame
         .groupBy(key)
         .agg(F.collect_list(F.struct("first", "count")).alias("runs"))
     )
-    kept_row = ["row"] if carried else []
 
     def cut(batches):
         for batch in batches:
@@ -314,11 +314,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     A character that is cut in part goes whole. Rows in which nothing repeats stay as they are, also
     those without text.
     """
-    cut = without_repeats(docs, tuple(docs.columns))
-    columns = [
-        F.when(F.col("n_removed") > 0, _text("kept")).otherwise(F.col("row.text")).alias(c) if c == "text" else F.col(f"row.{c}").alias(c)
-        for c in docs.columns
-    ]
+    others = [c for c in docs.columns if c != "text"]
+    cut = without_repeats(docs.withColumn("without_text", F.isnull("text")), (*others, "without_text"))
+    whole = F.when(~F.col("row.without_text"), F.col("kept").cast("string"))
+    text = F.when(F.col("n_removed") > 0, _text("kept")).otherwise(whole)
+    columns = [text.alias(c) if c == "text" else F.col(f"row.{c}").alias(c) for c in docs.columns]
     return cut.select(*columns, "n_removed").where((F.col("n_removed") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]")).drop("n_removed")
 
 
