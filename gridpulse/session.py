@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/gridpulse/{job}/{uuid.uuid4().hex}"
 
 
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
+
+
+@contextmanager
+def recorded_tables(paths: list[str]):
+    """Adds the folder of every table that ``checkpointed`` writes inside this block to ``paths``."""
+    token = _recorded.set(paths)
+    try:
+        yield
+    finally:
+        _recorded.reset(token)
+
+
+def drop_tables(paths: list[str], unless_read_by) -> None:
+    """Delete tables recorded by ``recorded_tables`` in this run, but for those that a DataFrame still reads."""
+    spark = unless_read_by.sparkSession
+    files, jvm = unless_read_by.inputFiles(), spark._jvm
+    needed = {path for path in paths if any(path.rsplit("/", 1)[1] in file for file in files)}
+    for path in set(paths) - needed:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    paths[:] = needed
+
+
 def checkpointed(df):
     """Cut a long lineage: write ``df`` once as Parquet under the shared folder and read it back.
 
@@ -58,5 +84,8 @@ def checkpointed(df):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "materialized")
+    recorded = _recorded.get()
+    if recorded is not None:
+        recorded.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -89,3 +89,15 @@ def test_read_derived_csv_and_empty(spark):
     df.limit(0).write.parquet(f"{folder}/empty")
     with pytest.raises(EmptyTableError):
         read_derived(spark, f"{folder}/empty", require_rows=True)
+
+
+def test_only_recorded_tables_that_nothing_reads_are_deleted(spark):
+    from gridpulse.session import checkpointed, drop_tables, recorded_tables
+
+    kept, paths = checkpointed(spark.range(3)), []
+    with recorded_tables(paths):
+        gone, needed = checkpointed(spark.range(4)), checkpointed(spark.range(5))
+    (gone_folder,), (needed_folder,) = ({os.path.dirname(f.removeprefix("file://")) for f in df.inputFiles()} for df in (gone, needed))
+    drop_tables(paths, unless_read_by=needed.where("id > 1"))
+    assert not os.path.exists(gone_folder) and os.path.exists(needed_folder) and len(paths) == 1
+    assert (kept.count(), needed.count()) == (3, 5)
