@@ -30,7 +30,7 @@ from gridpulse.sources.tables import read_table
 
 LENGTH = 100
 _GRAM = 24  # bytes of an anchor
-_PART = 1 << 23  # bytes of a text that are looked through at once
+_PART = 1 << 20  # bytes of a text that are looked through at once; a task needs some 50 times as much memory
 _PLACE = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX2 = np.uint64(0xBF58476D1CE4E5B9)

@@ -144,3 +144,18 @@ def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(10, 60)] + [(5, 4), (4, 4)]
     found = connected_components(spark.createDataFrame(path, "a long, b long")).collect()
     assert {r.id: r.component for r in found} == {**{i: 10 for i in range(10, 61)}, 4: 4, 5: 4}
+
+
+def test_long_texts_are_looked_through_in_parts(monkeypatch):
+    """Each window has the anchor that it has in the whole text, and none is lost or doubled where parts meet."""
+    text = np.random.default_rng(8).integers(97, 101, 3000, np.uint8).tobytes()
+
+    def anchors():
+        h, first, count = passage_dedup.anchor_runs(text)
+        return np.repeat(first, count), np.repeat(h, count), np.concatenate([np.arange(a, a + n) for a, n in zip(first, count)])
+
+    _, whole, windows = anchors()
+    assert windows.tolist() == list(range(len(text) - passage_dedup.LENGTH + 1))
+    monkeypatch.setattr(passage_dedup, "_PART", 257)
+    _, parts, windows = anchors()
+    assert windows.tolist() == list(range(len(text) - passage_dedup.LENGTH + 1)) and parts.tolist() == whole.tolist()
