@@ -116,21 +116,22 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     order = checkpointed(
         neighbours(read.select("doc_id", "text_hash", F.char_length("text").cast("long").alias("n_chars")))
     )
-    # both joins below use the same columns and keys of this, so the texts are shuffled once
-    hashed = read.withColumn("sketch", sketch(F.col("text")))
+    # both joins below read the same columns by the same keys, so the texts are shuffled once; sketches are made
+    # after it, as their hashes take more room than they save
+    own_sketch = sketch(F.col("text"))
     wanted = F.expr("left(text, cast(floor(asker_chars / 3) as int))")
     following = (
-        hashed.alias("d")
+        read.alias("d")
         .join(order.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("d.text_hash") == F.col("o.text_hash")))
         .select("d.*", "asker_id", "asker_hash", "asker_chars")
         .groupBy("asker_id", "asker_hash")
-        .agg(F.first(F.struct(wanted.alias("text"), "sketch", "text_hash")).alias("next"))
+        .agg(F.first(F.struct(wanted.alias("text"), own_sketch.alias("sketch"), "text_hash")).alias("next"))
     )
     kept = F.expr("left(text, cast(n_chars - floor(n_chars / 3) as int))")
     edited = F.concat(kept, F.col("next.text"))
     return (
-        hashed.join(following, F.col("doc_id").eqNullSafe(F.col("asker_id")) & (F.col("text_hash") == F.col("asker_hash")))
-        .withColumn("n_chars", F.char_length("text").cast("long"))
+        read.join(following, F.col("doc_id").eqNullSafe(F.col("asker_id")) & (F.col("text_hash") == F.col("asker_hash")))
+        .withColumns({"n_chars": F.char_length("text").cast("long"), "sketch": own_sketch})
         .withColumn("edited", edited)
         .withColumn("edited_sketch", sketch(F.col("edited")))
         .select(
