@@ -1,8 +1,7 @@
 """Geography: polygons attached to activity, coverage, centroids and the map status layer.
 
 The grid lookup has one row per usable feature and grows with the number of cells only, never
-with time. It is broadcast only after a bounded row count proves it small; otherwise the joins
-shuffle on ``grid_id``.
+with time. Joins carry no hint: adaptive execution broadcasts the lookup while it is small.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ def top_hotspots_geo(summary: DataFrame, lookup: DataFrame, k: int = 10) -> Data
     against the k ids, so both joined sides are bounded by k.
     """
     top = cell_totals(summary).orderBy(F.desc("total_activity"), "grid_id").limit(k)
-    # the id side holds at most k rows; the polygon side is size-checked
+    # the id side holds at most k rows
     polygons = lookup.join(F.broadcast(top.select("grid_id")), "grid_id", "left_semi")
     return top.join(polygons, "grid_id", "left").select("grid_id", "total_activity", "feature_id", "geometry")
 

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridpulse.operators.ingest import manifest
 from gridpulse.plans.ingestion import STREAM, Zones, run_ingestion
+from gridpulse.session import checkpointed
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -34,9 +36,12 @@ def start_landing_stream(spark: SparkSession, arrivals_dir: str, lines: DataFram
     arrivals = spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(arrivals_dir)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
+        if manifest(batch).isEmpty():  # other entries get no verdict
+            return
+        own_lines = checkpointed(lines.join(batch.select("file_path"), "file_path", "left_semi"))  # the gates read them several times
         # batch numbers begin at 0 in every checkpoint, so the run also carries the checkpoint's own id
         stream = batch.sparkSession.read.json(f"{checkpoint_dir}/metadata").first()["id"]
-        run_ingestion(batch.sparkSession, batch, lines, base_log, zones, f"{STREAM_RUN_PREFIX}{stream}-{batch_id:012d}", job=STREAM)
+        run_ingestion(batch.sparkSession, batch, own_lines, base_log, zones, f"{STREAM_RUN_PREFIX}{stream}-{batch_id:012d}", job=STREAM)
 
     query = arrivals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(judge).trigger(availableNow=True).start()
     query.awaitTermination()
