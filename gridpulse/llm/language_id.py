@@ -3,14 +3,18 @@
 A text is read as phrases, each the longest run of letters that also stands somewhere in a sample
 of a language. In its own language a text needs few phrases, in others many. A suffix automaton of the sample
 follows all its substrings at once: reading a letter is one step, and a phrase ends where no step is left.
-The phrase count, normalised by the text's length and the logarithm of the sample's, estimates how many bits a
-letter costs in that language; the cheapest language wins.
+A phrase costs the same in every language, so the language that needs fewest for the length of the text wins. A
+language with little labelled text explains little of any other text and can't win by being small.
+
+Letters are read as their UTF-8 bytes, which keeps all letters of all scripts apart.
 """
 
 from __future__ import annotations
 
+import functools
 import math
-from collections import Counter
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -20,64 +24,86 @@ from pyspark.sql import functions as F
 from gridpulse.sources.tables import read_table
 
 UNDETERMINED = "und"
-# The labelled sample of each language: so many documents at most, and so many characters of each.
+# What is learnt: the languages with most labelled texts, from so many texts of each, so many passages of so many
+# characters from anywhere in those texts.
+MAX_LANGUAGES = 100
 SAMPLE_DOCS = 150
-SAMPLE_CHARS = 300
+SAMPLE_PASSAGES = 150
+PASSAGE_CHARS = 300
 
-ALPHABET = 60
-_SPACE, _OTHER, _PAD, _FIRST = 0, 1, 2, 3  # symbols; letters of the samples come after
-_BLOCK = 256  # symbols that are parsed in a row; a phrase ends at the end of a block
+_SPACE = 32
+_PAD, _UNKNOWN = 0, 1  # columns of an automaton; those of the sample's bytes come after
+_BLOCK = 256  # bytes that are parsed in a row; a phrase ends at the end of a block
 _CHUNK_CHARS = 1_000_000
 
 
 def labelled_sample(docs: DataFrame, learn_from: Column) -> dict[str, str]:
-    """Text per language from ``SAMPLE_DOCS`` labelled documents each, chosen by a hash of their text."""
-    known = docs.where(learn_from & F.col("lang").isNotNull() & (F.length("text") > 0))
-    different = F.count_distinct(F.xxhash64("text")).alias("n")  # copies are drawn together and count once
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(different).collect()}  # one row per language
+    """Text per language from labelled documents, chosen by hashes of their texts.
+
+    Each of ``SAMPLE_DOCS`` texts gives one passage, then each a second one, until ``SAMPLE_PASSAGES`` are found. So
+    samples are equally long, but for languages with less labelled text.
+    """
+    known = docs.where(learn_from & F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "lang", F.xxhash64("text").alias("hash"), "text"
+    )
+    different = F.count_distinct("hash").alias("n")  # copies are drawn together and count once
+    largest = known.groupBy("lang").agg(different).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
+    sizes = {r["lang"]: r["n"] for r in largest.collect()}
     if not sizes:
         return {}
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    drawn = F.pmod("hash", F.lit(1 << 40)) / F.lit(float(1 << 40))
     share = F.element_at(F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, 3.0 * SAMPLE_DOCS / n))), F.col("lang"))
-    first = Window.partitionBy("lang").orderBy("drawn", "part")
-    rows = (
-        known.select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("part"), drawn.alias("drawn"))
+    of_text = Window.partitionBy("lang", "hash").orderBy(F.xxhash64("hash", "at"), "at")
+    of_language = Window.partitionBy("lang").orderBy("turn", "drawn", "hash")
+    texts = (
+        known.withColumn("drawn", drawn)
         .where(F.col("drawn") < share)
-        .distinct()
-        .withColumn("n", F.row_number().over(first))
+        .dropDuplicates(["lang", "hash"])
+        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "hash")))
         .where(F.col("n") <= SAMPLE_DOCS)
+    )
+    passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), F.lit(0))
+    rows = (
+        texts.select("lang", "hash", "drawn", F.posexplode(passages).alias("at", "passage"))
+        .withColumn("turn", F.row_number().over(of_text))
+        .where(F.col("turn") <= SAMPLE_PASSAGES)
+        .withColumn("n", F.row_number().over(of_language))
+        .where(F.col("n") <= SAMPLE_PASSAGES)
         .orderBy("lang", "n")
-        .collect()  # bounded by the two limits for each language
+        .collect()  # bounded by the limits above
     )
-    return {lang: "\n".join(r["part"] for r in rows if r["lang"] == lang) for lang in sorted({r["lang"] for r in rows})}
+    return {lang: "\n".join(r["passage"] for r in rows if r["lang"] == lang) for lang in sorted({r["lang"] for r in rows})}
 
 
-def symbol_table(samples: dict[str, str]) -> np.ndarray:
-    """The symbol of each code point below 65,536."""
-    letters = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
-    table = np.array([_OTHER if chr(c).isalpha() else _SPACE for c in range(1 << 16)], np.uint8)
-    for k, (c, _) in enumerate(sorted(letters.most_common(ALPHABET))):
-        if ord(c) < len(table):
-            table[ord(c)] = _FIRST + k
-    return table
+@functools.cache
+def letter_table() -> np.ndarray:
+    """For each code point, whether it is a letter or a mark on one."""
+    points = map(chr, range(sys.maxunicode + 1))
+    return np.fromiter((c.isalpha() or unicodedata.category(c)[0] == "M" for c in points), bool, sys.maxunicode + 1)
 
 
-def symbols(text: str, table: np.ndarray) -> np.ndarray:
-    """Lower-case letters as symbols, with one space for all that stands between words."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    found = table[np.minimum(points, len(table) - 1)]
-    found[points >= len(table)] = _OTHER
-    space = found == _SPACE
-    space[1:] &= space[:-1].copy()
-    space[:1] = False
-    return found[~space]
+def letter_bytes(text: str, letters: np.ndarray) -> np.ndarray:
+    """Lower-case letters as UTF-8, with one space for all that stands between words."""
+    parts = []
+    for at in range(0, len(text), _CHUNK_CHARS):
+        points = np.frombuffer(text[at : at + _CHUNK_CHARS].lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+        space = ~letters[points]
+        again = space.copy()
+        again[1:] &= space[:-1]
+        again[:1] = False
+        words = np.where(space, np.uint32(_SPACE), points)[~again]
+        parts.append(np.frombuffer(words.tobytes().decode("utf-32-le").encode(), np.uint8))
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint8)
 
 
-def suffix_automaton(text: np.ndarray, n_symbols: int) -> np.ndarray:
-    """Next states as a table ``[state, symbol]``; state 1 is the start, 0 says that no step is left."""
+def suffix_automaton(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Next states as a table ``[state, column]``, and the column of each byte.
+
+    State 1 is the start and -1 says that no step is left. State 0 stands for a byte that the sample doesn't have.
+    """
     steps, link, length = [{}, {}], [0, 0], [0, 0]
     last = 1
-    for c in text.tolist():
+    for c in sample.tolist():
         new = len(steps)
         steps.append({})
         link.append(1)
@@ -100,43 +126,44 @@ def suffix_automaton(text: np.ndarray, n_symbols: int) -> np.ndarray:
                     steps[p][c] = copy
                     p = link[p]
         last = new
-    table = np.zeros((len(steps), n_symbols), np.int32)
+    known = np.unique(sample)
+    columns = np.full(256, _UNKNOWN, np.int32)
+    columns[0] = _PAD  # no letter has this byte
+    columns[known] = np.arange(len(known)) + _UNKNOWN + 1
+    table = np.full((len(steps), len(known) + _UNKNOWN + 1), -1, np.int32)
     for state, row in enumerate(steps):
-        table[state, list(row)] = list(row.values())
+        table[state, columns[list(row)]] = list(row.values())
     table[:, _PAD] = np.arange(len(steps))
-    return table
+    return table, columns
 
 
-def count_phrases(blocks: np.ndarray, automaton: np.ndarray) -> np.ndarray:
-    """Phrases that each column of ``blocks`` (symbols by position) needs."""
-    width = automaton.shape[1]
-    steps, start = automaton.ravel(), np.maximum(automaton[1], 1)
-    state = np.ones(blocks.shape[1], np.int32)
-    phrases = np.ones(blocks.shape[1], np.int32)
+def count_phrases(blocks: np.ndarray, automaton: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Phrases that each column of ``blocks`` (bytes by position, then zeros) needs."""
+    table, columns = automaton
+    width, steps, start = table.shape[1], table.ravel(), np.maximum(table[1], 0)
+    state = np.zeros(blocks.shape[1], np.int32)
+    phrases = np.zeros(blocks.shape[1], np.int32)
     for row in blocks:
-        after = steps.take(state * width + row)
-        ended = after == 0
+        column = columns.take(row)
+        after = steps.take(state * width + column)
+        ended = after < 0
         phrases += ended
-        state = np.where(ended, start.take(row), after)
+        state = np.where(ended, start.take(column), after)
     return phrases
 
 
-def parse_costs(texts: list[str], table: np.ndarray, automata: list[tuple[np.ndarray, int]]) -> np.ndarray:
-    """Bits per symbol of each text in each language."""
-    found = [symbols(t, table) for t in texts]
+def parse_phrases(texts: list[str], letters: np.ndarray, automata: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases that each text needs in each language, and the bytes of its letters."""
+    found = [letter_bytes(t, letters) for t in texts]
     n_blocks = [-(-len(f) // _BLOCK) for f in found]
     starts = np.cumsum([0, *n_blocks])
-    flat = np.full(starts[-1] * _BLOCK, _PAD, np.int32)
+    flat = np.zeros(starts[-1] * _BLOCK, np.uint8)
     for f, at in zip(found, starts):
         flat[at * _BLOCK : at * _BLOCK + len(f)] = f
     blocks = np.ascontiguousarray(flat.reshape(-1, _BLOCK).T)
     owner = np.repeat(np.arange(len(texts)), n_blocks)
-    lengths = np.maximum([len(f) for f in found], 1)
-    costs = [
-        np.bincount(owner, count_phrases(blocks, steps), len(texts)) * math.log2(size + 1) / lengths
-        for steps, size in automata
-    ]
-    return np.array(costs).T
+    phrases = [np.bincount(owner, count_phrases(blocks, a), len(texts)) for a in automata]
+    return np.array(phrases).T, np.array([len(f) for f in found])
 
 
 def identify(docs: DataFrame, samples: dict[str, str], carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -144,22 +171,24 @@ def identify(docs: DataFrame, samples: dict[str, str], carried: tuple[str, ...]
 
     ``row`` is a struct of the columns named in ``carried``, which have no part in the prediction.
 
-    ``score`` is how much cheaper the best language is than the next, 0 to 1; ``cost`` is the bits per letter. A
-    null text, or one without a letter, is ``und`` with score 0, and so is every text if there are no samples.
-    On a tie the first language by name wins.
+    ``score`` is how much cheaper the best language is than the next, 0 to 1; ``cost`` estimates the bits per byte
+    of letters. A null text, or one without a letter, is ``und`` with score 0, and so is every text if there are no
+    samples. On a tie the first language by name wins. Very long texts are read whole, in parts.
     """
-    table = symbol_table(samples)
-    encoded = {lang: symbols(text, table) for lang, text in samples.items()}
-    automata = [(suffix_automaton(s, _FIRST + ALPHABET), len(s)) for s in encoded.values()]
-    shared = docs.sparkSession.sparkContext.broadcast((list(samples), table, automata))
+    letters = letter_table()
+    encoded = [letter_bytes(text, letters) for text in samples.values()]
+    bits = math.log2(max(map(len, encoded), default=0) + 1)  # names a place in the longest sample
+    # at most MAX_LANGUAGES tables, each bounded by the length of a sample
+    shared = docs.sparkSession.sparkContext.broadcast((list(samples), letters, [suffix_automaton(e) for e in encoded]))
 
     def predict(texts):
-        languages, table, automata = shared.value
+        languages, letters, automata = shared.value
         lettered = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         names = np.full(len(texts), UNDETERMINED, object)
         scores, costs = np.zeros(len(texts)), np.full(len(texts), np.nan)
         if lettered and languages:
-            found = parse_costs([texts[i] for i in lettered], table, automata)
+            phrases, lengths = parse_phrases([texts[i] for i in lettered], letters, automata)
+            found = phrases * bits / lengths[:, None]
             names[lettered] = np.array(languages, object)[found.argmin(axis=1)]
             best = np.sort(found, axis=1)
             costs[lettered] = best[:, 0]
