@@ -4,9 +4,12 @@ A source that should give 1.4 times its words needs every document once and four
 twice. Those fractions are rounded by the pivotal method: two documents meet, words move at random from
 one to the other until one of them has a whole number of copies, and the other goes on to the
 next meeting. No meeting changes the expected copies of a document or the words of the source.
-Long documents meet first, so that the last one open, which is rounded to the nearer side, is
-short and the source lands close to its target. Meetings run in groups of bounded size; what each
-group leaves open meets in the groups of the next level, as in a tree.
+Meetings run in groups of bounded size; what each group leaves open meets in the groups of the next
+level, as in a tree, and the last one open is rounded to the nearer side.
+
+Documents that hold a good part of their source's words can't make up for one another there. They go first:
+each, from the longest on, meets all shorter ones of its source together, which then share what it left. If only
+one of its two ends can still bring the source to its target, it takes that one.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 # Documents that meet in one group; groups of one level are independent of each other.
 GROUP_SIZE = 64
+# A document is long if it has more than this part of its source's words; so a source has fewer than 512.
+LONG_PART = 1 / 512
 SEED = 20_11
 
 UNIT = ["source", "doc_id", "text_hash"]
@@ -142,6 +147,47 @@ def round_shares(units: DataFrame, largest_source: int, group_size: int = GROUP_
     return settled.unionByName(last).select(*UNIT, "share")
 
 
+def settle_long(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Long units of ``shared`` with share 0 or 1, and the short ones with the share that this leaves them."""
+    long = F.col("words") > F.col("source_size") * LONG_PART
+    unit = F.struct((-F.col("words")).alias("order"), F.xxhash64(F.lit(SEED), *UNIT).alias("draw"), *UNIT[1:], "words")
+
+    def decide(state, u):
+        rest = state["words"] - u["words"]
+        over, under = F.greatest(u["words"] - state["open"], F.lit(0.0)), F.greatest(state["open"] - rest, F.lit(0.0))
+        chance = F.pmod(u["draw"], F.lit(1 << 52)) / F.lit(float(1 << 52))
+        taken = F.when(over == under, chance * state["words"] < state["open"]).otherwise(over < under)
+        return _let(
+            taken,
+            lambda t: F.struct(
+                F.when(t, F.greatest(state["open"] - u["words"], F.lit(0.0))).otherwise(F.least(state["open"], rest)).alias("open"),
+                rest.alias("words"),
+                F.concat(
+                    state["done"],
+                    F.array(F.struct(*(u[c].alias(c) for c in UNIT[1:]), t.cast("double").alias("share"))),
+                ).alias("done"),
+            ),
+        )
+
+    none = F.expr("cast(array() as array<struct<doc_id: bigint, text_hash: bigint, share: double>>)")
+    sources = checkpointed(
+        shared.groupBy("source")
+        .agg(
+            F.sum(F.col("words") * F.col("share")).alias("open"),
+            F.sum("words").alias("words"),
+            F.array_sort(F.collect_list(F.when(long, unit))).alias("long"),
+        )
+        .select("source", F.aggregate("long", F.struct("open", "words", none.alias("done")), decide).alias("s"))
+    )
+    short = (
+        shared.where(~long)
+        .alias("u")
+        .join(sources.alias("s"), F.col("u.source").eqNullSafe(F.col("s.source")))
+        .select(*(f"u.{c}" for c in UNIT), "u.words", F.least(F.col("s.s.open") / F.col("s.s.words"), F.lit(1.0)).alias("share"))
+    )
+    return sources.select("source", F.inline("s.done")), short
+
+
 def copy_counts(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``source, doc_id, text_hash, source_size, target, copies`` for what ``document_sizes`` gives.
 
@@ -160,10 +206,11 @@ def copy_counts(sizes: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEAT
         .withColumn("whole", F.floor("rate"))
     )
     shared = units.where("rate > whole").select(
-        *UNIT, F.col("words").cast("double").alias("words"), (F.col("rate") - F.col("whole")).alias("share")
+        *UNIT, F.col("words").cast("double").alias("words"), "source_size", (F.col("rate") - F.col("whole")).alias("share")
     )
     largest = shared.groupBy("source").count().agg(F.max("count")).first()[0] or 1
-    rounded = round_shares(shared, largest)
+    long, short = settle_long(shared)
+    rounded = long.unionByName(round_shares(short, largest))
     return (
         units.alias("u")
         .join(rounded.alias("r"), _same_unit("u", "r"), "left")

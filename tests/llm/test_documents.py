@@ -44,6 +44,36 @@ def test_mix_meets_its_targets(make_docs):
     assert source_mix.mix_sources(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("long", [[4000], [4000, 4000], [900, 70_000, 3000], [1500] * 7])
+def test_long_documents_keep_the_target(make_docs, long):
+    sizes = [*long, *[10] * 400, 3000, 5000]
+    docs = make_docs(["w " * n for n in sizes], sources=["a"] * (len(sizes) - 2) + ["b", "c"])
+    counts = source_mix.copy_counts(source_mix.document_sizes(docs)).collect()
+    assert sorted(map(tuple, counts), key=str) == sorted(map(tuple, source_mix.copy_counts(source_mix.document_sizes(docs)).collect()), key=str)
+    rows = [r for r in counts if r.source == "a"]
+    taken, target = sum(sizes[r.doc_id] * r.copies for r in rows), rows[0].target
+    assert {r.copies for r in counts} <= {0, 1, 2, 3}
+    # what the short documents can add to whole copies of the long ones
+    whole = int(target / rows[0].source_size)
+    sums = {0}
+    for n in long:
+        sums |= {x + n for x in sums}
+    open_words = target - whole * rows[0].source_size
+    nearest = min(max(x - open_words, open_words - x - 4000, 0) for x in sums)
+    assert abs(taken - target) <= nearest + 10
+
+
+def test_query_of_the_mix(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = source_mix.mixed_document_words(spark, folder).collect()
+    assert len(rows) == spark.read.parquet(f"{folder}/documents.parquet").count()
+    assert all(0 <= r.taken <= 3 * r.size for r in rows)
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert sum(r.size for r in own) == own[0].source_size
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2
+
+
 def test_mix_of_odd_rows(make_docs):
     assert source_mix.mix_sources(make_docs([])).count() == 0
     assert source_mix.mix_sources(make_docs([None, "", " "])).count() == 0
@@ -65,6 +95,54 @@ def test_languages_of_odd_rows(make_docs):
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def longest_match_phrases(text, sample):
+    """Phrases of a text, found by trying ever longer ones."""
+    n, at = 0, 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in sample:
+            end += 1
+        n, at = n + 1, end if text[at : at + 1] in sample else at + 1
+    return n
+
+
+def test_phrases_equal_a_plain_parser():
+    letters = language_id.letter_table()
+    samples = ["the cat sat on the mat and the dog", "кот сидел на ковре", "一只猫坐在垫子上", "𐐨𐐩 ok"]
+    texts = ["the dog sat; THE cat!", "кот и пёс на ковре", "猫坐", "zzz", "𐐨𐐩𐐪 the", "a cat on the mat " * 90]
+    encoded = [language_id.letter_bytes(s, letters) for s in samples]
+    phrases, lengths = language_id.parse_phrases(texts, letters, [language_id.suffix_automaton(e) for e in encoded])
+    for i, text in enumerate(texts):
+        read = language_id.letter_bytes(text, letters).tobytes()
+        blocks = [read[k : k + 256] for k in range(0, len(read), 256)]
+        assert lengths[i] == len(read)
+        assert list(phrases[i]) == [sum(longest_match_phrases(b, e.tobytes()) for b in blocks) for e in encoded]
+
+
+def test_a_stray_label_changes_little(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    stray = spark.createDataFrame([(-1, "ok", "xx"), (-2, "une petite note", "yy")], docs.schema)
+    out = language_id.held_out(F.col("doc_id"))
+    samples = language_id.labelled_sample(docs.where(~out).unionByName(stray), F.lit(True))
+    assert {"xx", "yy"} < set(samples)
+    found = language_id.identify(docs.where(out), samples, ("lang",))
+    assert found.agg(F.avg((F.col("row.lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+
+
+def test_equal_costs_take_the_first_name(make_docs):
+    sample = language_id.labelled_sample(make_docs(["the cat"] * 2, langs=["b", "a"]), F.lit(True))
+    found = language_id.identify(make_docs(["the cat"]), sample).first()
+    assert (found.lang_pred, found.score) == ("a", 0.0)
+
+
+def test_samples_reach_into_whole_texts(make_docs):
+    long = "".join(f"{i:04d}" for i in range(20_000))
+    sample = language_id.labelled_sample(make_docs([long], langs=["en"]), F.lit(True))["en"].split("\n")
+    assert len(sample) == language_id.SAMPLE_PASSAGES and all(p in long for p in sample)
+    assert max(long.index(p) for p in sample) > len(long) * 0.8
+
+
 def test_copies_do_not_shrink_the_sample(make_docs):
     texts = [f"text {i}" for i in range(100)] * 60
     sample = language_id.labelled_sample(make_docs(texts, langs=["en"] * len(texts)), F.lit(True))
