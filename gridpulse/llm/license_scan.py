@@ -3,8 +3,9 @@
 Every run of two words is hashed and joined with the runs of the templates. A hit at word ``i`` of a
 document and word ``j`` of a template votes for the diagonal ``i - j``, the place where the template
 would begin. A phrase stands where one diagonal has a vote from each of its runs. A notice may have words added
-or left out, which moves the rest of it to a neighbouring diagonal, so the votes of neighbours count
-together.
+or left out, which moves the rest of it to a neighbouring diagonal, so the votes of neighbours are put
+together. Such a span is then read in order: words of the notice that follow one another count for it, words that stand
+between them count against it.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ NOTICES = {
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RUN_WORDS = 2
-# Diagonals this close belong to one notice; the share of its runs that must vote.
+# Diagonals this close may belong to one notice; the share of its words that must stand in order.
 MAX_SHIFT = 2
 MIN_COVERAGE = 0.75
 
@@ -56,9 +57,10 @@ def runs(words: Column, length: int = RUN_WORDS) -> Column:
 
 
 def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """``run, template, label, exact, runs, at`` for each run of each template.
+    """``run, template, label, exact, at, runs, covered`` for each run of each template.
 
-    In notices, runs of short words only, such as ``of the``, stand in every text and don't vote.
+    In notices, runs of short words only, such as ``of the``, stand in every text and don't vote. ``covered`` is the
+    number of words in the runs that do.
     """
     rows = [
         F.struct(F.lit(text).alias("template"), F.lit(label).alias("label"), F.lit(exact).alias("exact"))
@@ -72,7 +74,45 @@ def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[st
         .select("*", F.posexplode(F.transform(F.array("words"), lambda w: runs(w))[0]).alias("at", "run"))
         .where("exact or length(words[at]) > 3 or length(words[at + 1]) > 3")
     )
-    return hashed.withColumn("runs", F.count("*").over(Window.partitionBy("template", "exact"))).drop("words")
+    of_template = Window.partitionBy("template", "exact")
+    places = F.flatten(F.transform(F.collect_set("at").over(of_template), lambda at: F.array(at, at + 1)))
+    return (
+        hashed.withColumn("runs", F.count("*").over(of_template))
+        .withColumn("covered", F.size(F.array_distinct(places)))
+        .drop("words")
+    )
+
+
+def words_in_order(votes: Column, covered: Column) -> Column:
+    """The largest part of a notice's words that stands in order somewhere among ``votes`` (``position, at``).
+
+    Each word that a text adds between them takes one away. A vote only follows votes that are near enough
+    to reach ``MIN_COVERAGE`` with it, so long texts full of a notice's words take no longer for each.
+    """
+
+    def gain(last, vote):
+        ahead, moved = vote["at"] - last["at"], vote["position"] - last["position"]
+        follows = (ahead > 0) & (moved > 0)
+        words = F.least(ahead, moved, F.lit(RUN_WORDS)) - F.greatest(moved - ahead, F.lit(0))
+        return F.when(follows, last["words"] + words).otherwise(RUN_WORDS)
+
+    def read(state, vote):
+        near = F.filter(state["near"], lambda last: vote["position"] - last["position"] <= 2 * covered)
+        words = F.array_max(F.concat(F.array(F.lit(RUN_WORDS)), F.transform(near, lambda last: gain(last, vote).cast("int"))))
+        return F.transform(
+            F.array(F.struct(near.alias("near"), words.alias("words"))),
+            lambda x: F.struct(
+                F.concat(
+                    x["near"],
+                    F.array(F.struct(vote["position"].alias("position"), vote["at"].alias("at"), x["words"].alias("words"))),
+                ).alias("near"),
+                F.greatest(state["most"], x["words"]).alias("most"),
+            ),
+        )[0]
+
+    none = F.expr("cast(array() as array<struct<position: int, at: int, words: int>>)")
+    start = F.struct(none.alias("near"), F.lit(0).alias("most"))
+    return F.aggregate(F.array_sort(votes), start, read, lambda state: state["most"] / covered)
 
 
 def license_places(docs: DataFrame, phrases=None, notices=None) -> DataFrame:
@@ -85,19 +125,27 @@ def license_places(docs: DataFrame, phrases=None, notices=None) -> DataFrame:
     )
     votes = checkpointed(
         hashed.join(F.broadcast(templates), "run")  # one row per run of a template
-        .groupBy("doc_id", "text_hash", "template", "label", "exact", "runs", (F.col("position") - F.col("at")).alias("diagonal"))
+        .groupBy(
+            *("doc_id", "text_hash", "template", "label", "exact", "runs", "covered"),
+            (F.col("position") - F.col("at")).alias("diagonal"),
+        )
         .agg(F.collect_set("at").alias("ats"))
     )
     exact = votes.where("exact and size(ats) = runs").withColumn("coverage", F.lit(1.0))
     near = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > MAX_SHIFT, F.lit(True))
+    diagonal = F.col("diagonal")
+    on_diagonal = F.transform("ats", lambda at: F.struct((diagonal + at).alias("position"), at.alias("at")))
     merged = (
         votes.where("not exact")
         .withColumn("apart", apart.cast("int"))
         .withColumn("group", F.sum("apart").over(near))
-        .groupBy("doc_id", "text_hash", "template", "label", "exact", "runs", "group")
-        .agg(F.min("diagonal").alias("diagonal"), F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("n"))
-        .withColumn("coverage", F.col("n") / F.col("runs"))
+        .withColumn("votes", on_diagonal)
+        .groupBy("doc_id", "text_hash", "template", "label", "exact", "runs", "covered", "group")
+        .agg(F.min("diagonal").alias("diagonal"), F.flatten(F.collect_list("votes")).alias("votes"))
+        # a changed word takes two runs, so half of them are enough to look closer
+        .where(F.size(F.array_distinct("votes.at")) * 2 >= F.col("runs"))
+        .withColumn("coverage", words_in_order(F.col("votes"), F.col("covered")))
         .where(F.col("coverage") >= MIN_COVERAGE)
     )
     columns = ["doc_id", "text_hash", "label", "exact", F.col("diagonal").alias("start"), "coverage"]
@@ -109,7 +157,7 @@ def scan_licenses(docs: DataFrame, phrases=None, notices=None) -> DataFrame:
 
     ``n_base`` counts the places of phrases, ``first_word`` and ``last_word`` are the smallest and
     largest word where one begins, ``labels`` adds what notices show, ``score`` is the largest coverage.
-    A null or empty text has no words and no labels. Repeated rows get equal results.
+    A null or empty text has no words and no labels. Repeated rows get equal results. Very long texts are read whole.
     """
     read = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = (

@@ -192,6 +192,27 @@ def test_notice_with_changed_words(make_docs):
     assert (rows[1].first_word, rows[1].last_word) == (0, 2)
 
 
+def test_notices_stand_in_order(make_docs):
+    gpl = "this program is free software you can redistribute it and or modify it under the terms of the gnu".split()
+    labels = {
+        "a creative commons attribution work": "cc",
+        "creative commons x commons attribution": "",
+        "commons attribution creative commons": "",
+        " ".join(gpl): "gpl",
+        " ".join(gpl[:5] + ["which"] + gpl[6:]): "gpl",
+        " ".join(gpl[:9] + gpl[10:]): "gpl",
+        " ".join(gpl[10:] + gpl[:10]): "",
+        " ".join(f"{a} {b} word word" for a, b in zip(gpl, gpl[1:])): "",
+        "mozilla public " * 3000 + "license": "mpl",
+        "public license mozilla public " * 3000: "",
+        "public license and mozilla public " * 3000: "",
+    }
+    rows = license_scan.scan_licenses(make_docs(list(labels))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(labels.values())
+    assert all(0 <= r.score <= 1 for r in rows) and rows[0].score == rows[3].score == 1
+    assert license_scan.scan_licenses(make_docs([])).count() == 0
+
+
 def test_documents_without_labels_stay(spark, make_docs):
     docs = make_docs(["der und die", "12 + 3", None, "é", ""])
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.drop_unreadable(spark, docs, "").collect()] == [(0, None), (3, None)]
