@@ -23,6 +23,13 @@ BLOCK = 2048
 _PAIRS = 200_000  # pairs that are computed in full precision at once
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; a power of two taken out first keeps squares of very large or small components finite."""
+    _, exponent = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    near_one = np.ldexp(vectors, -exponent)
+    return near_one / np.linalg.norm(near_one, axis=1, keepdims=True)
+
+
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors as whole numbers from -127 to 127, their scales and the lengths of their errors."""
     scale = np.abs(unit).max(axis=1) / 127
@@ -35,7 +42,7 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float, same: bool):
 
     With ``same``, ``a`` and ``b`` are one block and each pair comes once.
     """
-    unit_a, unit_b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (a, b))
+    unit_a, unit_b = unit_vectors(a), unit_vectors(b)
     (qa, scale_a, err_a), (qb, scale_b, err_b) = quantised(unit_a), quantised(unit_b)
     # products of whole numbers are exact in single precision up to 2**24, so BLAS can take them
     kind = np.float32 if a.shape[1] * 127 * 127 < 1 << 24 else np.float64
@@ -79,7 +86,8 @@ def linked_embeddings(vectors: DataFrame, threshold: float = 0.98, block: int =
 
     Vectors are compared when their labels are equal and they have as many components. A null label or vector, a
     vector of zeros and one with null or non-finite components are linked with nothing. ``component_id`` is the smallest
-    id that links lead to. Rows with a null id have no group and are kept.
+    id that links lead to. Rows with a null id have no group and are kept. Ids are taken to be unique: rows of one id with
+    different vectors count as one in links and groups.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

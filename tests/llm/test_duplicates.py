@@ -159,3 +159,10 @@ def test_long_texts_are_looked_through_in_parts(monkeypatch):
     monkeypatch.setattr(passage_dedup, "_PART", 257)
     _, parts, windows = anchors()
     assert windows.tolist() == list(range(len(text) - passage_dedup.LENGTH + 1)) and parts.tolist() == whole.tolist()
+
+
+def test_very_large_and_small_components_link(spark):
+    vectors = [[1e200, 1e200], [1.0, 1.0], [1e-200, 1e-200], [1e308, -1e308], [5e-324, 0.0], [3.0, 0.0]]
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.linked_embeddings(rows).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (1, 4), 5: (1, 4)}
