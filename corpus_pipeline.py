@@ -57,7 +57,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with its source and language."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return subword_pieces.encode_pieces(docs, model)
+    return subword_pieces.encode_pieces(docs, model, ("source", "lang"))
 
 
 _on_the_way: list[str] = []  # tables of the stages so far

@@ -219,8 +219,8 @@ def _chunks(texts: pa.Array):
         yield some
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, n_pieces, ids`` of every row of ``docs`` (``doc_id, text``), whole texts.
+def encode_pieces(docs: DataFrame, model_file: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, n_pieces, ids`` of every row of ``docs`` (``doc_id, text``), whole texts, then the columns in ``carried``.
 
     A null or empty text has no ids; null and repeated ids are kept as they are. Characters without a piece
     become their UTF-8 bytes. Other columns are not read.
@@ -237,13 +237,16 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
                 ids = pa.ListArray.from_arrays(
                     np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(np.frombuffer(b"".join(encoded), np.int32))
                 )
+                others = [batch.column(c).slice(at, len(texts)) for c in carried]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)), pa.array(counts), ids], ["doc_id", "n_pieces", "ids"]
+                    [batch.column("doc_id").slice(at, len(texts)), pa.array(counts), ids, *others],
+                    ["doc_id", "n_pieces", "ids", *carried],
                 )
                 at += len(texts)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, n_pieces int, ids array<int>"
+    types = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried]
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried).mapInArrow(
+        encode, ", ".join(["doc_id long, n_pieces int, ids array<int>", *types])
     )
 
 

@@ -218,6 +218,13 @@ def test_documents_without_labels_stay(spark, make_docs):
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.drop_unreadable(spark, docs, "").collect()] == [(0, None), (3, None)]
 
 
+def test_found_languages_stand_with_the_token_ids(spark):
+    rows = [(0, "der Hund und die Katze", "s", "de"), (1, "the dog and the cat", "s", "en"), (2, "die Katze und der Hund", "t", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    encoded = corpus_pipeline.encode(spark, corpus_pipeline.drop_unreadable(spark, docs, ""), "")
+    assert sorted((r.doc_id, r.source, r.lang) for r in encoded.collect()) == [(0, "s", "de"), (1, "s", "en"), (2, "t", "de")]
+
+
 def test_near_duplicates_go_by_row(spark, make_docs):
     one, other, third = (" ".join(f"{w}{i}" for i in range(30)) for w in "abc")
     docs = make_docs([one, one, other, other, one, third, "", ""], ids=[4, 4, None, None, 9, 9, 5, 5])
