@@ -2,9 +2,9 @@
 
 * ``leave_one_out_median``: the median of a group's *other* rows for every row, from ranks and
   conditional window maxima, so no group is ever collected into an array.
-* ``exact_quantiles``: exact linear-interpolation percentiles without gathering all values in one
-  task. An approximate sketch brackets the wanted rank; only a band of bounded size around it is
-  counted exactly.
+* ``exact_column_quantiles``: exact linear-interpolation percentiles without gathering all values in
+  one task. An approximate sketch brackets each wanted rank; only a band of bounded size around it is
+  collected.
 """
 
 from __future__ import annotations
@@ -45,14 +45,6 @@ def leave_one_out_median(df: DataFrame, partition_cols: Sequence[str], value_col
     return out.drop(rn, n, *[f"__{prefix}_{k}" for k in names])
 
 
-def _collect_counts(frame: DataFrame, limit: int) -> list[tuple[float, int]] | None:
-    """Distinct values with their counts, ascending, or None when there are more than ``limit``."""
-    rows = frame.groupBy("v").count().orderBy("v").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(r["v"], r["count"]) for r in rows]
-
-
 def _value_at(counts: list[tuple[float, int]], rank: int) -> float:
     seen = 0
     for value, c in counts:
@@ -62,44 +54,93 @@ def _value_at(counts: list[tuple[float, int]], rank: int) -> float:
     return counts[-1][0]
 
 
-def _values_at_ranks(values: DataFrame, n: int, ranks: Sequence[int], accuracy: int, band_limit: int) -> dict[int, float]:
-    counts = _collect_counts(values, band_limit)
-    if counts is not None:
-        return {r: _value_at(counts, r) for r in ranks}
-    found: dict[int, float] = {}
-    margin = 3.0 / accuracy
-    for r in ranks:
-        frame, offset, m = values, 0, n
-        while True:
-            local = r - offset
-            q = local / (m - 1) if m > 1 else 0.0
-            lo, hi = frame.agg(
-                F.percentile_approx("v", F.array(F.lit(max(0.0, q - margin)), F.lit(min(1.0, q + margin))), accuracy)
-            ).first()[0]
-            stats = frame.agg(
-                F.count_if(F.col("v") < lo).alias("below"),
-                F.count_if(F.col("v") <= hi).alias("upto"),
-            ).first()
-            below, upto = stats["below"], stats["upto"]
-            if below > local:
-                lo, below = None, 0
-            if upto <= local:
-                hi, upto = None, m
-            band = frame
-            if lo is not None:
-                band = band.where(F.col("v") >= lo)
-            if hi is not None:
-                band = band.where(F.col("v") <= hi)
-            counts = _collect_counts(band, band_limit)
-            if counts is not None:
-                found[r] = _value_at(counts, local - below)
-                break
-            if lo is None and hi is None:
-                accuracy *= 10
-                margin = 3.0 / accuracy
-                continue
-            frame, offset, m = band, offset + below, upto - below
-    return found
+def exact_column_quantiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    *,
+    accuracy: int = 10_000,
+    band_limit: int = 50_000,
+) -> dict[str, list[float | None]]:
+    """Exact percentiles of numeric columns with linear interpolation at position q (n - 1).
+
+    Nulls and NaN are ignored. A column without values has None for every probability.
+    All columns share each pass over ``df``: one that sketches values close around every wanted rank, one that counts
+    the rows between them, until few enough are left. At most ``band_limit`` values reach the driver, whatever the
+    input size, or one for each wanted rank if those are more.
+    """
+    columns = list(dict.fromkeys(columns))
+    values = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(f"v{i}") for i, c in enumerate(columns)])
+    sizes = values.agg(*[F.count(v) for v in values.columns]).first()
+    found: dict[tuple[int, int], float] = {}
+    # (column, low, high) -> values up to low, values strictly between low and high, and the ranks wanted there
+    open_bands: dict[tuple, tuple[int, int, list[int]]] = {}
+    for i, n in enumerate(sizes):
+        floors = {math.floor(q * (n - 1)) for q in probabilities} if n else set()
+        if floors:
+            open_bands[i, None, None] = 0, n, sorted(floors | {min(r + 1, n - 1) for r in floors})
+
+    def within(i: int, low: float | None, high: float | None) -> Column:
+        v = F.col(f"v{i}")
+        return F.when((v > low if low is not None else F.lit(True)) & (v < high if high is not None else F.lit(True)), v)
+
+    while open_bands:
+        limit = max(1, band_limit // len(open_bands))
+        small = [band for band, (_, n, _) in open_bands.items() if n <= limit]
+        if small:
+            tagged = F.array(*[F.struct(F.lit(k).alias("k"), within(*band).alias("v")) for k, band in enumerate(small)])
+            rows = values.select(F.inline(tagged)).where("v IS NOT NULL").groupBy("k", "v").count().collect()
+            counts: list[list[tuple[float, int]]] = [[] for _ in small]
+            for k, v, c in sorted(rows):
+                counts[k].append((v, c))
+            for band, counted in zip(small, counts):
+                below, _, ranks = open_bands.pop(band)
+                found |= {(band[0], r): _value_at(counted, r - below) for r in ranks}
+        if not open_bands:
+            break
+        margin = 3.0 / accuracy
+        sketches = []
+        for band, (below, n, ranks) in open_bands.items():
+            at = [(r - below) / max(n - 1, 1) for r in ranks]
+            ends = F.array(*[F.lit(min(max(q + side, 0.0), 1.0)) for q in at for side in (-margin, margin)])
+            sketches.append(F.percentile_approx(within(*band), ends, accuracy))
+        narrower: dict[tuple, list[int]] = {}
+        for (band, (_, _, ranks)), ends in zip(open_bands.items(), values.agg(*sketches).first()):
+            for r, low, high in zip(ranks, ends[::2], ends[1::2]):
+                narrower.setdefault((band, low, high), []).append(r)
+        tallies = []
+        for (i, *_), low, high in narrower:
+            v = F.col(f"v{i}")
+            tallies += [F.count_if(v < low), F.count_if(v <= low), F.count_if(v < high), F.count_if(v <= high)]
+        tally = values.agg(*tallies).first()
+        wider, open_bands = open_bands, {}
+        for k, ((band, low, high), ranks) in enumerate(narrower.items()):
+            under_low, to_low, under_high, to_high = tally[4 * k : 4 * k + 4]
+            i, outer_low, outer_high = band
+            below, n, _ = wider[band]
+            for r in ranks:
+                if under_low <= r < to_low:
+                    found[i, r] = low
+                elif under_high <= r < to_high:
+                    found[i, r] = high
+                else:  # between both ends, or beside them if the sketch was off
+                    if r < under_low:
+                        part, start, stop = (i, outer_low, low), below, under_low
+                    elif r < under_high:
+                        part, start, stop = (i, low, high), to_low, under_high
+                    else:
+                        part, start, stop = (i, high, outer_high), to_high, below + n
+                    open_bands.setdefault(part, (start, stop - start, []))[2].append(r)
+
+    result = {}
+    for i, (column, n) in enumerate(zip(columns, sizes)):
+        result[column] = [None] * len(probabilities)
+        for k, q in enumerate(probabilities if n else []):
+            at = q * (n - 1)
+            r = math.floor(at)
+            low, high = found[i, r], found[i, min(r + 1, n - 1)]
+            result[column][k] = low + (at - r) * (high - low)
+    return result
 
 
 def exact_quantiles(
@@ -110,24 +151,8 @@ def exact_quantiles(
     accuracy: int = 10_000,
     band_limit: int = 50_000,
 ) -> list[float | None]:
-    """Exact percentiles of a numeric column with linear interpolation at position q (n - 1).
-
-    Nulls and NaN are ignored. Returns None for every probability when there are no values.
-    Work on the driver is bounded by ``band_limit`` distinct values, whatever the input size.
-    """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = values.count()
-    if n == 0:
-        return [None for _ in probabilities]
-    positions = [q * (n - 1) for q in probabilities]
-    ranks = sorted({r for pos in positions for r in (math.floor(pos), min(math.floor(pos) + 1, n - 1))})
-    at = _values_at_ranks(values, n, ranks, accuracy, band_limit)
-    result = []
-    for pos in positions:
-        i = math.floor(pos)
-        j = min(i + 1, n - 1)
-        result.append(at[i] + (pos - i) * (at[j] - at[i]))
-    return result
+    """``exact_column_quantiles`` of one column."""
+    return exact_column_quantiles(df, [column], probabilities, accuracy=accuracy, band_limit=band_limit)[column]
 
 
 def approx_quantile(df: DataFrame, column: str, probability: float, relative_error: float = 0.001) -> float | None:

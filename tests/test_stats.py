@@ -4,7 +4,7 @@ sketch-and-band refinement path is taken and when ties dominate."""
 import numpy as np
 import pytest
 
-from gridpulse.functions.stats import exact_quantiles
+from gridpulse.functions.stats import exact_column_quantiles, exact_quantiles
 
 
 @pytest.mark.parametrize("band_limit", [50_000, 40, 7])
@@ -23,3 +23,11 @@ def test_exact_quantiles_empty_and_single(spark):
     assert exact_quantiles(empty, "x", [0.5]) == [None]
     one = spark.createDataFrame([(4.0,)], "x double")
     assert exact_quantiles(one, "x", [0.25, 0.75]) == [4.0, 4.0]
+
+
+def test_exact_quantiles_of_several_columns(spark):
+    """Few values are collected, however many partitions hold them."""
+    rows = [(float(i * 7919 % 20_011), float(i % 3) if i % 2 else None, None) for i in range(20_011)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(40)
+    got = exact_column_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75], accuracy=500, band_limit=100)
+    assert got == {"a": [5002.5, 10_005.0, 15_007.5], "b": [0.0, 1.0, 2.0], "c": [None] * 3}
