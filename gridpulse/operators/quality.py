@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.config import MEASURES, RAW_MEASURES
+from gridpulse.functions.stats import exact_column_quantiles
 from gridpulse.functions.time import epoch_seconds, is_valid_datetime
 from gridpulse.operators.cleaning import rejection_predicate
+from gridpulse.session import checkpointed
 
 
 def null_profile(raw: DataFrame) -> DataFrame:
@@ -181,14 +183,13 @@ def output_round_trip(written: DataFrame, expected_rows: int, keys: Sequence[str
 def column_summary(tables: dict[str, DataFrame], columns: dict[str, Sequence[str]]) -> DataFrame:
     """count, mean, sample std, min, exact p25 / p50 / p75 and max of each listed column.
 
-    Moments come from one aggregate per table; percentiles from the distributed exact-quantile
-    helper, so no column is ever gathered into one task.
+    The listed columns of each table are stored once, as several passes read them. Moments come from one
+    aggregate per table; percentiles from the distributed exact-quantile helper, for all columns together.
     """
-    from gridpulse.functions.stats import exact_quantiles
-
     rows = []
-    for table_name, frame in tables.items():
+    for table_name, table in tables.items():
         names = list(columns[table_name])
+        frame = checkpointed(table.select(*names))
         moments = frame.agg(
             *[
                 c
@@ -202,8 +203,9 @@ def column_summary(tables: dict[str, DataFrame], columns: dict[str, Sequence[str
                 )
             ]
         ).first()
+        quartiles = exact_column_quantiles(frame, names, [0.25, 0.5, 0.75])
         for n in names:
-            p25, p50, p75 = exact_quantiles(frame, n, [0.25, 0.5, 0.75])
+            p25, p50, p75 = quartiles[n]
             count = moments[f"{n}__count"]
             rows.append(
                 (table_name, n, count, moments[f"{n}__mean"], moments[f"{n}__std"] if count >= 2 else None,

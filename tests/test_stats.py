@@ -3,8 +3,10 @@ sketch-and-band refinement path is taken and when ties dominate."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridpulse.functions.stats import exact_column_quantiles, exact_quantiles
+from gridpulse.operators import quality
 
 
 @pytest.mark.parametrize("band_limit", [50_000, 40, 7])
@@ -31,3 +33,16 @@ def test_exact_quantiles_of_several_columns(spark):
     df = spark.createDataFrame(rows, "a double, b double, c double").repartition(40)
     got = exact_column_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75], accuracy=500, band_limit=100)
     assert got == {"a": [5002.5, 10_005.0, 15_007.5], "b": [0.0, 1.0, 2.0], "c": [None] * 3}
+
+
+def test_column_summary_computes_each_table_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        computed.add(1)
+        return x
+
+    table = spark.range(101).select(counted(F.col("id").cast("double")).alias("a"))
+    assert quality.column_summary({"t": table}, {"t": ["a"]}).first()[2:] == (101, 50.0, pytest.approx(29.3001706), 0.0, 25.0, 50.0, 75.0, 100.0)
+    assert computed.value == 101
