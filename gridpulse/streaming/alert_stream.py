@@ -4,7 +4,8 @@ A cell-hour is a spike when its activity is more than ``factor`` times that of t
 The stream keeps the hours of every cell-day in its state. New rows may add to an hour that was judged before, so each
 batch compares the spikes of the cell-day before and after its rows and writes the difference: an alert is issued,
 changed or withdrawn. No watermark is set, because a row may arrive days after its hour; state grows with the
-number of cell-hours, one number each.
+number of cell-hours, three numbers each. The cells of a date are judged in ``CELL_GROUPS`` groups, as a call for each
+cell-day would take far longer than its few hours.
 
 Events are written per batch, so that a batch repeated after a restart replaces its own events.
 """
@@ -13,8 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,41 +26,48 @@ from gridpulse.functions.time import epoch_seconds
 from gridpulse.operators.cleaning import canonicalize, clean_activity
 from gridpulse.streaming.summary_stream import STREAM_SCHEMA
 
+CELL_GROUPS = 32
+HOUR_TYPES = {"grid_id": "int64", "second": "int64", "total_activity": "float64"}
 ISSUED, CHANGED, WITHDRAWN = "issued", "changed", "withdrawn"
 EVENT_SCHEMA = "grid_id bigint, second bigint, event string, current_activity double, previous_activity double"
 
 
-def spikes(hours: dict[int, float], factor: float = DEFAULTS.spike_factor) -> dict[int, tuple[float, float]]:
-    """Current and previous activity of each spike in one cell-day, by the second at which its hour begins."""
-    return {t: (x, before) for (_, before), (t, x) in pairwise(sorted(hours.items())) if x > factor * before}
+def spikes(hours: pd.DataFrame, factor: float = DEFAULTS.spike_factor) -> pd.DataFrame:
+    """``grid_id, second, current_activity, previous_activity`` of each spike among the hours of one date, sorted by cell and time."""
+    previous = hours.groupby("grid_id")["total_activity"].shift()
+    found = hours.assign(previous_activity=previous)[hours["total_activity"] > factor * previous]
+    return found.rename(columns={"total_activity": "current_activity"})
 
 
-def judge_cell_day(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState, factor: float) -> Iterator[pd.DataFrame]:
-    """Add the new rows of a cell-day to its hours and return what changes in its alerts."""
-    hours = dict(zip(*state.get)) if state.exists else {}
-    before = spikes(hours, factor)
-    for frame in frames:
-        for second, activity in frame.groupby("second")["total_activity"].sum().items():
-            hours[int(second)] = hours.get(int(second), 0.0) + float(activity)
-    state.update((list(hours), list(hours.values())))
-    after = spikes(hours, factor)
-    events = []
-    for second in sorted(before.keys() | after.keys()):
-        if before.get(second) != after.get(second):
-            event = WITHDRAWN if second not in after else CHANGED if second in before else ISSUED
-            events.append((key[0], second, event, *after.get(second, (None, None))))
-    if events:
-        changes = pd.DataFrame(events, columns=["grid_id", "second", "event", "current_activity", "previous_activity"])
-        yield changes.astype({"current_activity": "float64", "previous_activity": "float64"})
+def _hours(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(frames).groupby(["grid_id", "second"], as_index=False)["total_activity"].sum()
+
+
+def judge_cells(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState, factor: float) -> Iterator[pd.DataFrame]:
+    """Add new rows to the hours of some cells on one date and return what changes in their alerts."""
+    stored = state.get if state.exists else (b"", b"", b"")
+    known = pd.DataFrame({c: np.frombuffer(values, t) for (c, t), values in zip(HOUR_TYPES.items(), stored)})
+    hours = _hours([known, _hours([_hours([frame[list(HOUR_TYPES)]]) for frame in frames])])
+    state.update(tuple(hours[c].to_numpy(t).tobytes() for c, t in HOUR_TYPES.items()))
+    both = spikes(known, factor).merge(
+        spikes(hours, factor), "outer", ["grid_id", "second"], suffixes=("_before", ""), indicator="stands"
+    )
+    both["event"] = both["stands"].map({"left_only": WITHDRAWN, "both": CHANGED, "right_only": ISSUED}).astype(object)
+    values = ["current_activity", "previous_activity"]
+    same = (both[values].to_numpy() == both[[f"{v}_before" for v in values]].to_numpy()).all(axis=1)
+    if not same.all():
+        yield both.loc[~same, ["grid_id", "second", "event", *values]]
 
 
 def start_alert_stream(spark: SparkSession, source_dir: str, events_dir: str, checkpoint_dir: str,
                        factor: float = DEFAULTS.spike_factor, files_per_trigger: int = 1):
     """Judge every file of raw activity that is present now (available-now trigger) and wait for it."""
     raw = spark.readStream.schema(STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    clean = clean_activity(canonicalize(raw)).select("grid_id", "date", epoch_seconds(F.col("timestamp")).alias("second"), "total_activity")
-    events = clean.groupBy("grid_id", "date").applyInPandasWithState(
-        partial(judge_cell_day, factor=factor), EVENT_SCHEMA, "seconds array<bigint>, totals array<double>", "append", GroupStateTimeout.NoTimeout
+    cells = F.pmod(F.xxhash64("grid_id"), F.lit(CELL_GROUPS)).alias("cells")
+    second = epoch_seconds(F.col("timestamp")).alias("second")
+    clean = clean_activity(canonicalize(raw)).select("date", cells, "grid_id", second, "total_activity")
+    events = clean.groupBy("date", "cells").applyInPandasWithState(
+        partial(judge_cells, factor=factor), EVENT_SCHEMA, "cells binary, seconds binary, totals binary", "append", GroupStateTimeout.NoTimeout
     )
 
     def write_events(batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,18 @@ def test_late_rows_change_and_withdraw_alerts(spark):
         (1, at(0.5), ISSUED, 40.0, 20.0), (1, at(1), WITHDRAWN, None, None),
     ]
     assert rows_of(alert_stream.current_alerts(spark, f"{work}/events")) == [(1, at(0.5), 40.0, 20.0)]
+
+
+def test_cells_of_a_date_are_judged_together():
+    state = SimpleNamespace(exists=False)
+
+    def update(value):
+        state.exists, state.get = True, value
+
+    state.update = update
+    columns = ["grid_id", "second", "total_activity"]
+    first = pd.DataFrame([(1, 0, 10.0), (1, 3600, 20.0), (2, 0, 10.0), (2, 3600, 15.0)], columns=columns)
+    later = pd.DataFrame([(1, 0, 10.0), (2, 3600, 1.0)], columns=columns)
+    told = [pd.concat(alert_stream.judge_cells((None, 0), [f], state, 1.5)).drop(columns="previous_activity") for f in (first, later)]
+    assert told[0].to_numpy().tolist() == [[1, 3600, ISSUED, 20.0]]
+    assert told[1].astype(object).where(told[1].notna(), None).to_numpy().tolist() == [[1, 3600, WITHDRAWN, None], [2, 3600, ISSUED, 16.0]]
