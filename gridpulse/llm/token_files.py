@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,11 +24,23 @@ from gridpulse.sources.tables import read_table
 
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 PAGE_ROWS = 1000
+PART_BYTES = 4 * 1024 * 1024
 ASCENDING = ("doc_id", "first", "n_tokens")
 
 SCHEMA = "part int, doc_id long, first long, n_tokens long, ids array<int>"
 
 
+def parts_of(batches):
+    """The ids and texts of the batches in turn, about ``PART_BYTES`` of whole texts at a time; null texts are empty."""
+    for batch in batches:
+        texts = pc.fill_null(batch.column("text"), "")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PART_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a < b:
+                yield batch.column("doc_id")[a:b], texts[a:b]
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """The rows of a token table, partition by partition in ascending ``doc_id`` order.
 
@@ -37,7 +50,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     """
     content = tok.read_tokenizer(tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(content)
-    special = tok.added_strings(content)
+    apart = [*tok.added_strings(content), *tok.ONLY_PYTHON_SPACE]
     by_words = tok.drops_spaces(tok.load(content))
 
     def encode(batches):
@@ -51,22 +64,19 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
         pieces = tok.worker_ids(shared.value)
 
-        def ids(text):
-            if not text:
-                return end
-            if not by_words or any(s in text for s in special):
-                return as_bytes(text) + end
-            return b"".join(map(pieces.__getitem__, tok.words(text))) + end
-
-        for batch in batches:
-            encoded = [ids(t.as_py()) for t in batch.column("text")]
-            counts = np.array([len(e) // 4 for e in encoded], np.int64)
+        for doc_ids, texts in parts_of(batches):
+            encoded = tok.encode_words(texts, pieces) if by_words else [b""] * len(texts)
+            for i, text in enumerate(texts.to_pylist()):
+                if not by_words or any(s in text for s in apart):
+                    encoded[i] = as_bytes(text)
+            counts = np.array([len(e) // 4 + 1 for e in encoded], np.int64)
             ends = np.cumsum(counts)
-            lists = pa.LargeListArray.from_arrays(np.append(0, ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+            values = np.frombuffer(end.join([*encoded, b""]), np.int32)
+            lists = pa.LargeListArray.from_arrays(np.append(0, ends), pa.array(values))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.full(len(counts), part, np.int32)),
-                    batch.column("doc_id"),
+                    doc_ids,
                     pa.array(first + ends - counts),
                     pa.array(counts),
                     lists.cast(pa.list_(pa.int32())),

@@ -11,16 +11,21 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Unicode White_Space, which is what the tokenizer files mean by \s (Python's \s has four more).
 _SPACE = "\t-\r \x85\xa0  -     　"
 # A word with the one space before it, or the white space that belongs to no word.
 _SPACED_WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_ONLY_PYTHON_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
+ONLY_PYTHON_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 # Entries that a worker keeps at most, with about 200 bytes each.
 CACHE_LIMIT = 800_000
@@ -69,14 +74,41 @@ def drops_spaces(tokenizer: Tokenizer) -> bool:
     return all(ids(f"{s}a{s}b1,{s}{s}c{s}") == apart for s in (" ", "\n", "\t", " "))
 
 
+def plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """Latin letters that the tokenizer neither changes nor splits words at, and how its model gets them.
+
+    The model alone can encode a word of such letters, which saves most of the time of ``encode``.
+    """
+    found = {}
+    for c in map(chr, range(ord("a"), 0x250)):
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(f"a{c}a") if tokenizer.pre_tokenizer else []
+        same = tokenizer.normalizer is None or tokenizer.normalizer.normalize_str(c) == c
+        if same and c.isalpha() and len(pieces) == 1:
+            found[ord(c)] = pieces[0][0][1:-1]
+    return found
+
+
 def spaced_words(text: str) -> list[str]:
     return _SPACED_WORDS.findall(text)
 
 
-def words(text: str) -> list[str]:
-    if any(c in text for c in _ONLY_PYTHON_SPACE):
-        return re.findall(rf"[^{_SPACE}]+", text)
-    return text.split()
+def encode_words(texts: pa.Array, pieces: PieceCache) -> list[bytes]:
+    """What ``pieces`` gives for the words of each text, put together; every distinct word is looked up once.
+
+    White space is what Python takes for it, so texts with ``ONLY_PYTHON_SPACE`` need another way.
+    """
+    split = pc.utf8_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    encoded = pa.array([pieces[w] if w else b"" for w in distinct], pa.large_binary())
+    lists = pa.ListArray.from_arrays(split.offsets, encoded.take(words.indices))
+    return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+
+@lru_cache(maxsize=None)
+def stays_letter(char: str) -> bool:
+    """False also for letters such as ``İ`` that become a letter and a mark, which goes with punctuation after it."""
+    return unicodedata.normalize("NFC", char).lower().isalpha()
 
 
 class PieceCache(dict):
@@ -84,7 +116,7 @@ class PieceCache(dict):
 
     When it is full, what it holds becomes the older half: a piece found there comes back, so frequent pieces stay, and the
     rest goes at the next turn. Pieces longer than ``LONGEST`` are not kept, so entries are small and memory is bounded.
-    A comma or full stop after a letter is a pre-token of its own, so ``word,`` is put together from ``word`` and ``,`` and
+    Punctuation after the last letter is a pre-token of its own, so ``word,`` is put together from ``word`` and ``,`` and
     takes no entry.
     """
 
@@ -93,8 +125,9 @@ class PieceCache(dict):
         self._encode, self._half, self._older = encode, limit // 2, {}
 
     def __missing__(self, piece: str):
-        if piece[-1] in ",." and piece[-2:-1].isalpha():
-            return self[piece[:-1]] + self[piece[-1]]
+        stem = piece.rstrip(string.punctuation)
+        if stem and len(stem) < len(piece) and stays_letter(stem[-1]):
+            return self[stem] + self[piece[len(stem) :]]
         value = self._older.get(piece)
         if value is None:
             value = self._encode(piece)
@@ -111,8 +144,12 @@ def worker_ids(content: str) -> PieceCache:
     """Ids of words, as the bytes of 32-bit integers; a worker keeps them from task to task."""
     tokenizer = load(content)
     lowers = tokenizer.encode("Ab").ids == tokenizer.encode("ab").ids
+    letters, model = plain_letters(tokenizer), tokenizer.model
+    known = frozenset(map(chr, letters))
 
     def encode(piece: str) -> bytes:
+        if known.issuperset(piece):
+            return array("i", [t.id for t in model.tokenize(piece.translate(letters))]).tobytes()
         if lowers and piece.isascii() and not piece.islower() and piece != piece.lower():
             return cache[piece.lower()]
         return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.int32).tobytes()

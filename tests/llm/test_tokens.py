@@ -8,7 +8,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from gridpulse.llm import subword_pieces, token_counts, token_files
+from gridpulse.llm import subword_pieces, token_counts, token_files, tokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 rng = random.Random(3)
@@ -40,6 +40,35 @@ def test_token_table_reads_back_what_the_library_gives(spark, make_docs, tmp_pat
         start += len(ids)
 
 
+def test_new_words_of_plain_letters_need_the_model_only(monkeypatch):
+    content = tokenizer.read_tokenizer(f"{FOLDER}/word_bpe_49k.json")
+    lib, encoded = tokenizer.load(content), []
+
+    class Recording:
+        def __getattr__(self, name):
+            return getattr(lib, name)
+
+        def encode(self, text, **options):
+            encoded.append(text)
+            return lib.encode(text, **options)
+
+    monkeypatch.setattr(tokenizer, "load", lambda _: Recording())
+    pieces = tokenizer.worker_ids.__wrapped__(content)
+    words = ["thonre", "éauxchaux", "wordless&&&", "ñandú,", "a"]
+    encoded.clear()
+    found = [np.frombuffer(pieces[w], np.int32).tolist() for w in words]
+    assert not {w.strip("&,") for w in words} & set(encoded)
+    assert found == [lib.encode(w, add_special_tokens=False).ids for w in words]
+
+
+def test_punctuation_after_letters_that_become_a_mark(make_docs):
+    texts = ["İ, x", "क़. x", "Aİ}", "é, É. ß!! x's, 1, a1,"]
+    for name in ("word_bpe_49k", "byte_bpe_50k"):
+        lib = Tokenizer.from_file(f"{FOLDER}/{name}.json")
+        rows = token_files.encode_documents(make_docs(texts), f"{FOLDER}/{name}.json", 1).collect()
+        assert {r.doc_id: r.ids for r in rows} == {i: lib.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(make_docs):
     model = f"{FOLDER}/piece_bpe_32k.model"
     lib = sentencepiece.SentencePieceProcessor(model_file=model)
