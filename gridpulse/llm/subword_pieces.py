@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding of whole texts with batched numpy.
 
-Words of equal length are encoded together. Hashes of all their substrings are looked up among the
-sorted keys of the pieces; then one pass over the positions keeps, for every word at once, the best last
-piece of each prefix and where it begins.
+Texts are cut between any two characters that no piece holds side by side, since nothing merges
+across such a border, and every distinct part is encoded once. Parts of equal length are encoded
+together. Hashes of all their substrings are looked up among the sorted keys of the pieces; then one
+pass over the positions keeps, for every part at once, the last piece of each prefix and where it begins.
 
 A byte-pair model does not seek the segmentation with the highest sum of scores: it merges the
 best neighbours again and again. A sequence of pieces is what merging ends with exactly if
@@ -14,9 +15,8 @@ library gives.
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from gridpulse.sources.tables import read_table
 
 SPACE = "▁"
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-# Entries that a worker keeps of encoded words and of neighbouring pieces; characters handled at a time.
-CACHE_LIMIT = 500_000
+# Entries that a worker keeps of encoded parts and of neighbouring pieces; most characters of a part
+# that is kept; characters handled at a time.
+CACHE_LIMIT = 200_000
+LONGEST = 64
 CHUNK_CHARS = 1_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
@@ -44,24 +45,24 @@ class PieceModel:
         lib, n = self.library, len(self.library)
         self.scores: dict[str, float] = {}
         self.ids: dict[str, int] = {}
-        self.bytes_of: list[bytes] = []
         self.byte_ids = np.zeros(256, np.int32)
         for i in range(n):
             piece = lib.id_to_piece(i)
             if lib.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.bytes_of.append(bytes([int(piece[3:5], 16)]))
-            elif lib.is_control(i) or lib.is_unknown(i):
-                self.bytes_of.append(b"")
-            else:
+            elif not (lib.is_control(i) or lib.is_unknown(i)):
                 self.ids[piece], self.scores[piece] = i, lib.get_score(i)
-                self.bytes_of.append(piece.encode())
         self.pieces = {i: p for p, i in self.ids.items()}
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
-            raise ValueError("pieces that reach into the next word are not supported")
-        ends = {c for p in self.ids for a, c in zip(p, p[1:]) if a.isalpha() and c in ",."}
-        self.cut = "".join({",", "."} - ends)  # no piece reaches from a letter to these
-        self.unknown, self.start = n, n + 1  # a character without a piece; the beginning of a word
+        neighbours = {pair for p in self.ids for pair in pairwise(p)}
+        joined = sorted({c for pair in neighbours for c in pair})
+        if not self.ids.keys() >= set(joined):
+            raise ValueError("pieces with characters that are no pieces themselves are not supported")
+        self.ranks = np.zeros(0x110000, np.int32)  # of characters in longer pieces; 0 for all others
+        self.ranks[[ord(c) for c in joined]] = np.arange(1, len(joined) + 1)
+        self.joins = np.zeros((len(joined) + 1, len(joined) + 1), bool)
+        for a, b in neighbours:
+            self.joins[self.ranks[ord(a)], self.ranks[ord(b)]] = True
+        self.start = n  # the beginning of a part
         self.longest = max(map(len, self.ids))
         keys = np.array([_hash_one(p) for p in self.ids], np.uint64)
         order = np.argsort(keys)
@@ -71,7 +72,8 @@ class PieceModel:
         self.fits: dict[int, bool] = {}
         self.recent = np.full(1 << _RECENT_BITS, -1, np.int64)
         self.recent_fits = np.zeros(1 << _RECENT_BITS, bool)
-        self.words: dict[str, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """What merging the best neighbours makes of a short text."""
@@ -88,12 +90,9 @@ class PieceModel:
         known = self.fits.get(pair)
         if known is None:
             before, piece = divmod(pair, self.start + 1)
-            if piece == self.unknown:
-                known = True
-            else:
-                own = self.pieces[piece]
-                other = [self.pieces[before]] if before < self.unknown else []
-                known = self.merge("".join(other) + own) == [*other, own]
+            own = self.pieces[piece]
+            other = [self.pieces[before]] if before < self.start else []
+            known = self.merge("".join(other) + own) == [*other, own]
             if len(self.fits) > CACHE_LIMIT:
                 self.fits.clear()
             self.fits[pair] = known
@@ -120,76 +119,107 @@ class PieceModel:
         found[at] = np.where(self.keys[k] == wanted, self.key_ids[k], -1)
         return found
 
-    def encode_equal(self, words: list[str], length: int) -> list[bytes]:
-        """Ids of words that all have ``length`` characters, as 32-bit integers."""
-        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
-        chars = chars.reshape(len(words), length).astype(np.uint64)
+    def encode_equal(self, parts: list[bytes], length: int) -> list[bytes]:
+        """Ids of parts that all have ``length`` characters, as 32-bit integers."""
+        if length == 1:
+            return [self.encode_character(p.decode("utf-32-le", "surrogatepass")) for p in parts]
+        chars = np.frombuffer(b"".join(parts), np.uint32).reshape(len(parts), length).astype(np.uint64)
         widest = min(self.longest, length)
-        # ending[w, e, k]: the piece of k + 1 characters that ends before position e
-        ending = np.full((len(words), length + 1, widest), -1, np.int64)
-        hashes = np.zeros((len(words), length), np.uint64)
+        # ending[e, p, k]: the piece of k + 1 characters that ends before position e
+        ending = np.full((length + 1, len(parts), widest), -1, np.int64)
+        hashes = np.zeros((len(parts), length), np.uint64)
         for k in range(widest):
             hashes = _extend(hashes[:, : length - k], chars[:, k:])
-            ending[:, k + 1 :, k] = self.lookup(_finish(hashes))
-        single = ending[:, 1:, 0]
-        single[single < 0] = self.unknown
-        last = np.full((len(words), length + 1), self.start, np.int64)
-        width = np.zeros((len(words), length + 1), np.int64)
+            ending[k + 1 :, :, k] = self.lookup(_finish(hashes)).T
+        last = np.full((length + 1, len(parts)), self.start, np.int64)
+        width = np.zeros((length + 1, len(parts)), np.int64)
         for end in range(1, length + 1):
-            options = ending[:, end, : min(widest, end)]
-            word, k = np.nonzero(options >= 0)
-            piece = options[word, k]
-            fits = self.all_follow(last[word, end - 1 - k] * (self.start + 1) + piece)
-            score = np.zeros(options.shape, np.int64)
-            score[word[fits], k[fits]] = k[fits] + 1
-            width[:, end] = score.max(axis=1)
-            last[:, end] = options[np.arange(len(words)), width[:, end] - 1]
-        results = []
-        for text, pieces, widths in zip(words, last.tolist(), width.tolist()):
-            ids, end = [], length
-            while end:
-                if pieces[end] == self.unknown:
-                    ids.extend(self.byte_ids[b] for b in reversed(text[end - 1].encode("utf-8", "replace")))
-                else:
-                    ids.append(pieces[end])
-                end -= widths[end]
-            results.append(np.array(ids[::-1], np.int32).tobytes())
-        return results
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the words that the cache lacks, group by group."""
-        if len(self.words) + len(words) > CACHE_LIMIT:
-            self.words.clear()
-        new = {w for w in words if w not in self.words}
-        ended = {w for w in new if w[-1] in self.cut and w[-2:-1].isalpha()}
-        plain = (new - ended) | {w[:-1] for w in ended} | {w[-1] for w in ended}
-        by_length: dict[int, list[str]] = {}
-        for w in plain:
-            if w not in self.words:
-                by_length.setdefault(len(w), []).append(w)
+            part, k = np.nonzero(ending[end] >= 0)
+            piece = ending[end, part, k]
+            fits = self.all_follow(last[end - 1 - k, part] * (self.start + 1) + piece)
+            last[end, part[fits]] = piece[fits]
+            width[end, part[fits]] = k[fits] + 1
+        steps, end, every = [], np.full(len(parts), length), np.arange(len(parts))
+        while end.any():
+            steps.append(np.where(end > 0, last[end, every], -1))
+            end -= width[end, every]
+        ids = np.array(steps[::-1], np.int32).T
+        borders = np.append(0, np.cumsum((ids >= 0).sum(axis=1) * 4)).tolist()
+        joined = ids[ids >= 0].tobytes()
+        return [joined[a:b] for a, b in pairwise(borders)]
+
+    def encode_character(self, char: str) -> bytes:
+        if char in self.ids:
+            return np.int32(self.ids[char]).tobytes()
+        return self.byte_ids[list(char.encode("utf-8", "replace"))].tobytes()
+
+    def encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of distinct parts; new ones are encoded group by group.
+
+        When the cache is full, what it holds becomes the older half, from which frequent parts come back.
+        """
+        if len(self.parts) >= CACHE_LIMIT // 2:
+            self.older, self.parts = self.parts, {}
+        found = {p: ids for p in parts if (ids := self.parts.get(p) or self.older.get(p)) is not None}
+        by_length: dict[int, list[bytes]] = {}
+        for p in parts:
+            if p not in found:
+                by_length.setdefault(len(p) // 4, []).append(p)
         for length, group in by_length.items():
-            rest = iter(group)
-            while some := list(islice(rest, max(1, 100_000 // length))):
-                self.words.update(zip(some, self.encode_equal(some, length)))
-        self.words.update((w, self.words[w[:-1]] + self.words[w[-1]]) for w in ended)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts, each as the bytes of 32-bit integers."""
-        split = [_WORDS.findall(self.library.normalize(t)) for t in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.words.__getitem__, s)) for s in split]
-
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.replace(SPACE, " ").removeprefix(" ")
+            size = max(1, 100_000 // length)
+            for i in range(0, len(group), size):
+                found.update(zip(group[i : i + size], self.encode_equal(group[i : i + size], length)))
+        self.parts.update((p, ids) for p, ids in found.items() if len(p) <= 4 * LONGEST)
+        return [found[p] for p in parts]
+
+    def split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts, as the bytes of their characters, and how many come before each text and in all."""
+        chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        begins = np.append(0, np.cumsum([len(t) for t in texts]))
+        ranks = self.ranks[chars]
+        border = np.ones(len(chars) + 1, bool)
+        border[1:-1] = ~self.joins[ranks[:-1], ranks[1:]]
+        border[begins] = True
+        places = np.flatnonzero(border)
+        buffers = [None, pa.py_buffer(places * 4), pa.py_buffer(chars)]
+        parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places) - 1, buffers)
+        return parts, np.searchsorted(places, begins)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Ids of whole texts."""
+        parts, borders = self.split([self.library.normalize(t) for t in texts])
+        parts = parts.dictionary_encode()
+        encoded = self.encode_parts(parts.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, encoded)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+        ids = lists.take(parts.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(borders)), ids.values)
 
 
 @lru_cache(maxsize=1)
 def worker_model(model_proto: bytes) -> PieceModel:
-    """The model with its encoded words, which a worker keeps from task to task."""
+    """The model with its encoded parts, which a worker keeps from task to task."""
     return PieceModel(model_proto)
 
 
+@lru_cache(maxsize=1)
+def worker_bytes(model_proto: bytes) -> list[bytes]:
+    """The bytes that each id stands for: all that decoding needs, and far smaller than the encoder's tables."""
+    lib = sentencepiece.SentencePieceProcessor(model_proto=model_proto)
+
+    def meaning(i: int) -> bytes:
+        if lib.is_byte(i):
+            return bytes([int(lib.id_to_piece(i)[3:5], 16)])
+        return b"" if lib.is_control(i) or lib.is_unknown(i) else lib.id_to_piece(i).encode()
+
+    return [meaning(i) for i in range(len(lib))]
+
+
+def decode_ids(ids: np.ndarray, bytes_of: list[bytes]) -> str:
+    text = b"".join(map(bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text.replace(SPACE, " ").removeprefix(" ")
+
+
 def _extend(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
     mixed = (hashes + chars + np.uint64(1)) * _MULTIPLIER
     return mixed ^ (mixed >> np.uint64(29))
@@ -232,14 +262,11 @@ def encode_pieces(docs: DataFrame, model_file: str, carried: tuple[str, ...] = (
         for batch in batches:
             at = 0
             for texts in _chunks(batch.column("text")):
-                encoded = model.encode(texts)
-                counts = np.array([len(e) // 4 for e in encoded], np.int32)
-                ids = pa.ListArray.from_arrays(
-                    np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(np.frombuffer(b"".join(encoded), np.int32))
-                )
+                ids = model.encode(texts)
+                counts = ids.value_lengths()
                 others = [batch.column(c).slice(at, len(texts)) for c in carried]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)), pa.array(counts), ids, *others],
+                    [batch.column("doc_id").slice(at, len(texts)), counts, ids, *others],
                     ["doc_id", "n_pieces", "ids", *carried],
                 )
                 at += len(texts)
@@ -259,11 +286,11 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     columns = ["doc_id", "n_pieces", "ids"]
 
     def decode(batches):
-        model = worker_model(shared.value)
+        bytes_of = worker_bytes(shared.value)
         for batch in batches:
             lists = batch.column("ids")
             values, borders = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-            texts = pa.array((model.decode(values[a:b]) for a, b in zip(borders[:-1], borders[1:])), pa.string())
+            texts = pa.array((decode_ids(values[a:b], bytes_of) for a, b in zip(borders[:-1], borders[1:])), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*columns, "decoded"])
 
     return encoded.select(columns).mapInArrow(decode, "doc_id long, n_pieces int, ids array<int>, decoded string")

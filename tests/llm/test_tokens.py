@@ -79,6 +79,27 @@ def test_pieces_equal_the_library_and_decode_to_the_text(make_docs):
         assert r.ids == lib.encode(text) and r.decoded == text.replace("▁", " ")
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as f:
+        model = subword_pieces.PieceModel(f.read())
+    encode_equal, encoded = model.encode_equal, []
+    monkeypatch.setattr(model, "encode_equal", lambda parts, n: encoded.extend(parts) or encode_equal(parts, n))
+    words = ["thonre", "éauxchaux", "enlichberg", "ndorring"]
+    ends = ["###", "&&&", "$$$", "%%%", ".\n", "!!", ",", "."]
+    text = " ".join(w + e for w in words for e in ends)
+    ids = model.encode([text, "", text])
+    assert len(encoded) <= len(words) + 2 * len(ends)
+    assert ids.to_pylist() == [model.library.encode(text), [], model.library.encode(text)]
+
+
+def test_pieces_of_made_up_neighbours_equal_the_library():
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as f:
+        model = subword_pieces.PieceModel(f.read())
+    pieces = [p.replace("▁", " ") for p in model.ids]
+    texts = ["".join(rng.choices(pieces, k=40)) for _ in range(2000)]
+    assert model.encode(texts).to_pylist() == model.library.encode(texts)
+
+
 def test_empty_tables(make_docs):
     assert token_counts.token_counts(make_docs([]), f"{FOLDER}/byte_bpe_50k.json").count() == 0
     assert subword_pieces.encode_pieces(make_docs([]), f"{FOLDER}/piece_bpe_32k.model").count() == 0
